@@ -1,8 +1,10 @@
 """Comparing results, and plain single-machine versions of the measures."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitscore.operators.skew import HEAVY_KEY_SETTING
+from pitscore.sources.journal import Journal
 from tests.made_up import SCHEMAS
 
 CLUSTER_LIKE = {
@@ -34,6 +37,26 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_record(number: int, after: bool = False):
+    """Stop the job just before, or just after, it publishes its so-manyth change."""
+    add, calls = Journal.add, itertools.count(1)
+
+    def add_or_stop(journal, record):
+        stopping = next(calls) == number
+        if after or not stopping:
+            add(journal, record)
+        if stopping:
+            raise Stopped
+
+    with mock.patch.object(Journal, "add", add_or_stop):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

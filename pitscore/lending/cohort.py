@@ -48,6 +48,7 @@ def first_advances(
 
 def load_cohort(exports: Exports, extra: Sequence[Column | str] = ()) -> Lookup:
     """The cohort, computed once and ready to be joined to histories."""
+    exports.checked("advances", "labels")
     return Lookup(first_advances(exports.advances, exports.labels, extra), USER)
 
 

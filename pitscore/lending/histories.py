@@ -21,6 +21,11 @@ from pitscore.sources.exports import Exports
 EVENT_TIME = "event_time"
 
 
+def cash_flow_rows(transactions: DataFrame, *extra: Column | str) -> DataFrame:
+    """User, date, amount and ``extra`` columns, with NaN and infinite amounts as null."""
+    return transactions.select(USER, "txn_date", finite(F.col("amount")).alias("amount"), *extra)
+
+
 class History(ABC):
     """One kind of timestamped row about a user."""
 
@@ -143,15 +148,14 @@ class Transactions(History):
     def rows(self, exports: Exports) -> DataFrame:
         return self.clean(exports.transactions)
 
-    def clean(self, transactions: DataFrame, *extra: str) -> DataFrame:
-        """The needed and the ``extra`` columns, with NaN and infinite amounts as null."""
-        amount = finite(F.col("amount")).alias("amount")
-        return transactions.select("id", USER, self.time, amount, *extra)
+    def clean(self, transactions: DataFrame) -> DataFrame:
+        """The needed columns. Of the id, only whether there is one has to be shuffled."""
+        return cash_flow_rows(transactions, F.col("id").isNotNull().alias("has_id"))
 
     def contribution(self) -> dict[str, Column]:
         amount, when = F.col("amount"), F.col(self.time)
         return {
-            "txn_ids": F.col("id").isNotNull().cast("bigint"),
+            "txn_ids": F.col("has_id").cast("bigint"),
             "txn_inflow": inflow(amount),
             "txn_outflow": outflow(amount),
             "first_txn_at": when,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pitscore.lending.cohort import ADVANCE, label
 from pitscore.operators.metrics import curve_area
-from pitscore.operators.top import by_score, top_size
+from pitscore.operators.running import ranked
+from pitscore.operators.top import best_first, top_size
 from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports
 
@@ -19,7 +20,7 @@ def valid_scores(scores: DataFrame) -> DataFrame:
 
 def load_cases(exports: Exports) -> DataFrame:
     """The valid scores of the advances whose outcome is known, with that ``label``."""
-    outcomes = exports.labels.dropDuplicates([ADVANCE])
+    outcomes = exports.checked("scores", "labels").labels.dropDuplicates([ADVANCE])
     cases = valid_scores(exports.scores).join(outcomes, ADVANCE)
     return cases.select(MODEL, ADVANCE, "scored_at", "score", label())
 
@@ -33,12 +34,12 @@ def head_to_head(cases: DataFrame, approved_fraction: float = 0.5) -> DataFrame:
     cases = materialize(cases.select(MODEL, ADVANCE, "score", "label"))
     rivals = cases.select(ADVANCE, F.col(MODEL).alias("rival"))
     shared = cases.join(rivals, ADVANCE).where(f"{MODEL} != rival")
-    ranks = by_score(shared, [MODEL, "rival"], ADVANCE, ["label"]).withColumns(
+    ranks = ranked(shared, [MODEL, "rival"], best_first(ADVANCE), ["label"]).withColumns(
         {
             "model_a": F.least(MODEL, "rival"),
             "model_b": F.greatest(MODEL, "rival"),
             "side": F.expr(f"if({MODEL} < rival, 1, -1)"),
-            "approved": F.col("rank") <= top_size(approved_fraction),
+            "approved": F.expr(f"rank <= {top_size(approved_fraction)}"),
         }
     )
     pair = ["model_a", "model_b"]

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from pitscore.lending.cohort import ADVANCE, CUTOFF, REPAID, USER, earliest_per_user
 from pitscore.lending.features import dated_features, labelled_totals, with_features
-from pitscore.lending.histories import TRANSACTIONS
+from pitscore.lending.histories import TRANSACTIONS, cash_flow_rows
 from pitscore.operators.rows import combine, last_per_key
 from pitscore.operators.skew import Lookup
 from pitscore.sources.exports import Exports
 from pitscore.sources.tables import Delivery, KeyedTable, PartitionedTable, StoredTable
 
+LEDGER_COLUMNS = ("id", USER, "txn_date", "amount", "received_at", "shard")
 # Which version of a transaction wins: the one that is greatest in these, with null lowest.
 LEDGER_PRECEDENCE = ("received_at", "shard", "amount", "txn_date", USER)
 
@@ -41,8 +42,8 @@ def update_ledger(
     ledger: KeyedTable, quarantine: StoredTable, shard: DataFrame, number: int, delivery: Delivery
 ) -> None:
     """Merge a shard into the ledger of latest versions. Rows without an id go to quarantine."""
-    rows = shard.withColumn("shard", F.lit(number))
-    rows = TRANSACTIONS.clean(rows, "received_at", "shard")
+    rows = cash_flow_rows(shard, "id", "received_at", F.lit(number).alias("shard"))
+    rows = rows.select(*LEDGER_COLUMNS)
     quarantine.append(rows.where("id IS NULL"), delivery)
     if ledger.has_applied(delivery):
         return

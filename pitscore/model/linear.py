@@ -39,8 +39,8 @@ def odds_ratios(
     standardised = (
         (F.col(name) - scales[name].centre) / (scales[name].spread or math.inf) for name in features
     )
-    # Spark halves its penalty, and with no tolerance goes on until the optimum stops improving.
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=0, maxIter=500)
+    # Spark halves its penalty.
+    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500)
     model = learner.fit(
         logs.select("label", array_to_vector(F.array(*standardised)).alias("features"))
     )

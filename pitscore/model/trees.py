@@ -29,8 +29,8 @@ UNTUNED = {"min_child_samples": 20, "min_split_gain": 0.0, "max_bins": 32}
 class TreeSettings:
     """How the trees are grown. The defaults make a small model that fits in seconds."""
 
-    n_estimators: int = 20
-    learning_rate: float = 0.1
+    n_estimators: int = 10
+    learning_rate: float = 0.2
     max_depth: int = 3
     # The share of rows drawn for each tree, and of features drawn for each node.
     subsample: float = 1.0

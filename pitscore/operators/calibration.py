@@ -32,10 +32,10 @@ def isotonic_fit(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     order of pooling does not matter, so each slice of the scores is pooled on its own, and only
     the few blocks that are left meet those of the next slices.
     """
-    steps = range_slices(score_steps(cases, groups), groups, ["score"])
+    steps, slices = range_slices(score_steps(cases, groups), groups, ["score"])
     blocks = steps.withColumns({"first_slice": F.col(SLICE), "last_slice": F.col(SLICE)})
     blocks = _pool(blocks.drop(SLICE), groups, slices_per_task=1)
-    slices, pooled = steps.rdd.getNumPartitions(), 1
+    pooled = 1
     while pooled < slices:
         pooled *= POOLING_FAN_IN
         blocks = _pool(blocks, groups, pooled)

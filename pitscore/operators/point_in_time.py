@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitscore.operators.rows import Totals, merge_totals, stack
-from pitscore.operators.running import running_totals
+from pitscore.operators.running import rows_so_far, running_totals, totals_over
 from pitscore.operators.skew import Lookup, heavy_keys
 
 
@@ -56,12 +56,8 @@ def totals_before_each(
         return timeline.where("NOT _event").selectExpr(*probes.columns, *found)
 
     # A probe sorts before the events of its own instant. Probes without a key stand alone.
-    own_past = (
-        Window.partitionBy(key, F.when(F.col(key).isNull(), F.col(probe_id)))
-        .orderBy(cutoff, "_event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    so_far = {f"{name}_so_far": merge(name).over(own_past) for name, merge in totals.items()}
+    alone = F.when(F.col(key).isNull(), F.col(probe_id))
+    so_far = totals_over(rows_so_far([key, alone], [cutoff, "_event"]), totals, "_so_far")
     timeline = stack([questions, happenings])
     heavy = heavy_keys(timeline, key)
     if heavy is None:
@@ -98,10 +94,8 @@ def totals_before_dates(
         for events, totals in histories
     )
     in_order = Window.partitionBy(key).orderBy("_period")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        name: merge(name).over(so_far) for _, totals in histories for name, merge in totals.items()
-    }
-    running["_until"] = F.lead("_period", 1, len(days)).over(in_order)
+    running = {"_until": F.lead("_period", 1, len(days)).over(in_order)}
+    for _, totals in histories:
+        running |= totals_over(rows_so_far([key], ["_period"]), totals)
     valid_on = F.expr(f"explode(slice(array({', '.join(days)}), _period + 1, _until - _period))")
     return periods.withColumns(running).withColumn(cutoff, valid_on).drop("_period", "_until")

@@ -7,59 +7,93 @@ the totals of the slices before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitscore.operators.rows import Totals, merge_totals, stack
-from pitscore.runtime import materialize
+from pitscore.runtime import materialize_and_measure
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
-def range_slices(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Number the slices of ``frame`` so that, within a group, later slices hold later rows.
+def rows_so_far(groups: Order, order: Order) -> WindowSpec:
+    """The window from a group's first row up to and with the current one."""
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def totals_over(window: WindowSpec, totals: Totals, suffix: str = "") -> dict[str, Column]:
+    """Every total merged over a window, by its name with a suffix."""
+    return {name + suffix: merge(name).over(window) for name, merge in totals.items()}
+
+
+def range_slices(frame: DataFrame, groups: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """Number the slices of ``frame``, so that later ones hold a group's later rows, and count them.
 
     The result is stored, because Spark draws the boundaries anew each time it runs the plan.
     """
-    ranges = frame.repartitionByRange(*groups, *order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    ranges = frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    sliced, measured = materialize_and_measure(ranges, last=F.max(SLICE))
+    return sliced, (measured["last"] or 0) + 1
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: Order, totals: Totals
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    totals: Totals,
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add ``NAME_so_far``, up to and with each row, and the group's ``NAME_overall``.
 
     ``order`` must tell all rows of a group apart: merge ties first, or end it with a key.
+
+    A caller that keeps only a few rows can say which slices are ``needed``, by a slice's own total
+    ``NAME``, ``NAME_before`` and ``NAME_overall``. The rows of the others may then be left out.
     """
-    sliced = range_slices(frame, groups, order)
-    slices = Window.partitionBy(*groups).orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = merge_totals(sliced, [*groups, SLICE], totals).select(
-        *groups,
-        SLICE,
-        F.lit(True).alias("_opening"),
-        *(merge(name).over(earlier).alias(name) for name, merge in totals.items()),
-        *(merge(name).over(every).alias(f"{name}_overall") for name, merge in totals.items()),
+    sliced, slices = range_slices(frame, groups, order)
+    overall = totals_over(Window.partitionBy(*groups), totals, "_overall")
+    if slices == 1:
+        in_order = rows_so_far(groups, order)
+        return sliced.withColumns(totals_over(in_order, totals, "_so_far") | overall)
+
+    earlier = rows_so_far(groups, [SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = merge_totals(sliced, [*groups, SLICE], totals).withColumns(
+        totals_over(earlier, totals, "_before") | overall
+    )
+    if needed is not None:
+        slice_numbers = subtotals.where(needed).select(SLICE).distinct()
+        sliced = sliced.join(F.broadcast(slice_numbers), SLICE, "left_semi")
+    openings = subtotals.selectExpr(
+        *groups, SLICE, "true AS _opening", *(f"{n}_before AS {n}" for n in totals), *overall
     )
-    so_far = (
-        Window.partitionBy(*groups, SLICE)
-        .orderBy(F.desc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = rows_so_far([*groups, SLICE], [F.desc_nulls_last("_opening"), *order])
+    summed = stack([sliced, openings]).withColumns(
+        totals_over(in_slice, totals, "_so_far") | {n: F.first(n).over(in_slice) for n in overall}
     )
-    columns = {f"{name}_so_far": merge(name).over(so_far) for name, merge in totals.items()}
-    columns |= {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in totals}
-    summed = stack([sliced, openings]).withColumns(columns)
     return summed.where("_opening IS NULL").drop("_opening", SLICE)
 
 
 def ranked(
-    frame: DataFrame, groups: Sequence[str], order: Order, sums: Sequence[str] = ()
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    sums: Sequence[str] = (),
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's ``rank`` from 1, its ``group_size``, and running totals of ``sums``."""
-    counted = frame.withColumn("_row", F.lit(1).cast("bigint"))
-    summed = running_totals(counted, groups, order, dict.fromkeys(["_row", *sums], F.sum))
-    names = {"_row_so_far": "rank", "_row_overall": "group_size"}
-    return summed.withColumnsRenamed(names).drop("_row")
+    """Add each row's ``rank`` from 1, its group's ``rows_overall`` and running totals of ``sums``.
+
+    ``only`` keeps just the rows at some ranks, given as SQL over ``rows_overall``. No slice without
+    one of them is sorted.
+    """
+    inside = " OR ".join(f"{rank} - rows_before BETWEEN 1 AND rows" for rank in only)
+    summed = running_totals(
+        frame.withColumn("rows", F.lit(1).cast("bigint")),
+        groups,
+        order,
+        dict.fromkeys(["rows", *sums], F.sum),
+        needed=F.expr(inside) if only else None,
+    )
+    ranks = summed.withColumnRenamed("rows_so_far", "rank").drop("rows")
+    return ranks.where(f"rank IN ({', '.join(only)})") if only else ranks

@@ -9,9 +9,10 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitscore.operators.running import rows_so_far
 from pitscore.runtime import shuffle_partitions, small_frame
 
 SEED = 42
@@ -80,11 +81,7 @@ def _count_in_random_order(
         totals = {name: total + counted[name] for name, total in totals.items()}
     schema = ", ".join(f"{name} bigint" for name in ("_slice", *flags))
 
-    so_far = (
-        Window.partitionBy("_slice")
-        .orderBy("_hash", key)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = rows_so_far(["_slice"], ["_hash", key])
     running = {name: F.col(name) + F.count_if(flag).over(so_far) for name, flag in flags.items()}
     started = hashed.join(F.broadcast(small_frame(spark, offsets, schema)), "_slice")
     return started.withColumns(running).drop("_hash", "_slice"), totals

@@ -2,11 +2,11 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from pitscore.runtime import materialize, shuffle_partitions
+from pitscore.runtime import materialize_and_measure, shuffle_partitions
 
 # A key with more rows than this session setting is spread over several tasks.
 HEAVY_KEY_SETTING = "spark.pitscore.heavyKeyRows"
@@ -42,13 +42,11 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame, key: str):
-        size = Observation()
-        measures = (F.count("*").alias("rows"), F.sum(_row_bytes(frame.schema)).alias("bytes"))
+        row_bytes = F.expr(" + ".join(_size_terms(frame.schema)))
+        self.rows, size = materialize_and_measure(frame, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.key = key
-        self.rows = materialize(frame.observe(size, *measures))
-        measured = size.get
-        self.count: int = measured["rows"]
-        self.fits_broadcast = (measured["bytes"] or 0) <= _broadcast_bytes(frame.sparkSession)
+        self.count: int = size["rows"]
+        self.fits_broadcast = (size["bytes"] or 0) <= _broadcast_bytes(frame.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add this table's columns to the facts, by an ``'inner'`` or a ``'left'`` join."""
@@ -84,11 +82,7 @@ class Lookup:
         return split.join(copies, [self.key, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(schema: StructType) -> Column:
-    return F.expr(" + ".join(_size_terms(schema, "")))
-
-
-def _size_terms(schema: StructType, prefix: str) -> list[str]:
+def _size_terms(schema: StructType, prefix: str = "") -> list[str]:
     """A row takes a word for its null flags and for each field, plus its texts and arrays."""
     terms = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:

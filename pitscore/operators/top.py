@@ -2,33 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitscore.operators.running import ranked
+from pitscore.operators.running import Order, ranked
 
 # The approval rates at which precision is reported: 10%, 15%, ..., 90%.
 APPROVAL_PERCENTS = tuple(range(10, 95, 5))
 
 
-def top_size(fraction: Column | float) -> Column:
-    """How many rows make that share of ``group_size``.
+def top_size(fraction: str | float) -> str:
+    """SQL for how many of a ranked group's rows make that share of it.
 
     The product is taken in doubles and rounded down, so 70% of 90 rows is 62.
     """
-    return F.floor(F.col("group_size") * fraction)
+    return f"floor(rows_overall * double({fraction}))"
 
 
-def by_score(
-    cases: DataFrame, groups: Sequence[str], key: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``rank``, ``group_size`` and the running totals of ``sums``, best score first."""
-    return ranked(cases, groups, [F.desc("score"), key], sums)
+def best_first(key: str) -> Order:
+    """The order of ranking."""
+    return [F.desc("score"), key]
 
 
 def top_rows(cases: DataFrame, groups: Sequence[str], key: str, fraction: float) -> DataFrame:
     """The rows in the top ``fraction`` of their group, with their ``rank``."""
-    return by_score(cases, groups, key).where(F.col("rank") <= top_size(float(fraction)))
+    return ranked(cases, groups, best_first(key)).where(f"rank <= {top_size(fraction)}")
 
 
 def top_totals(
@@ -43,12 +41,11 @@ def top_totals(
     The cases are ranked once, and each percentage reads the running totals at its last row. An
     empty top borrows the first row, so that it is still reported.
     """
-    ranks = by_score(cases.select(*groups, key, "score", *sums), groups, key, sums)
-    last_ranks = (F.greatest(top_size(percent / 100), F.lit(1)) for percent in percents)
+    last_ranks = [f"greatest({top_size(percent / 100)}, 1)" for percent in percents]
     ends = (
-        ranks.where(F.col("rank").isin(*last_ranks))
+        ranked(cases.select(*groups, key, "score", *sums), groups, best_first(key), sums, last_ranks)
         .withColumn("k_percent", F.explode(F.lit(list(percents))))
-        .withColumn("top_cases", top_size(F.col("k_percent") / 100))
+        .withColumn("top_cases", F.expr(top_size("k_percent / 100")))
         .where("rank = greatest(top_cases, 1)")
     )
     totals = (f"if(top_cases > 0, coalesce({name}_so_far, 0), 0) AS {name}" for name in sums)

@@ -7,7 +7,7 @@ from pitscore.errors import LeakageError
 from pitscore.functions.money import inflow, money_sum, outflow
 from pitscore.functions.times import age_days, month_name, period_start
 from pitscore.lending.cohort import CUTOFF, USER, load_cohort
-from pitscore.lending.histories import EVENT_TIME, HISTORIES, TRANSACTIONS
+from pitscore.lending.histories import EVENT_TIME, HISTORIES, TRANSACTIONS, cash_flow_rows
 from pitscore.operators.point_in_time import prior_events
 from pitscore.operators.rows import stack
 from pitscore.runtime import materialize
@@ -117,7 +117,7 @@ def approx_history_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def _prior_transactions(spark: SparkSession, source: Source, *extra: str) -> DataFrame:
     exports = Exports(spark, source)
-    rows = TRANSACTIONS.clean(exports.transactions, *extra)
+    rows = cash_flow_rows(exports.transactions, *extra)
     return TRANSACTIONS.prior(rows, load_cohort(exports))
 
 
@@ -157,7 +157,7 @@ def late_arrival_leakage(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeated_transaction_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How much re-sent transactions, which the features count each time, add to a user's flows."""
-    identified = _prior_transactions(spark, source).where("id IS NOT NULL")
+    identified = _prior_transactions(spark, source, "id").where("id IS NOT NULL")
     repeats = identified.groupBy("id", USER, "txn_date", "amount").agg(
         F.expr("count(*) - 1 AS extra")
     )

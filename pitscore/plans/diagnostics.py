@@ -13,7 +13,7 @@ from pitscore.model.linear import odds_ratios
 from pitscore.model.trees import DEFAULT_SETTINGS, RepaymentModel, TreeSettings
 from pitscore.model.validation import Experiment, run_experiments
 from pitscore.operators.skew import Lookup
-from pitscore.runtime import small_frame
+from pitscore.runtime import side_by_side, small_frame
 from pitscore.sources.exports import Exports, Source
 
 
@@ -24,9 +24,13 @@ def boosting_curve(
     dataset = load_dataset(Exports(spark, source))
     fitted, validation = dataset.rows.where("fold > 0"), dataset.rows.where("fold = 0")
     model = RepaymentModel.fit(fitted, dataset.features, settings)
-    scores = dict(inspection.staged_quality(model, validation, USER).collect())
+    scores, *losses = side_by_side(
+        spark,
+        lambda: dict(inspection.staged_quality(model, validation, USER).collect()),
+        lambda: inspection.staged_loss(model, fitted),
+        lambda: inspection.staged_loss(model, validation),
+    )
     best = min(scores, key=lambda trees: (-scores[trees], trees))
-    losses = zip(inspection.staged_loss(model, fitted), inspection.staged_loss(model, validation))
     rows = (
         {
             "trees": trees,
@@ -35,7 +39,7 @@ def boosting_curve(
             "validation_score": scores[trees],
             "is_best": trees == best,
         }
-        for trees, (train_loss, validation_loss) in enumerate(losses, 1)
+        for trees, (train_loss, validation_loss) in enumerate(zip(*losses), 1)
     )
     return small_frame(
         spark,

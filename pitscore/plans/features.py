@@ -21,7 +21,14 @@ from pitscore.lending.features import (
     cohort_features,
     cohort_totals,
 )
-from pitscore.lending.histories import APPLICATIONS, BALANCES, EVENT_TIME, TRANSACTIONS, History
+from pitscore.lending.histories import (
+    APPLICATIONS,
+    BALANCES,
+    EVENT_TIME,
+    TRANSACTIONS,
+    History,
+    cash_flow_rows,
+)
 from pitscore.operators.point_in_time import totals_before_each
 from pitscore.runtime import output_folder
 from pitscore.sources.exports import Exports, Source
@@ -63,9 +70,12 @@ def _history_features(exports: Exports, history: History) -> DataFrame:
 def prior_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Every transaction dated before its user's cutoff, with its age, inflow and outflow."""
     exports = Exports(spark, source)
-    rows = TRANSACTIONS.rows(exports)
+    rows = cash_flow_rows(exports.transactions, "id")
     return TRANSACTIONS.prior(rows, load_cohort(exports)).select(
-        *rows.columns,
+        "id",
+        USER,
+        "txn_date",
+        "amount",
         CUTOFF,
         age_days(F.col("txn_date"), F.col(CUTOFF)).alias("age_days"),
         inflow(F.col("amount")).alias("inflow"),
@@ -133,7 +143,7 @@ def _lookback_totals(days: int) -> Column:
         for word in range(days // 64 + 1)
     )
     return F.struct(
-        F.expr(f"count(id) FILTER (WHERE {within}) AS txn_count"),
+        F.expr(f"count_if(has_id AND {within}) AS txn_count"),
         F.expr(f"sum(inflow) FILTER (WHERE {within}) AS inflow_sum"),
         F.expr(f"sum(outflow) FILTER (WHERE {within}) AS outflow_sum"),
         F.expr(f"bigint({active_days}) AS active_days"),

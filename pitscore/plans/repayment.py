@@ -13,7 +13,7 @@ from pitscore.model.trees import DEFAULT_SETTINGS, ModelStore, RepaymentModel, T
 from pitscore.operators.metrics import class_measures, score_quality
 from pitscore.operators.rows import stack
 from pitscore.operators.top import top_precision
-from pitscore.runtime import materialize, output_folder, small_frame
+from pitscore.runtime import materialize, output_folder, side_by_side, small_frame
 from pitscore.sources.exports import Exports, Source
 from pitscore.sources.tables import StoredTable
 
@@ -47,14 +47,13 @@ def repayment_model_run(
         settings, search = best.settings, {"trials": len(trials), "best_score": best.mean_score}
 
     model = RepaymentModel.fit(dataset.train, dataset.features, settings)
-    ModelStore(spark, f"{output}/model").save(model)
-    report = stack(
-        [
-            _user_counts(dataset),
-            _known_figures(spark, {"search": search, "setting": settings.record()}),
-            holdout_report(model, dataset.holdout),
-        ]
+    _, measured = side_by_side(
+        spark,
+        lambda: ModelStore(spark, f"{output}/model").save(model),
+        lambda: holdout_report(model, dataset.holdout),
     )
+    chosen = _known_figures(spark, {"search": search, "setting": settings.record()})
+    report = stack([_user_counts(dataset), chosen, measured])
     return StoredTable(spark, f"{output}/report").replace(report).read()
 
 

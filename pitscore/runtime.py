@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -64,6 +64,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also take some aggregates of the rows in the same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed), observation.get
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle of this session starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -85,3 +92,8 @@ def in_parallel(
     with ThreadPoolExecutor(width) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that the short jobs of one leave no executor idle."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from pitscore.sources.schemas import TableSchema
 
 log = logging.getLogger(__name__)
 
+FEATURE_TABLES = ("advances", "labels", "applications", "balances", "transactions")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -74,10 +77,10 @@ class Exports(_Reader):
     def _read(self, name: str, schema: TableSchema) -> DataFrame:
         return schema.conform(self.spark.read.parquet(self._required_path(name)), name)
 
-    def checked(self) -> "Exports":
-        """Open everything that the features need, so that a bad source stops the job early."""
-        needed = ("advances", "labels", "applications", "balances", "transactions")
-        in_parallel(self.spark, lambda table: getattr(self, table), needed)
+    def checked(self, *tables: str) -> "Exports":
+        """Open these tables, or all that features need, so that a bad one stops the job early."""
+        unopened = [table for table in tables or FEATURE_TABLES if table not in vars(self)]
+        in_parallel(self.spark, lambda table: getattr(self, table), unopened)
         return self
 
     @cached_property
@@ -134,9 +137,20 @@ class ExportStreams(_Reader):
         return reader.parquet(pattern)
 
     def _watch_required(self, name: str, schema: TableSchema) -> DataFrame:
-        self._required_path(name)
+        self._check(name, schema)
         return self._watch(name, schema)
 
+    def _check(self, name: str, schema: TableSchema) -> None:
+        """A declared column that the files lack would be read as nulls without a word."""
+        try:
+            arrived = self.spark.read.parquet(self._required_path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            log.info("No file of %s has arrived yet", name)
+        else:
+            schema.require_declared(arrived, name)
+
     @property
     def advances(self) -> DataFrame:
         return self._watch_required(self.layout.advances, schemas.ADVANCES)
@@ -156,5 +170,6 @@ class ExportStreams(_Reader):
     @property
     def transactions(self) -> DataFrame:
         """All listed shards, matched by column name. Absent ones join in once they appear."""
-        log.info("Streaming the transaction shards %s", ", ".join(self.present_shards))
+        for name in self.present_shards:
+            self._check(name, schemas.TRANSACTIONS)
         return self._watch(",".join(self.layout.shards), schemas.TRANSACTIONS)

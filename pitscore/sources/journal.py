@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable, Iterator
-from threading import Lock
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,30 +24,41 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._adding = Lock()
+        self._lock = RLock()
+        self._known: list[int] | None = None
 
     def add(self, record: Record) -> None:
         """Store a record after all earlier ones. Raises ``OSError`` if it cannot be written."""
-        with self._adding:
-            names = self._names()
-            number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-            files.write_text(self.spark, f"{self.folder}/{number:010d}.json", json.dumps(record))
+        with self._lock:
+            path = self._path(max(self._numbers(), default=0) + 1)
+            files.write_text(self.spark, path, json.dumps(record))
 
     def records(self) -> list[Record]:
         """All complete records, oldest first."""
-        return list(self._read(self._names()))
+        return list(self._read(self._numbers()))
 
     def latest(self) -> Record | None:
         """The newest complete record, if there is one."""
-        return next(self._read(reversed(self._names())), None)
+        return next(self._read(reversed(self._numbers())), None)
 
-    def _names(self) -> list[str]:
-        names = files.list_names(self.spark, self.folder)
-        return [name for name in names if name.endswith(".json")]
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
 
-    def _read(self, names: Iterable[str]) -> Iterator[Record]:
-        for name in names:
+    def _numbers(self) -> list[int]:
+        """The folder is listed once. After that it is enough to look for the next number."""
+        with self._lock:
+            if self._known is None:
+                names = files.list_names(self.spark, self.folder)
+                self._known = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+            following = max(self._known, default=0) + 1
+            while files.exists(self.spark, self._path(following)):
+                self._known.append(following)
+                following += 1
+            return list(self._known)
+
+    def _read(self, numbers: Iterable[int]) -> Iterator[Record]:
+        for path in map(self._path, numbers):
             try:
-                yield json.loads(files.read_text(self.spark, f"{self.folder}/{name}"))
+                yield json.loads(files.read_text(self.spark, path))
             except json.JSONDecodeError:
-                log.warning("Ignoring the half-written record %s/%s", self.folder, name)
+                log.warning("Ignoring the half-written record %s", path)

@@ -82,6 +82,13 @@ class TableSchema:
             [T.StructField(name, kind.declared) for name, kind in self.columns.items()]
         )
 
+    def require_declared(self, stored: T.StructType, source: str) -> None:
+        """Check that the required columns are stored under their declared names and types."""
+        for name, kind in self.required.items():
+            if name not in stored.names or stored[name].dataType != kind.declared:
+                wanted = f"{name} {kind.declared.simpleString()}"
+                raise SourceError(f"To be streamed, source {source} needs the column {wanted}")
+
     def conform(self, frame: DataFrame, source: str) -> DataFrame:
         """Check and convert the known columns. Absent optional ones are null; others stay."""
         for alias, name in self.aliases.items():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitscore.functions.money import finite, inflow, money_sum, outflow
 from pitscore.functions.times import month_name
 from pitscore.lending.cohort import CUTOFF, USER, first_advances
-from pitscore.lending.histories import BALANCES, TRANSACTIONS
+from pitscore.lending.histories import BALANCES, TRANSACTIONS, cash_flow_rows
 from pitscore.lending.stored import update_cash_flow
 from pitscore.operators.rows import last_per_key
 from pitscore.operators.skew import Lookup
@@ -59,7 +59,7 @@ def stream_daily_cash_flow(
 ) -> DataFrame:
     """Keep ``daily_cash_flow``: each day's volume and flows, corrected as late rows come."""
     table = KeyedTable(spark, f"{output_folder(spark, output)}/daily_cash_flow", "txn_day")
-    rows = TRANSACTIONS.clean(ExportStreams(spark, source, files_per_batch).transactions)
+    rows = cash_flow_rows(ExportStreams(spark, source, files_per_batch).transactions)
     amount = F.col("amount")
     days = (
         rows.where("txn_date IS NOT NULL")

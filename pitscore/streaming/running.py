@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitscore.runtime import small_frame
 from pitscore.sources.tables import Delivery, StoredTable
 
 
@@ -38,6 +39,8 @@ def feed_table(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
     catch_up(writer, f"{table.path}/_progress")
+    if not table.exists():
+        apply(small_frame(table.spark, [], stream.schema.toDDL()), Delivery("before any file"))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

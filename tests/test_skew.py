@@ -80,7 +80,7 @@ def test_running_totals_equal_a_plain_window(spark, wide_cluster):
 def test_ranks_split_a_tie_that_holds_every_row(spark, wide_cluster):
     rows = spark.range(ROWS).selectExpr("'only' AS grp", "0.5D AS score", "id")
     ranks = ranked(rows, ["grp"], [F.desc("score"), "id"])
-    assert ranks.where(f"rank = id + 1 AND group_size = {ROWS}").count() == ROWS
+    assert ranks.where(f"rank = id + 1 AND rows_overall = {ROWS}").count() == ROWS
     assert largest_task_share(ranks.where("rank > 0")) < 0.2
 
 

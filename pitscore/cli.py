@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from pitscore.errors import LeakageError, SourceError
 from pitscore.model.proposals import FULL_BUDGET, AdaptiveSearch, RandomSearch, Range
+from pitscore.model.search import Tuning
+from pitscore.model.trees import TreeSettings
 from pitscore.plans import (
     advances,
     audits,
@@ -43,7 +46,7 @@ JOB_MODULES = (
     bank,
     decisions,
 )
-STRATEGIES = {"adaptive": AdaptiveSearch, "random": RandomSearch}
+STRATEGIES = {kind.name: kind for kind in (AdaptiveSearch, RandomSearch)}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -74,7 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--search", choices=STRATEGIES, default="adaptive")
     run.add_argument("--trials", type=int, default=FULL_BUDGET.trials)
     run.add_argument("--trees", type=int, nargs=3, metavar=("FEWEST", "MOST", "STEP"))
-    run.add_argument("--retune", action="store_true", help="search even if settings are stored")
+    choice = run.add_mutually_exclusive_group()
+    choice.add_argument("--retune", action="store_true", help="search even if settings are stored")
+    choice.add_argument("--settings", type=_settings, help="JSON of settings to store and use")
     run.add_argument("--extra-features", nargs="+", default=(), help="more columns of the advances")
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result")
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
@@ -82,6 +87,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(text: str) -> TreeSettings:
+    try:
+        return TreeSettings.from_record(json.loads(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
@@ -100,10 +112,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_model(layout: Layout, options: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    if options.settings:
+        Tuning(spark, options.output).store_settings(options.settings)
     trees = Range(*options.trees) if options.trees else FULL_BUDGET.trees
     strategy = STRATEGIES[options.search](replace(FULL_BUDGET, trials=options.trials, trees=trees))
     report = repayment.repayment_model_run(
-        build_session(), layout, options.output, strategy, options.retune, options.extra_features
+        spark, layout, options.output, strategy, options.retune, options.extra_features
     )
     return report.orderBy("section", "item")
 

@@ -29,6 +29,7 @@ def cash_flow_rows(transactions: DataFrame, *extra: Column | str) -> DataFrame:
 class History(ABC):
     """One kind of timestamped row about a user."""
 
+    # Also the name of its table in ``Exports``.
     name: str
     # The column that dates a row.
     time: str
@@ -38,8 +39,8 @@ class History(ABC):
     feature_names: tuple[str, ...]
 
     @abstractmethod
-    def rows(self, exports: Exports) -> DataFrame:
-        """The user, the time and the cleaned values of every exported row."""
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """The user, the time and the needed values of each row, with NaN and infinity as null."""
 
     @abstractmethod
     def contribution(self) -> dict[str, Column]:
@@ -49,6 +50,10 @@ class History(ABC):
     def feature_values(self, cutoff: Column) -> list[Column]:
         """The features in the order of their names, all null where there are no totals."""
 
+    def rows(self, exports: Exports) -> DataFrame:
+        """Every exported row, cleaned."""
+        return self.clean(getattr(exports, self.name))
+
     def events(self, exports: Exports) -> DataFrame:
         """Every row as its user, its ``event_time`` and its contribution."""
         when = F.col(self.time).alias(EVENT_TIME)
@@ -79,8 +84,8 @@ class Applications(History):
     newest = "last_app_at"
     feature_names = ("pre_app_count", "days_since_first_pre_app", "days_since_last_pre_app")
 
-    def rows(self, exports: Exports) -> DataFrame:
-        return exports.applications.select(USER, self.time)
+    def clean(self, raw: DataFrame) -> DataFrame:
+        return raw.select(USER, self.time)
 
     def contribution(self) -> dict[str, Column]:
         when = F.col(self.time)
@@ -103,13 +108,9 @@ class Balances(History):
     newest = "snapshot.updated_at"
     feature_names = ("last_available_balance", "last_current_balance", "days_since_last_balance")
 
-    def rows(self, exports: Exports) -> DataFrame:
-        return self.clean(exports.balances)
-
-    def clean(self, balances: DataFrame) -> DataFrame:
-        """The needed columns, with NaN and infinite balances as null."""
+    def clean(self, raw: DataFrame) -> DataFrame:
         amounts = (finite(F.col(c)).alias(c) for c in ("available_balance", "current_balance"))
-        return balances.select(USER, "snapshot_id", self.time, *amounts)
+        return raw.select(USER, "snapshot_id", self.time, *amounts)
 
     def contribution(self) -> dict[str, Column]:
         fields = (self.time, "snapshot_id", "available_balance", "current_balance")
@@ -145,12 +146,9 @@ class Transactions(History):
         "pre_txn_days_since_last",
     )
 
-    def rows(self, exports: Exports) -> DataFrame:
-        return self.clean(exports.transactions)
-
-    def clean(self, transactions: DataFrame) -> DataFrame:
-        """The needed columns. Of the id, only whether there is one has to be shuffled."""
-        return cash_flow_rows(transactions, F.col("id").isNotNull().alias("has_id"))
+    def clean(self, raw: DataFrame) -> DataFrame:
+        # Only whether there is an id matters, and that is far less to shuffle than the id.
+        return cash_flow_rows(raw, F.col("id").isNotNull().alias("has_id"))
 
     def contribution(self) -> dict[str, Column]:
         amount, when = F.col("amount"), F.col(self.time)

@@ -4,19 +4,16 @@ Every update is safe to repeat, writes only the rows that change, and takes effe
 at all.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitscore.lending.cohort import ADVANCE, CUTOFF, REPAID, USER, earliest_per_user
-from pitscore.lending.features import dated_features, labelled_totals, with_features
+from pitscore.lending.features import labelled_totals, with_features
 from pitscore.lending.histories import TRANSACTIONS, cash_flow_rows
 from pitscore.operators.rows import combine, last_per_key
 from pitscore.operators.skew import Lookup
 from pitscore.sources.exports import Exports
-from pitscore.sources.tables import Delivery, KeyedTable, PartitionedTable, StoredTable
+from pitscore.sources.tables import Delivery, KeyedTable, StoredTable
 
 LEDGER_COLUMNS = ("id", USER, "txn_date", "amount", "received_at", "shard")
 # Which version of a transaction wins: the one that is greatest in these, with null lowest.
@@ -91,12 +88,3 @@ def refresh_feature_table(table: KeyedTable, shard: DataFrame, delivery: Deliver
     totals = _add_transactions(table, shard, Lookup(stored.select(USER, CUTOFF), USER))
     rows = totals.select(*(c if c in totals.columns else f"stored.{c}" for c in stored.columns))
     table.upsert(with_features(rows).withColumn("refreshed", F.lit(True)), delivery)
-
-
-def backfill_features(
-    table: PartitionedTable, exports: Exports, dates: Sequence[date], redo: bool = False
-) -> None:
-    """Write the dates that the table lacks, or with ``redo`` all of them, in one pass."""
-    due = [day for day in dates if redo or not table.is_complete(day)]
-    if due:
-        table.replace_partitions(dated_features(exports, due), due)

@@ -13,8 +13,9 @@ from pitscore.operators.skew import Lookup
 from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports
 
-# A tree learner makes one pass per level of every tree, so a task must be worth its start-up.
-USERS_PER_PARTITION = 50_000
+# Scheduling a task takes about as long as the learner needs to pass over this many users.
+TASK_OVERHEAD_IN_USERS = 2_500
+MAX_USERS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,12 @@ def cohort_folds(cohort: Lookup) -> DataFrame:
 def lay_out(rows: DataFrame, users: int) -> DataFrame:
     """Store the rows in an order that depends only on who they are.
 
-    The learner draws its samples by position, so this makes a fit repeatable on any cluster.
+    The learner draws its samples by position, so this makes a fit repeatable on any cluster. It
+    makes one short pass per level of every tree, and a pass is fastest when scheduling its tasks
+    takes as long as running one.
     """
-    partitions = max(1, math.ceil(users / USERS_PER_PARTITION))
+    balanced = math.sqrt(users / TASK_OVERHEAD_IN_USERS)
+    partitions = math.ceil(max(1, balanced, users / MAX_USERS_PER_PARTITION))
     return materialize(rows.repartition(partitions, USER).sortWithinPartitions(USER))
 
 

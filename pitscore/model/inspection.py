@@ -58,7 +58,8 @@ def _visited_leaves(model: RepaymentModel, rows: DataFrame, keep: Sequence[str])
     """One row per row and ``tree``, with the columns of the leaf that it ends in."""
     trees = model.trees
     reached = trees.transform(model.vectors(rows), {trees.leafCol: "leaves"})
-    visits = reached.select(*keep, F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "n"))
+    leaf_numbers = vector_to_array(F.col("leaves"))
+    visits = reached.select(*keep, F.posexplode(leaf_numbers).alias("tree", "n"))
     leaf = F.expr("shiftleft(bigint(tree), 32) | bigint(n)")
     return leaf_table(rows.sparkSession, model).attach(visits.withColumn("leaf", leaf).drop("n"))
 

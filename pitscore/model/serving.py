@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from pitscore.errors import SourceError
 from pitscore.lending.cohort import ADVANCE, USER
-from pitscore.lending.features import advance_features
+from pitscore.lending.features import FEATURES, advance_features
 from pitscore.model.dataset import load_dataset
 from pitscore.model.trees import ModelStore, RepaymentModel
 from pitscore.sources.exports import Exports
@@ -20,7 +21,15 @@ def ensure_model(models: ModelStore, exports: Exports) -> str:
     return models.save(RepaymentModel.fit(dataset.train, dataset.features))
 
 
+def extra_features(model: RepaymentModel) -> list[str]:
+    """The model's features that are columns of the advances rather than drawn from history."""
+    return [name for name in model.features if name not in FEATURES]
+
+
 def score_advances(model: RepaymentModel, exports: Exports, advances: DataFrame) -> DataFrame:
     """Score distinct advances by the features at their own time of decision."""
-    scored = model.score(advance_features(exports, advances))
+    extra = extra_features(model)
+    if lacking := [name for name in extra if name not in advances.columns]:
+        raise SourceError(f"The model needs the columns {', '.join(lacking)} of the advances")
+    scored = model.score(advance_features(exports, advances.fillna(0, extra)))
     return scored.select(ADVANCE, USER, *SHOWN_FEATURES, "score", "prediction")

@@ -127,17 +127,18 @@ class RepaymentModel:
 def _within_range(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The learner refuses infinity, which a sum or ratio of absurd amounts can overflow to."""
     limit = f"{sys.float_info.max}D"
-    types = dict(rows.dtypes)
-    doubles = [name for name in features if types[name] == "double"]
-    return rows.withColumns({n: F.expr(f"greatest(least({n}, {limit}), -{limit})") for n in doubles})
+    doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
+    return rows.withColumns(
+        {name: F.expr(f"greatest(least({name}, {limit}), -{limit})") for name in doubles}
+    )
 
 
 class ModelStore:
-    """A folder of saved models. Saving adds a version and leaves the earlier ones usable."""
+    """The ``model`` part of an output folder. Saving adds a version; earlier ones stay usable."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._versions = Journal(spark, f"{folder}/_versions")
+    def __init__(self, spark: SparkSession, output: str):
+        self.folder = f"{output}/model"
+        self._versions = Journal(spark, f"{self.folder}/_versions")
 
     def save(self, model: RepaymentModel) -> str:
         """Store a model with its feature order, and return its version."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitscore.operators.estimates import sketched_quantiles
 from pitscore.operators.metrics import STEP_TOTALS, curve_area, mean_over_positives, score_steps
 from pitscore.operators.running import running_totals
+from pitscore.operators.skew import Lookup
 
 # A sketched percentile of a feature is off by at most one in this many ranks.
 PERCENTILE_ACCURACY = 1000
@@ -119,33 +120,34 @@ def ranking_power(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def stability(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame:
-    """The population stability index of each feature and period against the baseline.
+def stability(values: DataFrame, group: str, period: str) -> DataFrame:
+    """The population stability index of each group's ``value`` in each period, and its ``rows``.
 
-    The baseline is the rows whose ``period`` is null; its exact deciles are the bin edges.
-    ``rows`` is read twice.
+    A group's baseline is its rows whose ``period`` is null, and their exact deciles are the bin
+    edges. A group without a baseline is left out. ``values`` is read twice.
     """
+    baseline = values.where(F.col(period).isNull()).groupBy(group, "value").count()
+    rising = running_totals(baseline, [group], ["value"], {"count": F.sum})
     edge_names = [f"edge_{j}" for j in range(1, DRIFT_BINS)]
     reaching = (
-        f"min(score) FILTER (WHERE {DRIFT_BINS} * cases_so_far >= {j} * cases_overall) AS {name}"
+        f"min(value) FILTER (WHERE {DRIFT_BINS} * count_so_far >= {j} * count_overall) AS {name}"
         for j, name in enumerate(edge_names, 1)
     )
-    baseline = _rising_steps(rows.where(F.col(period).isNull()), features)
-    edges_per_feature = baseline.groupBy("feature").agg(*map(F.expr, reaching))
+    edges = Lookup(rising.groupBy(group).agg(*map(F.expr, reaching)), group)
 
-    values = long_form(rows, features, [period]).join(F.broadcast(edges_per_feature), "feature")
-    binned = values.withColumn("bin", F.expr(" + ".join(f"int({e} < value)" for e in edge_names)))
+    edges_below = F.expr(" + ".join(f"int({edge} < value)" for edge in edge_names))
+    binned = edges.attach(values).withColumn("bin", edges_below)
     shares = ", ".join(
         f"(count_if(bin = {b}) + {DRIFT_SMOOTHING}D) / (count(*) + {DRIFT_BINS * DRIFT_SMOOTHING}D)"
         for b in range(DRIFT_BINS)
     )
-    histograms = binned.groupBy("feature", period).agg(
-        F.count("*").alias("users"), F.expr(f"array({shares})").alias("shares")
+    histograms = binned.groupBy(group, period).agg(
+        F.count("*").alias("rows"), F.expr(f"array({shares})").alias("shares")
     )
-    baseline_first = Window.partitionBy("feature").orderBy(F.asc_nulls_first(period))
+    baseline_first = Window.partitionBy(group).orderBy(F.asc_nulls_first(period))
     compared = histograms.withColumn("expected", F.first("shares").over(baseline_first))
     terms = F.zip_with("shares", "expected", lambda q, p: (q - p) * F.ln(q / p))
     index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return compared.where(F.col(period).isNotNull()).select(
-        "feature", period, "users", index.alias("stability_index")
+        group, period, "rows", index.alias("stability_index")
     )

@@ -50,7 +50,8 @@ def running_totals(
     ``order`` must tell all rows of a group apart: merge ties first, or end it with a key.
 
     A caller that keeps only a few rows can say which slices are ``needed``, by a slice's own total
-    ``NAME``, ``NAME_before`` and ``NAME_overall``. The rows of the others may then be left out.
+    ``NAME``, by ``NAME_overall`` and by ``NAME_before``, which is null in a group's first slice.
+    The rows of other slices may then be left out.
     """
     sliced, slices = range_slices(frame, groups, order)
     overall = totals_over(Window.partitionBy(*groups), totals, "_overall")
@@ -87,7 +88,7 @@ def ranked(
     ``only`` keeps just the rows at some ranks, given as SQL over ``rows_overall``. No slice without
     one of them is sorted.
     """
-    inside = " OR ".join(f"{rank} - rows_before BETWEEN 1 AND rows" for rank in only)
+    inside = " OR ".join(f"{rank} - coalesce(rows_before, 0) BETWEEN 1 AND rows" for rank in only)
     summed = running_totals(
         frame.withColumn("rows", F.lit(1).cast("bigint")),
         groups,

@@ -42,8 +42,9 @@ def top_totals(
     empty top borrows the first row, so that it is still reported.
     """
     last_ranks = [f"greatest({top_size(percent / 100)}, 1)" for percent in percents]
+    narrow = cases.select(*groups, key, "score", *sums)
     ends = (
-        ranked(cases.select(*groups, key, "score", *sums), groups, best_first(key), sums, last_ranks)
+        ranked(narrow, groups, best_first(key), sums, last_ranks)
         .withColumn("k_percent", F.explode(F.lit(list(percents))))
         .withColumn("top_cases", F.expr(top_size("k_percent / 100")))
         .where("rank = greatest(top_cases, 1)")

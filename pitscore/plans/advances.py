@@ -98,12 +98,7 @@ def repayment_by_vintage(spark: SparkSession, source: Source) -> DataFrame:
 
 def prior_repayment_history(spark: SparkSession, source: Source) -> DataFrame:
     """For every advance, the borrower's earlier advances and the outcomes known by then."""
-    exports = Exports(spark, source)
-    advances = materialize(
-        decided_advances(exports.advances).join(
-            distinct_labels(exports.dated_labels), ADVANCE, "left"
-        )
-    )
+    advances = _advances_with_outcomes(Exports(spark, source))
     decisions = advances.selectExpr(
         USER, f"{CUTOFF} AS known_at", "1L AS earlier_advances", f"{CUTOFF} AS last_advance_at"
     )
@@ -132,3 +127,34 @@ def prior_repayment_history(spark: SparkSession, source: Source) -> DataFrame:
         "known_outcomes",
         "repaid_outcomes",
     )
+
+
+def outcome_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """By month of underwriting: how many advances have an outcome, and how long it took to come.
+
+    ``repeat_borrowers`` counts the cohort users whose real first advance has no outcome. The model
+    takes them for new although they have borrowed before.
+    """
+    advances = _advances_with_outcomes(Exports(spark, source))
+    delay = elapsed_days(F.col(CUTOFF), F.col("labelled_at"))
+    outcomes = advances.groupBy(period_start(F.col(CUTOFF), "month").alias("vintage")).agg(
+        F.count("*").alias("advances"),
+        F.count(REPAID).alias("labelled"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("longest_delay_days"),
+    )
+    starts = advances.groupBy(USER).agg(
+        F.min(CUTOFF).alias("first_advance_at"),
+        F.expr(f"min({CUTOFF}) FILTER (WHERE {REPAID} IS NOT NULL) AS cutoff"),
+    )
+    entrants = starts.groupBy(period_start(F.col("cutoff"), "month").alias("vintage")).agg(
+        F.count("*").alias("cohort_users"),
+        F.expr("count_if(first_advance_at < cutoff) AS repeat_borrowers"),
+    )
+    return outcomes.join(entrants, "vintage", "left").fillna(0, entrants.columns[1:])
+
+
+def _advances_with_outcomes(exports: Exports) -> DataFrame:
+    """Every decided advance with its outcome and the time of that, where there is one."""
+    labels = distinct_labels(exports.dated_labels)
+    return materialize(decided_advances(exports.advances).join(labels, ADVANCE, "left"))

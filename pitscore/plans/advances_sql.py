@@ -56,3 +56,17 @@ LEFT JOIN decisions earlier
 LEFT JOIN outcomes ON outcomes.advance_id = earlier.advance_id
 GROUP BY ALL
 """
+
+OUTCOME_COVERAGE_SQL = f"""
+WITH {COHORT}, {DECISIONS}, marked AS (
+    SELECT *, advance_id IN (SELECT advance_id FROM cohort) AS enters,
+        underwritten_at > min(underwritten_at) OVER (PARTITION BY user_id) AS has_borrowed,
+        date_diff('day', underwritten_at::DATE, labelled_at::DATE)
+            - (labelled_at::TIME < underwritten_at::TIME)::BIGINT AS delay
+    FROM decisions LEFT JOIN (SELECT DISTINCT * FROM loan_labels) USING (advance_id))
+SELECT date_trunc('month', underwritten_at)::DATE AS vintage, count(*) AS advances,
+    count(repaid_full_30d) AS labelled, avg(delay) AS mean_delay_days,
+    max(delay) AS longest_delay_days, count(*) FILTER (WHERE enters) AS cohort_users,
+    count(*) FILTER (WHERE enters AND has_borrowed) AS repeat_borrowers
+FROM marked GROUP BY vintage
+"""

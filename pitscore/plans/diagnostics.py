@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitscore.functions.times import period_start
-from pitscore.lending.cohort import CUTOFF, USER, first_advances
+from pitscore.lending.cohort import ADVANCE, CUTOFF, USER, first_advances
 from pitscore.lending.features import FEATURES, cohort_features, features_without
 from pitscore.lending.histories import HISTORIES
+from pitscore.lending.scores import MODEL, valid_scores
 from pitscore.model import inspection
 from pitscore.model.dataset import lay_out, load_dataset
 from pitscore.model.linear import odds_ratios
 from pitscore.model.trees import DEFAULT_SETTINGS, RepaymentModel, TreeSettings
 from pitscore.model.validation import Experiment, run_experiments
+from pitscore.operators.metrics import score_quality
 from pitscore.operators.skew import Lookup
 from pitscore.runtime import side_by_side, small_frame
 from pitscore.sources.exports import Exports, Source
@@ -156,6 +158,31 @@ def out_of_time_backtest(
     )
 
 
+def challenger_comparison(
+    spark: SparkSession, source: Source, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Whether a newly fitted model beats each production model, on the holdout advances it scored.
+
+    ``gain`` is the challenger's average precision less the production model's.
+    """
+    exports = Exports(spark, source)
+    dataset = load_dataset(exports)
+    model = RepaymentModel.fit(dataset.train, dataset.features, settings)
+    fresh = model.score(dataset.holdout).selectExpr(ADVANCE, "label", "score AS challenger")
+    logged = valid_scores(exports.scores).selectExpr(ADVANCE, MODEL, "score AS production")
+    both = logged.join(fresh, ADVANCE)
+    cases = both.unpivot([MODEL, "label"], ["production", "challenger"], "side", "score")
+    return (
+        score_quality(cases, [MODEL, "side"])
+        .groupBy(MODEL, "cases", F.col("positive_share").alias("repaid_share"))
+        .agg(
+            F.expr("max(average_precision) FILTER (WHERE side = 'production') AS production_score"),
+            F.expr("max(average_precision) FILTER (WHERE side = 'challenger') AS challenger_score"),
+        )
+        .withColumn("gain", F.expr("challenger_score - production_score"))
+    )
+
+
 def logistic_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """A linear baseline over all cohort users: how each feature moves the odds of repayment."""
     return odds_ratios(cohort_features(Exports(spark, source)), FEATURES)

@@ -14,13 +14,17 @@ from pitscore.functions.times import month_name, period_start
 from pitscore.lending.cohort import ADVANCE, USER, distinct_advances, label, load_cohort
 from pitscore.lending.histories import TRANSACTIONS
 from pitscore.lending.scores import MODEL, head_to_head, load_cases, valid_scores
-from pitscore.operators import calibration, estimates, metrics, top
+from pitscore.operators import calibration, distributions, estimates, metrics, top
+from pitscore.operators.skew import Lookup
 from pitscore.operators.top import APPROVAL_PERCENTS
+from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports, Source
 
 TARGET_PERCENTS = (80, 85, 90, 95)
 # A user with at least this many prior transactions has a full file; with fewer, a thin one.
 FULL_FILE_ROWS = 10
+# The calendar months from a model's first score on, which its later scores are compared with.
+BASELINE_MONTHS = 3
 
 
 def _cases(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,6 +121,27 @@ def monthly_score_quality(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def score_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each model's scores have moved, per month, from those of its first three months.
+
+    It needs no outcomes, so it warns a month or more before the quality measures can.
+    """
+    dated = valid_scores(Exports(spark, source).scores.dropna(subset="scored_at"))
+    month = period_start(F.col("scored_at"), "month").alias("month")
+    scores = materialize(dated.select(MODEL, month, F.col("score").alias("value")))
+    settled = F.add_months(F.min("month"), BASELINE_MONTHS).alias("settled")
+    baselines = Lookup(scores.groupBy(MODEL).agg(settled), MODEL)
+    values = baselines.attach(scores).selectExpr(
+        MODEL, "if(month >= settled, month, NULL) AS month", "value"
+    )
+    return distributions.stability(values, MODEL, "month").select(
+        MODEL,
+        month_name(F.col("month")).alias("score_month"),
+        F.col("rows").alias("scores"),
+        "stability_index",
+    )
+
+
 def thin_file_score_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Each model's quality on first advances of users with no, little or ample bank history."""
     exports = Exports(spark, source)

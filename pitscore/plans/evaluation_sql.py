@@ -1,6 +1,6 @@
 """What the score evaluation jobs return, as DuckDB SQL for the tests."""
 
-from pitscore.plans.shared_sql import AMOUNTS, AREA, CASES, PRIOR_TRANSACTIONS, curve
+from pitscore.plans.shared_sql import AMOUNTS, AREA, CASES, PRIOR_TRANSACTIONS, curve, stability
 
 _CURVES = f"{CASES}, curves AS ({curve('scored', 'model_name')})"
 
@@ -106,6 +106,17 @@ SELECT model_name, score_month, sum(cases)::BIGINT AS cases,
 FROM ({curve("monthly", "model_name, score_month")}) GROUP BY model_name, score_month
 """
 
+SCORE_DRIFT_SQL = f"""
+WITH dated AS (
+    SELECT model_name, score AS x,
+        CASE WHEN date_diff('month', min(scored_at) OVER (PARTITION BY model_name), scored_at) >= 3
+            THEN strftime(scored_at, '%Y-%m') END AS period
+    FROM (SELECT DISTINCT * FROM score_log)
+    WHERE scored_at IS NOT NULL AND score >= 0 AND score <= 1 AND NOT isnan(score))
+SELECT model_name, period AS score_month, n AS scores, stability_index
+FROM ({stability("dated", "model_name")})
+"""
+
 THIN_FILE_SCORE_QUALITY_SQL = f"""
 WITH {CASES}, {PRIOR_TRANSACTIONS}, segments AS (
     SELECT advance_id, CASE WHEN count(txn_date) = 0 THEN 'none'

@@ -45,7 +45,8 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, sna
 """
 
 LOOKBACK_CASH_FLOW_SQL = f"""
-WITH {PRIOR_TRANSACTIONS}, spans AS (SELECT user_id, unnest([7, 30, 90]) AS lookback_days FROM cohort)
+WITH {PRIOR_TRANSACTIONS},
+spans AS (SELECT user_id, unnest([7, 30, 90]) AS lookback_days FROM cohort)
 SELECT spans.user_id, lookback_days, count(id) AS txn_count,
     {money("-amount", "amount < 0")} AS inflow_sum, {money("amount", "amount > 0")} AS outflow_sum,
     count(DISTINCT txn_date::DATE) AS active_days

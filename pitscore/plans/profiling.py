@@ -57,5 +57,7 @@ def feature_drift(
     cutoff = F.col(CUTOFF)
     quarter = F.when(cutoff.cast("date") >= baseline_end, period_start(cutoff, "quarter"))
     matrix = cohort_features(Exports(spark, source))
-    rows = materialize(matrix.select(quarter.alias("quarter_start"), "label", *FEATURES))
-    return distributions.stability(rows, FEATURES, "quarter_start")
+    users = materialize(matrix.select(quarter.alias("quarter_start"), *FEATURES))
+    values = distributions.long_form(users, FEATURES, ["quarter_start"])
+    drift = distributions.stability(values, "feature", "quarter_start")
+    return drift.withColumnRenamed("rows", "users")

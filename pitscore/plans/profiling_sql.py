@@ -1,7 +1,7 @@
 """What the feature profiling jobs return, as DuckDB SQL for the tests."""
 
 from pitscore.lending.features import FEATURES
-from pitscore.plans.shared_sql import AREA, COHORT_FEATURES, curve
+from pitscore.plans.shared_sql import AREA, COHORT_FEATURES, curve, stability
 
 _VALUES = f"""{COHORT_FEATURES}, feature_values AS (
     SELECT *, coalesce(raw, 0) AS x FROM (
@@ -47,24 +47,10 @@ FROM ({curve("scored", "feature, direction")}) GROUP BY ALL
 """
 
 FEATURE_DRIFT_SQL = f"""
-WITH {_VALUES},
-baseline AS (
-    SELECT feature, list(x ORDER BY x) AS rising FROM feature_values
-    WHERE underwritten_at < TIMESTAMP '2024-01-01' GROUP BY feature),
-edges AS (
-    SELECT feature, rising[(j * len(rising) + 9) // 10] AS edge
-    FROM (SELECT *, unnest(range(1, 10)) AS j FROM baseline)),
-binned AS (
-    SELECT feature, user_id, count(*) FILTER (WHERE edge < x) AS own_bin,
-        CASE WHEN underwritten_at >= TIMESTAMP '2024-01-01'
-            THEN date_trunc('quarter', underwritten_at)::DATE END AS quarter_start
-    FROM feature_values JOIN edges USING (feature) GROUP BY ALL),
-shares AS (
-    SELECT feature, quarter_start, bin, count(*) AS users,
-        (count(*) FILTER (WHERE own_bin = bin) + 0.5::DOUBLE) / (count(*) + 5) AS part
-    FROM (SELECT *, unnest(range(10)) AS bin FROM binned) GROUP BY ALL)
-SELECT feature, q.quarter_start, q.users,
-    sum((q.part - p.part) * ln(q.part / p.part)) AS stability_index
-FROM shares q JOIN shares p USING (feature, bin)
-WHERE q.quarter_start IS NOT NULL AND p.quarter_start IS NULL GROUP BY ALL
+WITH {_VALUES}, dated AS (
+    SELECT feature, x, CASE WHEN underwritten_at >= TIMESTAMP '2024-01-01'
+        THEN date_trunc('quarter', underwritten_at)::DATE END AS period
+    FROM feature_values)
+SELECT feature, period AS quarter_start, n AS users, stability_index
+FROM ({stability("dated", "feature")})
 """

@@ -38,7 +38,7 @@ def repayment_model_run(
     output = output_folder(spark, output)
     dataset = load_dataset(Exports(spark, source), extra_features)
 
-    tuning = Tuning(spark, f"{output}/tuning")
+    tuning = Tuning(spark, output)
     settings = None if retune else tuning.stored_settings()
     search = {"trials": 0}
     if settings is None:
@@ -49,7 +49,7 @@ def repayment_model_run(
     model = RepaymentModel.fit(dataset.train, dataset.features, settings)
     _, measured = side_by_side(
         spark,
-        lambda: ModelStore(spark, f"{output}/model").save(model),
+        lambda: ModelStore(spark, output).save(model),
         lambda: holdout_report(model, dataset.holdout),
     )
     chosen = _known_figures(spark, {"search": search, "setting": settings.record()})
@@ -65,7 +65,7 @@ def repayment_model_rerun(
 ) -> DataFrame:
     """Run the whole job without a search: with the stored settings, or else store ``fallback``."""
     output = output_folder(spark, output)
-    tuning = Tuning(spark, f"{output}/tuning")
+    tuning = Tuning(spark, output)
     if tuning.stored_settings() is None:
         tuning.store_settings(fallback)
     return repayment_model_run(spark, source, output)

@@ -27,6 +27,29 @@ def curve(cases: str, groups: str) -> str:
             from_top AS (PARTITION BY {groups} ORDER BY score DESC)"""
 
 
+def stability(values: str, group: str) -> str:
+    """The stability index of each group's x per period; a null period marks the baseline."""
+    return f"""
+        WITH baseline AS (
+            SELECT {group}, list(x ORDER BY x) AS rising FROM {values}
+            WHERE period IS NULL GROUP BY {group}),
+        edges AS (
+            SELECT {group}, [rising[(j * len(rising) + 9) // 10] FOR j IN range(1, 10)] AS nine
+            FROM baseline),
+        binned AS (
+            SELECT {group}, period, len([edge FOR edge IN nine IF edge < x]) AS own_bin,
+                unnest(range(10)) AS bin
+            FROM {values} JOIN edges USING ({group})),
+        shares AS (
+            SELECT {group}, period, bin, count(*) AS n,
+                (count(*) FILTER (WHERE own_bin = bin) + 0.5::DOUBLE) / (count(*) + 5) AS part
+            FROM binned GROUP BY ALL)
+        SELECT {group}, q.period, q.n,
+            sum((q.part - p.part) * ln(q.part / p.part)) AS stability_index
+        FROM shares q JOIN shares p USING ({group}, bin)
+        WHERE q.period IS NOT NULL AND p.period IS NULL GROUP BY ALL"""
+
+
 AREA = "coalesce(sum(positives * approved_positives / approved) / nullif(sum(positives), 0), 0)"
 
 AMOUNTS = """amounts AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitscore.lending.cohort import ADVANCE, USER, decided_advances, distinct_labels, load_cohort
 from pitscore.model.dataset import cohort_folds, load_dataset
-from pitscore.model.serving import ensure_model, score_advances
+from pitscore.model.serving import ensure_model, extra_features, score_advances
 from pitscore.model.trees import DEFAULT_SETTINGS, ModelStore, RepaymentModel, TreeSettings
 from pitscore.model.validation import cross_validate
 from pitscore.runtime import output_folder, small_frame
@@ -35,12 +35,18 @@ def holdout_scores(
 
 
 def feature_importance(
-    spark: SparkSession, source: Source, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: Source,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+    with_gain: bool = False,
 ) -> DataFrame:
-    """Fit on the training users and rank the top twenty features by the splits that use them."""
+    """Fit on the training users and rank the top twenty features by the splits that use them.
+
+    ``with_gain`` adds each feature's share of the gain, which unlike a count weighs the splits.
+    """
     dataset = load_dataset(Exports(spark, source))
-    model = RepaymentModel.fit(dataset.train, dataset.features, settings)
-    return model.importances(spark).drop("gain_share")
+    importances = RepaymentModel.fit(dataset.train, dataset.features, settings).importances(spark)
+    return importances if with_gain else importances.drop("gain_share")
 
 
 def cross_validation(
@@ -77,9 +83,9 @@ def score_unlabelled_advances(
     The model is loaded from the output folder. If none is saved there, one is fitted and saved.
     """
     exports, output = Exports(spark, source), output_folder(spark, output)
-    models = ModelStore(spark, f"{output}/model")
+    models = ModelStore(spark, output)
     model = models.load(ensure_model(models, exports))
-    unlabelled = decided_advances(exports.advances).join(
+    unlabelled = decided_advances(exports.advances, extra_features(model)).join(
         distinct_labels(exports.labels), ADVANCE, "left_anti"
     )
     table = StoredTable(spark, f"{output}/advance_scores")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitscore.lending import stored
 from pitscore.lending.cohort import ADVANCE, USER, decided_advances, distinct_labels
-from pitscore.lending.features import MATRIX_COLUMNS
+from pitscore.lending.features import MATRIX_COLUMNS, dated_features
 from pitscore.runtime import output_folder
 from pitscore.sources.exports import Exports, Source
 from pitscore.sources.tables import Delivery, KeyedTable, PartitionedTable, StoredTable
@@ -26,13 +26,19 @@ def monthly_feature_backfill(
     output: str | None = None,
     dates: Sequence[date] = MONTH_CLOSES,
     redo: bool = False,
+    dates_per_pass: int = 12,
 ) -> DataFrame:
     """Every user's features at the start of each date, in ``dated_features``, a folder per date.
 
-    Complete dates are kept, unless ``redo`` asks to replace the given ones.
+    Complete dates are kept, unless ``redo`` asks to replace the given ones. Each pass reads the
+    histories once and publishes its dates, so smaller passes lose less to a stop but read more.
     """
     table = PartitionedTable(spark, f"{output_folder(spark, output)}/dated_features", "as_of")
-    stored.backfill_features(table, Exports(spark, source), dates, redo)
+    exports = Exports(spark, source)
+    due = [day for day in sorted(set(dates)) if redo or not table.is_complete(day)]
+    for start in range(0, len(due), dates_per_pass):
+        days = due[start : start + dates_per_pass]
+        table.replace_partitions(dated_features(exports, days), days)
     return table.read()
 
 
@@ -61,14 +67,16 @@ def cohort_upsert(
 ) -> DataFrame:
     """Apply the outcomes to the stored ``cohort`` one delivery at a time.
 
-    A late outcome of an earlier advance replaces the user's row.
+    A late outcome of an earlier advance replaces the user's row. Deliveries that were applied are
+    skipped until the export of outcomes has grown.
     """
     exports = Exports(spark, source)
     table = KeyedTable(spark, f"{output_folder(spark, output)}/cohort", USER)
     advances, waiting = decided_advances(exports.advances), exports.dated_labels
+    exported = waiting.count()
     for day in (*sorted(delivery_days), None):
         due = (F.col("labelled_at") < day).eqNullSafe(True) if day else F.lit(True)
-        delivery = Delivery(f"outcomes before {day}" if day else "remaining outcomes")
+        delivery = Delivery(f"outcomes before {day}" if day else "remaining outcomes", exported)
         labelled = advances.join(distinct_labels(waiting.where(due)), ADVANCE)
         stored.update_cohort(table, labelled, delivery)
         waiting = waiting.where(~due)

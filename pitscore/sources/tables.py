@@ -25,7 +25,7 @@ MAX_CHANGE_SETS = 8
 class Delivery(NamedTuple):
     """Names the input behind a change, so that it is applied once however often it is sent.
 
-    The batches of a stream share a name and count upward.
+    Inputs that keep coming, such as the batches of a stream, share a name and count upward.
     """
 
     name: str

@@ -92,7 +92,7 @@ def stream_advance_scoring(
     """
     exports, output = Exports(spark, source), output_folder(spark, output)
     table = StoredTable(spark, f"{output}/live_scores")
-    models = ModelStore(spark, f"{output}/model")
+    models = ModelStore(spark, output)
     pinned = Journal(spark, f"{table.path}/_model")
     if pinned.latest() is None:
         pinned.add({"version": ensure_model(models, exports)})

@@ -73,7 +73,8 @@ def hostile_rows(seed: int = 1) -> dict[str, list[tuple]]:
         return sometimes(near + draw.choice(nudges))
 
     def event_time():
-        return sometimes(time(), datetime(1969, 12, 31, 23, 59), datetime(1500, 2, 28), datetime.max)
+        far_off = datetime(1500, 2, 28), datetime(1969, 12, 31, 23, 59), datetime.max
+        return sometimes(time(), *far_off)
 
     def amount():
         cents = draw.choice((draw.randrange(-50_000, 50_000), 2500, -2500))
@@ -83,7 +84,8 @@ def hostile_rows(seed: int = 1) -> dict[str, list[tuple]]:
         rows = rows + draw.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
         return draw.sample(rows, len(rows))
 
-    typed = ["$1,250.50", "USD 40", "-$25", "5.", ".5", "n/a", "", "$20.00.", "＄５０", "9" * 400, None]
+    typed = ["$1,250.50", "USD 40", "-$25", "5.", ".5"]
+    typed += ["n/a", "", "$20.00.", "＄５０", "9" * 400, None]
     payouts = ["2024-01-10", " 2024-01-10T12:00:00.5 ", "2024-02-30", "pending", "", None]
     advances = [(0, 3, "$10", midnights[0], None)] + [
         (number, user(), draw.choice(typed), time(), draw.choice(payouts))
@@ -119,11 +121,12 @@ def hostile_rows(seed: int = 1) -> dict[str, list[tuple]]:
             for when in (day, day - back, cutoff - back + draw.choice(nudges)):
                 first.append((sometimes(draw.randrange(900)), borrower, when, amount(), time()))
     second = [transaction() for _ in range(400)] + draw.choices(first, k=80)
+    balances = [(number, user(), event_time(), amount(), amount()) for number in range(600)]
     return {
         "advances": with_copies(advances),
         "loan_labels": with_copies(labels),
         "applications": with_copies([(user(), event_time()) for _ in range(400)]),
-        "balances": with_copies([(n, user(), event_time(), amount(), amount()) for n in range(600)]),
+        "balances": with_copies(balances),
         "bank_transactions": with_copies([(*row, sometimes("Café ", "")) for row in first]),
         "bank_transactions_2": [
             (who, number, dollars, received, when, sometimes("rent", " Rent"))

@@ -31,6 +31,7 @@ STATEMENTS = {
     advances.parse_disbursement_times: advances_sql.PARSE_DISBURSEMENT_TIMES_SQL,
     advances.repayment_by_vintage: advances_sql.REPAYMENT_BY_VINTAGE_SQL,
     advances.prior_repayment_history: advances_sql.PRIOR_REPAYMENT_HISTORY_SQL,
+    advances.outcome_coverage: advances_sql.OUTCOME_COVERAGE_SQL,
     features.feature_matrix: features_sql.FEATURE_MATRIX_SQL,
     features.application_features: features_sql.APPLICATION_FEATURES_SQL,
     features.balance_features: features_sql.BALANCE_FEATURES_SQL,
@@ -58,6 +59,7 @@ STATEMENTS = {
     evaluation.precision_at_k: evaluation_sql.PRECISION_AT_K_SQL,
     evaluation.approval_exposure: evaluation_sql.APPROVAL_EXPOSURE_SQL,
     evaluation.monthly_score_quality: evaluation_sql.MONTHLY_SCORE_QUALITY_SQL,
+    evaluation.score_drift: evaluation_sql.SCORE_DRIFT_SQL,
     evaluation.thin_file_score_quality: evaluation_sql.THIN_FILE_SCORE_QUALITY_SQL,
     evaluation.model_comparison: evaluation_sql.MODEL_COMPARISON_SQL,
     evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION_SQL,

@@ -36,7 +36,10 @@ BY_HAND = {
         (51, None, "$10.00", DECISION),
         (61, 6, "$10.00", DECISION),
     ],
-    "loan_labels": [(number, number not in (12, 21, 61)) for number in (11, 12, 21, 22, 31, 41, 51, 61, 99)],
+    "loan_labels": [
+        *((advance, True) for advance in (11, 22, 31, 41, 51, 99)),
+        *((advance, False) for advance in (12, 21, 61)),
+    ],
     "applications": [
         (1, january(1, 13)),
         (1, january(9, 13)),

@@ -13,7 +13,8 @@ from tests.support import plain_average_precision, run_sql, session_settings, so
 def ten_cases(spark):
     labels = [1, 0, 1, 1, 0, 1, 0, 1, 1, 0]
     scores = [0.9, 0.8, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]
-    return spark.createDataFrame(pd.DataFrame(dict(m="m", id=range(10), label=labels, score=scores)))
+    cases = pd.DataFrame(dict(m="m", id=range(10), label=labels, score=scores))
+    return spark.createDataFrame(cases)
 
 
 @pytest.fixture(scope="module")
@@ -123,7 +124,8 @@ def assert_intervals_match_resampled_cases(rows, cases):
             draws = (random.integers(len(own), size=len(own)) for _ in range(600))
             areas = [plain_average_precision(labels[drawn], scores[drawn]) for drawn in draws]
             low, high = np.quantile(areas, [0.025, 0.975])
-            assert (row.ap_low, row.ap_high) == pytest.approx((low, high), abs=(high - low) / 4), row
+            near_enough = pytest.approx((low, high), abs=(high - low) / 4)
+            assert (row.ap_low, row.ap_high) == near_enough, row
 
 
 def test_bootstrap_average_precision(spark, awkward_cases):
@@ -184,7 +186,8 @@ def test_approx_history_coverage(spark, request, exports):
     estimated = sorted_rows(audits.approx_history_coverage(spark, folder))
     exact = sorted_rows(run_sql(folder, audits_sql.EXACT_MONTHLY_COVERAGE_SQL))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    near_enough = pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    assert [row[3] for row in estimated] == near_enough
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from pitscore.model import inspection
 from pitscore.model.dataset import Dataset, load_dataset
 from pitscore.model.trees import ModelStore, RepaymentModel, TreeSettings
 from pitscore.model.validation import cross_validate
-from pitscore.plans import diagnostics, features_sql, training
+from pitscore.plans import diagnostics, evaluation_sql, features_sql, training
 from pitscore.plans.features import every_advance_features
 from pitscore.plans.shared_sql import COHORT
 from pitscore.sources.exports import Exports
@@ -113,7 +113,7 @@ def test_unlabelled_advances_get_the_fitted_models_scores(spark, sample_exports,
     assert sorted_rows(scores) == sorted_rows(model.score(waiting).select(*scores.columns))
     assert scores.select("score").distinct().count() > 1
 
-    models = ModelStore(spark, f"{tmp_path}/model")
+    models = ModelStore(spark, str(tmp_path))
     version = models.latest()
     again = training.score_unlabelled_advances(spark, sample_exports, str(tmp_path))
     assert sorted_rows(again) == sorted_rows(scores)
@@ -154,7 +154,7 @@ def test_feature_effects_add_up_to_the_score(model, dataset, holdout):
 
 
 def test_a_planted_cause_is_given_as_the_reason(spark):
-    rows = spark.range(400).selectExpr("id", "id % 7 AS noise", "id % 2 AS cause", "id % 2 AS label")
+    rows = spark.range(400).selectExpr("id", "id % 7 AS noise", "id % 2 AS cause", "cause AS label")
     fitted = RepaymentModel.fit(rows, ["noise", "cause"], FEW_TREES)
     reasons = inspection.decline_reasons(fitted, rows, "id", 1)
     strong = reasons.where("log_odds_effect < -0.1").collect()
@@ -182,10 +182,21 @@ def test_history_ablation(spark, sample_exports, holdout):
     assert report.holdout_score.nunique() == 4
 
 
+def test_the_challenger_meets_each_model_on_shared_advances(spark, sample_exports, holdout):
+    logged = run_sql(sample_exports, evaluation_sql.CASES_SQL).to_pandas()
+    shared = logged.merge(holdout[["advance_id", "score"]], on="advance_id", suffixes=("", "_new"))
+    report = sorted(diagnostics.challenger_comparison(spark, sample_exports).collect())
+    assert [row.model_name for row in report] == sorted(set(shared.model_name))
+    for row, (_, own) in zip(report, shared.groupby("model_name")):
+        old, new = (plain_average_precision(own.label, own[c]) for c in ("score", "score_new"))
+        assert row[1:] == pytest.approx((len(own), own.label.mean(), old, new, new - old))
+
+
 @pytest.mark.parametrize("exports", ["sample_exports", "hostile_exports", "empty_exports"])
 def test_the_backtest_trains_only_on_known_outcomes(spark, request, exports):
     folder = request.getfixturevalue(exports)
-    dated = f"WITH {COHORT} FROM cohort JOIN (SELECT DISTINCT * FROM loan_labels) USING (advance_id)"
+    outcomes = "(SELECT DISTINCT * FROM loan_labels)"
+    dated = f"WITH {COHORT} FROM cohort JOIN {outcomes} USING (advance_id)"
     users = run_sql(folder, dated).to_pandas()
     expected = []
     for start, tested in users.groupby(users.underwritten_at.dt.to_period("Q").dt.start_time):
@@ -194,7 +205,8 @@ def test_the_backtest_trains_only_on_known_outcomes(spark, request, exports):
             expected.append((start.date(), len(known), len(tested), tested.label.mean()))
     report = sorted(diagnostics.out_of_time_backtest(spark, folder, FEW_TREES).collect())
     assert [row[:4] for row in report] == expected
-    assert all(row.test_score > row.repaid_share + MARGIN for row in report if row.train_users > 500)
+    well_trained = [row for row in report if row.train_users > 500]
+    assert all(row.test_score > row.repaid_share + MARGIN for row in well_trained)
 
 
 @pytest.mark.parametrize("exports", ["sample_exports", "hostile_exports"])
@@ -222,7 +234,8 @@ def test_the_logistic_baseline_needs_both_labels_but_no_history(spark, empty_exp
     def baseline(name, outcomes):
         advances = [(n, n, "", datetime(2024, 1, 1)) for n in range(len(outcomes))]
         folder = write_exports(tmp_path / name, advances=advances, loan_labels=enumerate(outcomes))
-        return {r.term: r.odds_ratio for r in diagnostics.logistic_baseline(spark, folder).collect()}
+        terms = diagnostics.logistic_baseline(spark, folder).collect()
+        return {row.term: row.odds_ratio for row in terms}
 
     assert diagnostics.logistic_baseline(spark, empty_exports).isEmpty()
     assert baseline("alike", [True, True]) == {}

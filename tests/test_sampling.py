@@ -58,7 +58,8 @@ def test_the_split_and_the_folds_cover_the_cohort_and_agree(spark, cluster_like,
     cohort = run_sql(hostile_exports, FIRST_ADVANCE_COHORT_SQL).to_pylist()
     split = sorted(stratified_holdout(spark, hostile_exports).collect())
     folds = sorted(training_folds(spark, hostile_exports).collect())
-    assert [row[:2] for row in split] == sorted((r["user_id"], r["repaid_full_30d"]) for r in cohort)
+    labels = sorted((row["user_id"], row["repaid_full_30d"]) for row in cohort)
+    assert [row[:2] for row in split] == labels
     assert [row.split == "holdout" for row in split] == [row.fold is None for row in folds]
 
 

@@ -26,7 +26,8 @@ def largest_task_share(frame) -> float:
 def skewed_facts(spark):
     """A third of the rows are copies of one row, and another third have no key."""
     return spark.range(ROWS, numPartitions=32).selectExpr(
-        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key", "if(id % 3 = 0, 0, id) AS fact"
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key",
+        "if(id % 3 = 0, 0, id) AS fact",
     )
 
 
@@ -84,6 +85,14 @@ def test_ranks_split_a_tie_that_holds_every_row(spark, wide_cluster):
     assert largest_task_share(ranks.where("rank > 0")) < 0.2
 
 
+def test_wanted_ranks_are_found_in_first_middle_and_last_slices(spark, wide_cluster):
+    rows = spark.range(ROWS).selectExpr("id % 2 AS grp", "id")
+    ranks = ranked(rows, ["grp"], ["id"], only=["1", "rows_overall div 2", "rows_overall"])
+    assert sorted((row.rank, row.id) for row in ranks.collect()) == [
+        (rank, 2 * (rank - 1) + grp) for rank in (1, ROWS // 4, ROWS // 2) for grp in (0, 1)
+    ]
+
+
 def test_one_key_with_most_probes_and_events(spark, wide_cluster):
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 11 > 0 THEN id % 40 END AS key"
     moment = "CASE WHEN id % 3 = 0 THEN 500 WHEN id % 13 > 0 THEN pmod(hash(id), 1000) END"

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitscore.errors import SourceError
 from pitscore.lending.cohort import decided_advances
 from pitscore.model.dataset import load_dataset
 from pitscore.model.serving import score_advances
@@ -78,7 +79,7 @@ def test_a_shard_that_appears_later_joins_the_stream(spark, tmp_path):
 def test_scoring_keeps_its_model_and_scores_each_advance_once(spark, tiny_exports, tmp_path):
     job, output = decisions.stream_advance_scoring, str(tmp_path / "out")
     dataset = load_dataset(Exports(spark, tiny_exports))
-    models = ModelStore(spark, f"{output}/model")
+    models = ModelStore(spark, output)
     first, second = (
         RepaymentModel.fit(dataset.train, dataset.features, TreeSettings(n_estimators=trees))
         for trees in (3, 1)
@@ -93,3 +94,18 @@ def test_scoring_keeps_its_model_and_scores_each_advance_once(spark, tiny_export
     exports = Exports(spark, source)
     at_once = score_advances(first, exports, decided_advances(exports.advances))
     assert_same_rows(job(spark, source, output), at_once)
+
+
+@pytest.mark.parametrize("job", [*STREAMS, bank.stream_shard_ingest], ids=lambda job: job.__name__)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
+    for name, rows in ROWS.items():
+        (tmp_path / f"{name}.parquet").mkdir()
+        if name in FIXED.get(job, ()):
+            write_rows(tmp_path / f"{name}.parquet" / "all.parquet", name, rows)
+    assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_files_without_a_declared_column_are_refused(spark, tmp_path):
+    write_rows(tmp_path / "balances.parquet", "applications", [(1, None)])
+    with pytest.raises(SourceError, match="balances needs the column updated_at timestamp_ntz"):
+        bank.stream_latest_balance(spark, str(tmp_path))

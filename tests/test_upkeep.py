@@ -77,3 +77,21 @@ def test_a_backfill_keeps_complete_dates_unless_told_to_redo_them(spark, tmp_pat
     assert counts([february], redo=True) == [(february, 2), (march, 1), (april, 2)]
     folders = {path.name for path in tmp_path.glob("out/dated_features/as_of=*")}
     assert folders == {f"as_of={day}" for day in (february, march, april)}
+
+
+def test_a_backfill_in_passes_resumes_after_the_last_complete_one(spark, tiny_exports, tmp_path):
+    with stop_at_record(2), pytest.raises(Stopped):
+        upkeep.monthly_feature_backfill(spark, tiny_exports, str(tmp_path), dates_per_pass=5)
+    table = upkeep.monthly_feature_backfill(spark, tiny_exports, str(tmp_path))
+    assert_same_rows(table, run_sql(tiny_exports, upkeep_sql.MONTHLY_FEATURE_BACKFILL_SQL))
+    writes = [len(list(day.iterdir())) for day in sorted(tmp_path.glob("dated_features/as_of=*"))]
+    assert writes == [1] * 5 + [2] * 5 + [1] * 2
+
+
+def test_an_outcome_exported_later_still_revises_the_cohort(spark, tmp_path):
+    advances = [(1, 9, "", datetime(2023, 5, 1)), (2, 9, "", datetime(2023, 6, 1))]
+    for part, advance in enumerate([2, 1]):
+        labels = [(advance, True, datetime(2023, 8, 1))]
+        source = write_exports(tmp_path, part, advances=advances, loan_labels=labels)
+        (row,) = upkeep.cohort_upsert(spark, source, f"{tmp_path}/out").collect()
+        assert (row.advance_id, row.revisions) == (advance, part + 1)

@@ -69,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--shards", nargs="+", default=Layout.shards, help="names of the transaction exports"
     )
+    shared.add_argument("--feature-table", help="stored features to use instead of the histories")
     shared.add_argument("--show", type=int, default=100, help="how many result rows to print")
 
     parser = argparse.ArgumentParser(prog="pitscore", description="Repayment scoring on Spark.")
@@ -103,7 +104,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitscore").setLevel(logging.INFO)
-    layout = Layout(options.input, labels=options.labels, shards=tuple(options.shards))
+    layout = Layout(
+        options.input,
+        labels=options.labels,
+        shards=tuple(options.shards),
+        feature_table=options.feature_table,
+    )
     try:
         result = (_run_model if options.command == "run" else _run_job)(layout, options)
     except (SourceError, LeakageError) as error:

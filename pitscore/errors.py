@@ -2,7 +2,7 @@
 
 
 class SourceError(Exception):
-    """An export is missing, or lacks a column or a type that the jobs need."""
+    """An export is missing, or lacks the columns, types or rows that a job needs."""
 
 
 class LeakageError(Exception):

@@ -10,9 +10,10 @@ from pitscore.functions.money import smoothed_ratio
 from pitscore.lending.cohort import ADVANCE, CUTOFF, USER, label, load_cohort
 from pitscore.lending.histories import BALANCES, EVENT_TIME, HISTORIES, TRANSACTIONS, History
 from pitscore.operators.point_in_time import totals_before_dates, totals_before_each
-from pitscore.operators.rows import stack
+from pitscore.operators.rows import fail_where, stack
 from pitscore.operators.skew import Lookup
 from pitscore.sources.exports import Exports
+from pitscore.sources.tables import KeyedTable
 
 # Each ratio feature with the history it is made from, its numerator and its denominator.
 RATIOS = {
@@ -68,8 +69,20 @@ def cohort_totals(cohort: Lookup, histories: Mapping[History, DataFrame]) -> Dat
 def labelled_totals(exports: Exports, cohort: Lookup | None = None) -> DataFrame:
     """Every cohort user with their ``label`` and the totals of all three histories."""
     exports.checked()
-    histories = {history: history.rows(exports) for history in HISTORIES}
-    return cohort_totals(cohort or load_cohort(exports), histories).withColumn("label", label())
+    cohort = cohort or load_cohort(exports)
+    if path := exports.layout.feature_table:
+        totals = _stored_totals(cohort, KeyedTable(exports.spark, path, USER))
+    else:
+        totals = cohort_totals(cohort, {history: history.rows(exports) for history in HISTORIES})
+    return totals.withColumn("label", label())
+
+
+def _stored_totals(cohort: Lookup, table: KeyedTable) -> DataFrame:
+    """Like ``cohort_totals``, but fails if the table was built for other users or cutoffs."""
+    stored = table.read().select(USER, F.col(CUTOFF).alias("_built_for"), *ALL_TOTALS)
+    stale = ~F.col(CUTOFF).eqNullSafe(F.col("_built_for"))
+    message = f"The cohort has changed since {table.path} was built: rebuild it"
+    return fail_where(cohort.rows.join(stored, USER, "left"), stale, message).drop("_built_for")
 
 
 def cohort_features(exports: Exports, cohort: Lookup | None = None) -> DataFrame:

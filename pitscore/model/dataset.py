@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pitscore.errors import SourceError
 from pitscore.lending.cohort import USER, label, load_cohort
 from pitscore.lending.features import FEATURES, cohort_features
 from pitscore.operators.sampling import assign_folds
@@ -57,6 +58,8 @@ def load_dataset(exports: Exports, extra_features: Sequence[str] = ()) -> Datase
     Only what is named reaches the model, so a column recorded after the decision cannot slip in.
     """
     cohort = load_cohort(exports.checked(), extra_features)
+    if not cohort.count:
+        raise SourceError(f"No advance in {exports.layout.folder} has an outcome to learn from")
     matrix = cohort_features(exports, cohort).fillna(0, list(extra_features))
     rows = matrix.join(cohort_folds(cohort).drop("label").hint("merge"), USER)
     return Dataset(lay_out(rows, cohort.count), (*FEATURES, *extra_features))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitscore.operators.rows import Totals, merge_totals, stack
+from pitscore.operators.rows import Totals, fail_where, merge_totals, stack
 from pitscore.operators.running import rows_so_far, running_totals, totals_over
 from pitscore.operators.skew import Lookup, heavy_keys
 
@@ -23,12 +23,9 @@ def prior_events(events: DataFrame, cutoffs: Lookup, time: str, cutoff: str) ->
 
 
 def require_prior(frame: DataFrame, time: Column, cutoff: Column, history: str) -> DataFrame:
-    """Make the query fail, naming the history, if any row's time is at or after its cutoff.
-
-    The check is a filter so that it runs whichever columns are selected afterwards.
-    """
-    leak = F.raise_error(f"Leakage in {history}: a row is dated at or after its cutoff")
-    return frame.where(F.when(time >= cutoff, leak).otherwise(True))
+    """Make the query fail, naming the history, if any row's time is at or after its cutoff."""
+    leak = f"Leakage in {history}: a row is dated at or after its cutoff"
+    return fail_where(frame, time >= cutoff, leak)
 
 
 def totals_before_each(

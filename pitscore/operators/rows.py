@@ -1,4 +1,4 @@
-"""Stacking tables, and reducing them to one row per key.
+"""Stacking and guarding tables, and reducing them to one row per key.
 
 Every reduction is an aggregate rather than a window, so a heavy key shrinks to one row in each
 task before anything is shuffled.
@@ -25,6 +25,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def fail_where(frame: DataFrame, condition: Column, message: Column | str) -> DataFrame:
+    """Make the query fail if any row meets the condition.
+
+    The check is a filter, so that it runs whichever columns are selected afterwards.
+    """
+    return frame.where(F.when(condition, F.raise_error(message)).otherwise(True))
+
+
 def merge_totals(frame: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """One row per key with its combined totals, under the same column names."""
     return frame.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in totals.items()))

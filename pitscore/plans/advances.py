@@ -17,7 +17,7 @@ from pitscore.lending.cohort import (
     first_advances,
 )
 from pitscore.operators.point_in_time import totals_before_each
-from pitscore.operators.rows import stack
+from pitscore.operators.rows import fail_where, stack
 from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports, Source
 
@@ -73,7 +73,7 @@ def parse_disbursement_times(
     parsed = advances.withColumn("disbursed_at", parse_timestamp(F.col("text")))
     if strict:
         message = F.format_string("Malformed payout time of advance %s: %s", ADVANCE, "text")
-        parsed = parsed.where(F.when(status == "malformed", F.raise_error(message)).otherwise(True))
+        parsed = fail_where(parsed, status == "malformed", message)
     return parsed.select(
         F.col(ADVANCE).alias("request_id"),
         status.alias("status"),

@@ -43,16 +43,18 @@ def monthly_feature_backfill(
 
 
 def feature_table_refresh(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Build ``feature_table`` from the first shard, then merge in each shard that it lacks.
 
-    ``refreshed`` marks the users whom a later shard changed.
+    ``refreshed`` marks the users whom a later shard changed. The cohort stays as it was until a
+    ``rebuild`` starts the table afresh.
     """
     exports = Exports(spark, source)
     table = KeyedTable(spark, f"{output_folder(spark, output)}/feature_table", USER)
-    if not table.exists():
-        first_only = replace(exports.layout, shards=(exports.present_shards[0],))
+    if rebuild or not table.exists():
+        first = exports.present_shards[0]
+        first_only = replace(exports.layout, shards=(first,), feature_table=None)
         stored.build_feature_table(table, Exports(spark, first_only))
     for name, shard in exports.shards.items():
         stored.refresh_feature_table(table, shard, Delivery(name))

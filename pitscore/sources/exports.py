@@ -16,12 +16,16 @@ from pitscore.sources.schemas import TableSchema
 
 log = logging.getLogger(__name__)
 
-FEATURE_TABLES = ("advances", "labels", "applications", "balances", "transactions")
+FEATURE_SOURCES = ("advances", "labels", "applications", "balances", "transactions")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the exports are. Each is a file or a folder of files at ``folder/NAME.parquet``."""
+    """Where the exports are. Each is a file or a folder of files at ``folder/NAME.parquet``.
+
+    ``feature_table`` is the path of a stored feature table. With it, the jobs over the cohort's
+    features take them from there instead of reading all histories again.
+    """
 
     folder: str
     advances: str = "advances"
@@ -35,6 +39,7 @@ class Layout:
         "bank_transactions_3",
         "bank_transactions_4",
     )
+    feature_table: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -79,7 +84,7 @@ class Exports(_Reader):
 
     def checked(self, *tables: str) -> "Exports":
         """Open these tables, or all that features need, so that a bad one stops the job early."""
-        unopened = [table for table in tables or FEATURE_TABLES if table not in vars(self)]
+        unopened = [table for table in tables or FEATURE_SOURCES if table not in vars(self)]
         in_parallel(self.spark, lambda table: getattr(self, table), unopened)
         return self
 

@@ -54,14 +54,16 @@ class StoredTable:
         return self._assemble(StructType.fromJson(current["schema"]), current["folders"])
 
     def replace(self, rows: DataFrame, *deliveries: Delivery) -> "StoredTable":
-        """Make ``rows`` the table's whole content, which now includes the ``deliveries``."""
-        self._publish(rows.schema, [self._write(rows)], *deliveries)
+        """Make ``rows`` the table's whole content, and these the only deliveries it holds."""
+        self._publish(rows.schema, [self._write(rows)], dict(deliveries))
         return self
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add ``rows``, unless the table already holds their delivery."""
         if not self.has_applied(delivery):
-            self._publish(rows.schema, [*self._current()["folders"], self._write(rows)], delivery)
+            current = self._current()
+            folders = [*current["folders"], self._write(rows)]
+            self._publish(rows.schema, folders, current["applied"] | dict([delivery]))
 
     def _current(self) -> Record:
         return self._versions.latest() or {"folders": [], "applied": {}}
@@ -77,11 +79,8 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _publish(self, schema: StructType, folders: list[str], *applied: Delivery) -> None:
-        deliveries = self._current()["applied"] | dict(applied)
-        self._versions.add(
-            {"schema": schema.jsonValue(), "folders": folders, "applied": deliveries}
-        )
+    def _publish(self, schema: StructType, folders: list[str], applied: dict[str, int]) -> None:
+        self._versions.add({"schema": schema.jsonValue(), "folders": folders, "applied": applied})
 
 
 class KeyedTable(StoredTable):
@@ -102,8 +101,9 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
         """Insert or replace by key. ``rows`` holds each key once."""
         self.append(rows, delivery)
-        if len(self._current()["folders"]) > MAX_CHANGE_SETS:
-            self.replace(self.read())
+        current = self._current()
+        if len(current["folders"]) > MAX_CHANGE_SETS:
+            self._publish(rows.schema, [self._write(self.read())], current["applied"])
 
     def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         base, *change_sets = (self._scan(schema, [folder]) for folder in folders)
@@ -134,10 +134,11 @@ class PartitionedTable(StoredTable):
         writer = rows.withColumn("version", F.lit(version)).write
         writer.partitionBy(self.column, "version").mode("append").parquet(self.path)
         names = [f"{self.column}={value}" for value in values]
-        kept = [f for f in self._current()["folders"] if f.split("/")[0] not in names]
+        current = self._current()
+        kept = [f for f in current["folders"] if f.split("/")[0] not in names]
         fresh = [f"{name}/version={version}" for name in names]
         written = [f for f in fresh if files.exists(self.spark, f"{self.path}/{f}")]
-        self._publish(rows.schema, kept + written, *map(Delivery, names))
+        self._publish(rows.schema, kept + written, current["applied"] | dict.fromkeys(names, 0))
 
     def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

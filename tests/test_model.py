@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pitscore.errors import SourceError
 from pitscore.lending.features import FEATURES
 from pitscore.model import inspection
 from pitscore.model.dataset import Dataset, load_dataset
@@ -64,6 +65,11 @@ def test_odd_rows_and_overflowing_ratios_can_be_fitted(spark, hostile_exports, t
         assert len(scores) and scores.score.between(0, 1).all()
 
 
+def test_an_empty_cohort_is_refused(spark, empty_exports):
+    with pytest.raises(SourceError, match="outcome to learn from"):
+        training.holdout_scores(spark, empty_exports)
+
+
 def test_settings_that_the_learner_lacks_are_refused():
     assert TreeSettings.from_record({"max_depth": 4, "num_leaves": None}).max_depth == 4
     with pytest.raises(ValueError, match="num_leaves, reg_alpha"):

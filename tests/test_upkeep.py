@@ -6,9 +6,10 @@ import pytest
 
 from pitscore.lending import stored
 from pitscore.plans import upkeep, upkeep_sql
-from pitscore.sources.exports import Exports
+from pitscore.plans.features import feature_matrix
+from pitscore.sources.exports import Exports, Layout
 from pitscore.sources.tables import Delivery, KeyedTable, StoredTable
-from tests.made_up import write_exports
+from tests.made_up import HEAVY_USER, hostile_rows, write_exports
 from tests.support import Stopped, assert_same_rows, run_sql, stop_at_record
 
 
@@ -95,3 +96,19 @@ def test_an_outcome_exported_later_still_revises_the_cohort(spark, tmp_path):
         source = write_exports(tmp_path, part, advances=advances, loan_labels=labels)
         (row,) = upkeep.cohort_upsert(spark, source, f"{tmp_path}/out").collect()
         assert (row.advance_id, row.revisions) == (advance, part + 1)
+
+
+def test_a_stored_feature_table_stands_in_for_the_histories_until_it_is_stale(spark, tmp_path):
+    source, output = write_exports(tmp_path, **hostile_rows()), f"{tmp_path}/out"
+    from_table = Layout(source, feature_table=f"{output}/feature_table")
+    upkeep.feature_table_refresh(spark, from_table, output)
+    as_built = feature_matrix(spark, source)
+    write_exports(tmp_path, part=1, applications=[(HEAVY_USER, datetime(2020, 1, 1))])
+    assert_same_rows(feature_matrix(spark, from_table), as_built)
+
+    newcomer = [(9000, 9000, "", datetime(2024, 1, 1))]
+    write_exports(tmp_path, part=2, advances=newcomer, loan_labels=[(9000, True)])
+    with pytest.raises(Exception, match="The cohort has changed"):
+        feature_matrix(spark, from_table)
+    upkeep.feature_table_refresh(spark, from_table, output, rebuild=True)
+    assert_same_rows(feature_matrix(spark, from_table), feature_matrix(spark, source))

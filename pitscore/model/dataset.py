@@ -1,10 +1,12 @@
 """The feature matrix with its holdout and folds, laid out for many passes."""
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitscore.errors import SourceError
 from pitscore.lending.cohort import USER, label, load_cohort
@@ -40,6 +42,15 @@ def cohort_folds(cohort: Lookup) -> DataFrame:
     return assign_folds(cohort.rows.select(USER, label()), USER)
 
 
+def within_range(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Clip infinite features, which absurd amounts can overflow to and no learner accepts."""
+    limit = f"{sys.float_info.max}D"
+    doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
+    return rows.withColumns(
+        {name: F.expr(f"greatest(least({name}, {limit}), -{limit})") for name in doubles}
+    )
+
+
 def lay_out(rows: DataFrame, users: int) -> DataFrame:
     """Store the rows in an order that depends only on who they are.
 

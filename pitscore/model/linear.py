@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitscore.model.dataset import within_range
 from pitscore.operators.distributions import long_form
 from pitscore.runtime import materialize, small_frame
 
@@ -24,11 +25,10 @@ def odds_ratios(
     Features enter as signed logarithms, since a few of the ratios reach into the millions.
     """
     spark = rows.sparkSession
-    logs = materialize(
-        rows.selectExpr("label", *(f"sign({n}) * log1p(abs({n})) AS {n}" for n in features))
-    )
-    moments = long_form(logs, ["label", *features]).groupBy("feature")
-    moments = moments.agg(
+    signed_logs = (f"sign({name}) * log1p(abs({name})) AS {name}" for name in features)
+    logs = materialize(within_range(rows, features).selectExpr("label", *signed_logs))
+    values = long_form(logs, ["label", *features])
+    moments = values.groupBy("feature").agg(
         F.avg("value").alias("centre"),
         F.expr("if(min(value) < max(value), stddev_pop(value), 0) AS spread"),
     )

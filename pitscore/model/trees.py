@@ -1,7 +1,6 @@
 """The repayment classifier: gradient-boosted trees over named feature columns."""
 
 import re
-import sys
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -14,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitscore.model.dataset import within_range
 from pitscore.operators.metrics import predicted_class
 from pitscore.operators.sampling import SEED
 from pitscore.runtime import shared_folder, small_frame
@@ -85,7 +85,7 @@ class RepaymentModel:
         shared_folder(rows.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         pipeline = Pipeline(stages=[assembler, settings.classifier()])
-        return cls(pipeline.fit(_within_range(rows.select("label", *features), features)))
+        return cls(pipeline.fit(within_range(rows.select("label", *features), features)))
 
     @property
     def features(self) -> list[str]:
@@ -97,7 +97,7 @@ class RepaymentModel:
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the vector column that the trees read."""
-        return self.pipeline.stages[0].transform(_within_range(rows, self.features))
+        return self.pipeline.stages[0].transform(within_range(rows, self.features))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of repayment, and the 0/1 ``prediction``."""
@@ -124,15 +124,6 @@ class RepaymentModel:
         return small_frame(spark, rows, f"{schema}, gain_share double")
 
 
-def _within_range(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The learner refuses infinity, which a sum or ratio of absurd amounts can overflow to."""
-    limit = f"{sys.float_info.max}D"
-    doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
-    return rows.withColumns(
-        {name: F.expr(f"greatest(least({name}, {limit}), -{limit})") for name in doubles}
-    )
-
-
 class ModelStore:
     """The ``model`` part of an output folder. Saving adds a version; earlier ones stay usable."""
 

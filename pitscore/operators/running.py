@@ -64,6 +64,7 @@ def running_totals(
         totals_over(earlier, totals, "_before") | overall
     )
     if needed is not None:
+        # At most one number for each shuffle partition.
         slice_numbers = subtotals.where(needed).select(SLICE).distinct()
         sliced = sliced.join(F.broadcast(slice_numbers), SLICE, "left_semi")
     openings = subtotals.selectExpr(

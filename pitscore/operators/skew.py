@@ -1,44 +1,53 @@
 """Joining a table of one row per key to facts in which one key may hold most of the rows."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from pitscore.runtime import materialize_and_measure, shuffle_partitions
 
-# A key with more rows than this session setting is spread over several tasks.
+# A lookup is broadcast up to this session setting. It can be above Spark's own threshold, which
+# has to allow for wrong estimates.
+BROADCAST_SETTING = "spark.pitscore.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# A key with no more rows than this session setting is never worth splitting.
 HEAVY_KEY_SETTING = "spark.pitscore.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 100_000
-# Bounds the broadcast list of heavy keys. A key left off it holds under 1/100,000 of the rows
-# and takes the ordinary path, with the same result.
-MAX_HEAVY_KEYS = 100_000
-# How many rows of a key that is just heavy are expected among those looked at.
+# How many rows of a key of just that size are expected among those looked at.
 _WITNESSES = 100
 
 
 def heavy_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys too heavy for one task and the ``_pieces`` each needs, or None if there are none.
 
+    A key is heavy if it alone would fill half an average shuffle partition. So there are at most
+    two for each partition, however large the facts are, and the list can be broadcast.
+
     Sizes are estimated from a thin sample of the key column. They only steer how rows are spread
     over tasks: every row is processed whatever the estimate.
     """
     spark = facts.sparkSession
-    limit = int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    witnesses = facts.select(key).dropna().sample(min(1.0, _WITNESSES / limit), seed=0)
-    loads = witnesses.groupBy(key).agg(F.ceil(F.count("*") / min(limit, _WITNESSES)).alias("load"))
-    heaviest = loads.where("load > 1").orderBy(F.desc("load")).limit(MAX_HEAVY_KEYS)
-    pieces = F.least("load", F.lit(4 * shuffle_partitions(spark))).cast("int")
-    heavy = Lookup(heaviest.select(key, pieces.alias("_pieces")), key)
-    return heavy.rows if heavy.count else None
+    floor = int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    rate = min(1.0, _WITNESSES / floor)
+    witnesses = facts.select(key).dropna().sample(rate, seed=0)
+    # The rollup adds a row without a key, which counts all witnesses.
+    large, seen = materialize_and_measure(
+        witnesses.rollup(key).count().where(F.col("count") > rate * floor),
+        total=F.expr("coalesce(max(count), 0)"),
+        heaviest=F.expr(f"coalesce(max(if({key} IS NULL, 0, count)), 0)"),
+    )
+    per_piece = max(rate * floor, seen["total"] / (2 * shuffle_partitions(spark)))
+    if seen["heaviest"] <= per_piece:
+        return None
+    pieces = F.ceil(F.col("count") / per_piece).cast("int").alias("_pieces")
+    return large.select(key, pieces).where(f"{key} IS NOT NULL AND _pieces > 1")
 
 
 class Lookup:
     """A keyed table that is computed once and measured, to be joined to any number of facts.
 
-    It is broadcast while its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Beyond that both sides are shuffled, with the facts of heavy keys split over many tasks.
+    It is broadcast while its measured size allows. Beyond that, or if the session has turned
+    broadcasts off, both sides are shuffled, with the facts of heavy keys split over many tasks.
     """
 
     def __init__(self, frame: DataFrame, key: str):
@@ -97,6 +106,6 @@ def _size_terms(schema: StructType, prefix: str = "") -> list[str]:
 
 
 def _broadcast_bytes(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -18,7 +18,7 @@ from pitscore.operators.skew import Lookup
 from pitscore.sources import files
 from pitscore.sources.journal import Journal, Record
 
-# A keyed table is rewritten as a whole once this many sets of changes lie on top of it.
+# The sets of changes on top of a keyed table are merged once there are this many.
 MAX_CHANGE_SETS = 8
 
 
@@ -84,7 +84,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, where an update costs only the rows that it changes."""
+    """A table with one row per key, where an update writes only the rows that it changes."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         super().__init__(spark, path)
@@ -102,8 +102,13 @@ class KeyedTable(StoredTable):
         """Insert or replace by key. ``rows`` holds each key once."""
         self.append(rows, delivery)
         current = self._current()
-        if len(current["folders"]) > MAX_CHANGE_SETS:
-            self._publish(rows.schema, [self._write(self.read())], current["applied"])
+        folders = current["folders"]
+        if len(folders) > MAX_CHANGE_SETS:
+            base, *changes = (files.size(self.spark, f"{self.path}/{f}") for f in folders)
+            # The first folder is rewritten too only when the changes have outgrown it.
+            kept = 1 if base > sum(changes) else 0
+            merged = self._write(self._assemble(rows.schema, folders[kept:]))
+            self._publish(rows.schema, [*folders[:kept], merged], current["applied"])
 
     def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         base, *change_sets = (self._scan(schema, [folder]) for folder in folders)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitscore.operators.point_in_time import totals_before_each
 from pitscore.operators.running import ranked, running_totals
-from pitscore.operators.skew import HEAVY_KEY_SETTING, Lookup, heavy_keys
+from pitscore.operators.skew import BROADCAST_SETTING, HEAVY_KEY_SETTING, Lookup, heavy_keys
 from tests.support import assert_same_rows, session_settings
 
 ROWS = 30_000
@@ -51,7 +51,7 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     def lookup(text_length):
         return Lookup(spark.range(100).withColumn("text", F.lit("x" * text_length)), "id")
 
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with session_settings(spark, {BROADCAST_SETTING: "10000"}):
         assert lookup(10).fits_broadcast
         assert not lookup(1000).fits_broadcast
 

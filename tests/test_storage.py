@@ -45,13 +45,17 @@ def test_a_delivery_is_appended_once(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path)).read().count() == 6
 
 
-def test_upserts_act_like_a_dict_through_a_rewrite(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key"), {}
-    for turn in range(MAX_CHANGE_SETS + 3):
+@pytest.mark.parametrize("first_rows", [0, 5000])
+def test_upserts_act_like_a_dict_and_leave_a_large_base_alone(spark, tmp_path, first_rows):
+    table = KeyedTable(spark, str(tmp_path), "key")
+    expected = {key: str(key) for key in range(first_rows)}
+    base_files = set(table.replace(pairs(spark, expected)).read().inputFiles())
+    for turn in range(MAX_CHANGE_SETS + 1):
         changes = {turn: "new", turn // 2: None, 99: f"turn {9 - turn}"} if turn != 4 else {}
         table.upsert(pairs(spark, changes), Delivery("turns", turn))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert (base_files <= set(table.read().inputFiles())) == (first_rows > 0)
 
 
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):

@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--extra-features", nargs="+", default=(), help="more columns of the advances")
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result")
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
+    job.add_argument("--options", type=json.loads, default={}, help="JSON of the job's parameters")
     commands.add_parser("jobs", help="list the jobs")
     return parser
 
@@ -131,6 +132,10 @@ def _run_model(layout: Layout, options: argparse.Namespace) -> DataFrame:
 
 def _run_job(layout: Layout, options: argparse.Namespace) -> DataFrame:
     spark, job = build_session(), find_jobs()[options.name]
+    parameters = dict(options.options)
+    if "settings" in parameters:
+        parameters["settings"] = TreeSettings.from_record(parameters["settings"])
     if "output" in inspect.signature(job).parameters:
-        return job(spark, layout, output=options.output)
-    return StoredTable(spark, f"{options.output}/{options.name}").replace(job(spark, layout)).read()
+        return job(spark, layout, output=options.output, **parameters)
+    table = StoredTable(spark, f"{options.output}/{options.name}")
+    return table.replace(job(spark, layout, **parameters)).read()

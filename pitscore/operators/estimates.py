@@ -73,7 +73,7 @@ def binned_average_precision(cases: DataFrame, group: str) -> DataFrame:
     from_top = Window.partitionBy(group).orderBy(F.desc("below"), F.desc("on_edge"))
     hits = F.sum("positives").over(from_top) - F.expr("if(on_edge, 0, (positives - 1) / 2)")
     approved = F.sum("cases").over(from_top) - F.expr("if(on_edge, 0, (cases - 1) / 2)")
-    gains = bins.withColumn("gain", F.col("positives") * hits / approved)
+    gains = bins.withColumn("gain", F.col("positives") * (hits / approved))
     return gains.groupBy(group).agg(
         F.sum("cases").alias("cases"),
         F.sum("positives").alias("positives"),

@@ -63,6 +63,7 @@ def transaction_features(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _history_features(exports: Exports, history: History) -> DataFrame:
+    exports.checked("advances", "labels", history.name)
     totals = cohort_totals(load_cohort(exports), {history: history.rows(exports)})
     return history.with_features(totals).select(USER, *history.feature_names)
 
@@ -85,7 +86,7 @@ def prior_transactions(spark: SparkSession, source: Source) -> DataFrame:
 
 def every_advance_features(spark: SparkSession, source: Source) -> DataFrame:
     """The 16 features at every advance's own decision, labelled or not, first or not."""
-    exports = Exports(spark, source)
+    exports = Exports(spark, source).checked("advances", "applications", "balances", "transactions")
     return advance_features(exports, decided_advances(exports.advances))
 
 

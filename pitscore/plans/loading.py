@@ -7,7 +7,6 @@ from pitscore.lending.cohort import CUTOFF, USER
 from pitscore.lending.histories import APPLICATIONS, BALANCES, TRANSACTIONS
 from pitscore.operators.rows import stack
 from pitscore.runtime import small_frame
-from pitscore.sources import schemas
 from pitscore.sources.exports import Exports, Source
 
 
@@ -60,7 +59,7 @@ def load_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 def transaction_shard_union(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of every transaction shard, unchanged, with columns matched by name."""
-    return Exports(spark, source).transactions.select("shard", *schemas.TRANSACTIONS.columns)
+    return Exports(spark, source).transactions
 
 
 def source_quality_report(spark: SparkSession, source: Source) -> DataFrame:

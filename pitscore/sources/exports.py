@@ -125,7 +125,10 @@ class Exports(_Reader):
     @cached_property
     def transactions(self) -> DataFrame:
         """Every row of every shard, matched by column name, with the name of its ``shard``."""
-        return stack(rows.withColumn("shard", F.lit(name)) for name, rows in self.shards.items())
+        return stack(
+            rows.select(F.lit(name).alias("shard"), *schemas.TRANSACTIONS.columns)
+            for name, rows in self.shards.items()
+        )
 
 
 class ExportStreams(_Reader):

@@ -1,5 +1,7 @@
 """Every job with a fixed result, compared with the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pitscore.plans import (
@@ -19,7 +21,7 @@ from pitscore.plans import (
     upkeep_sql,
 )
 from pitscore.streaming import bank, decisions, results_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import CLUSTER_LIKE, assert_same_rows, run_sql, session_settings
 
 STATEMENTS = {
     loading.load_sources: loading_sql.LOAD_SOURCES_SQL,
@@ -75,18 +77,27 @@ STATEMENTS = {
     decisions.stream_outcome_monitor: results_sql.OUTCOME_COUNTS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The exports that every job is run on, and the session settings for each.
+SITUATIONS = {"sample_exports": {}, "hostile_exports": CLUSTER_LIKE, "empty_exports": {}}
 
 
-def test_on_the_sample_exports(spark, sample_exports, job):
-    assert_same_rows(job(spark, sample_exports), run_sql(sample_exports, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=SITUATIONS)
+def situation(request) -> str:
+    return request.param
 
 
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, cluster_like, hostile_exports, job):
-    expected = run_sql(hostile_exports, STATEMENTS[job])
-    assert len(expected) > 0
-    assert_same_rows(job(spark, hostile_exports), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, situation) -> dict:
+    """The selected jobs' results. They run a few at a time, as one alone leaves most cores idle."""
+    folder = request.getfixturevalue(situation)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = {test.callspec.params["job"] for test in tests}
+    with session_settings(spark, SITUATIONS[situation]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in selected}
 
 
-def test_on_empty_exports(spark, empty_exports, job):
-    assert_same_rows(job(spark, empty_exports), run_sql(empty_exports, STATEMENTS[job]))
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_job_returns_what_its_sql_states(request, situation, results, job):
+    expected = run_sql(request.getfixturevalue(situation), STATEMENTS[job])
+    assert len(expected) > 0 or situation == "empty_exports"
+    assert_same_rows(results[job].result(), expected)

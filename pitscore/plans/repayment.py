@@ -53,7 +53,7 @@ def repayment_model_run(
         lambda: holdout_report(model, dataset.holdout),
     )
     chosen = _known_figures(spark, {"search": search, "setting": settings.record()})
-    report = stack([_user_counts(dataset), chosen, measured])
+    report = stack([_user_counts(dataset), chosen, measured]).hint("rebalance")
     return StoredTable(spark, f"{output}/report").replace(report).read()
 
 
@@ -73,6 +73,7 @@ def repayment_model_rerun(
 
 def holdout_report(model: RepaymentModel, holdout: DataFrame) -> DataFrame:
     """The sections ``quality``, ``class``, ``precision_at_k`` and ``importance``."""
+    spark = holdout.sparkSession
     scored = materialize(model.score(holdout).select(USER, "label", "score"))
     scored = scored.withColumn("users", F.lit("holdout"))
     classes = class_measures(scored, ["users"])
@@ -81,16 +82,18 @@ def holdout_report(model: RepaymentModel, holdout: DataFrame) -> DataFrame:
         "stack(4, 'precision', class_precision, 'recall', class_recall, 'f1', f1,"
         " 'support', double(support)) AS (measure, figure)",
     )
-    quality = score_quality(scored, ["users"])
-    top = top_precision(scored, ["users"], USER)
-    importances = model.importances(holdout.sparkSession)
+    quality, top = side_by_side(
+        spark,
+        lambda: score_quality(scored, ["users"]),
+        lambda: top_precision(scored, ["users"], USER),
+    )
     return stack(
         [
             _section("quality", quality, "'average_precision'", "average_precision"),
             _section("quality", classes.where("class_name = 'macro'"), "'accuracy'", "accuracy"),
             _section("class", measures, "measure || '_' || class_name", "figure"),
             _section("precision_at_k", top, "k_percent", "top_precision"),
-            _section("importance", importances, "feature", "split_count"),
+            _section("importance", model.importances(spark), "feature", "split_count"),
         ]
     )
 

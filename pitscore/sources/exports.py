@@ -64,7 +64,7 @@ class _Reader:
 
     @cached_property
     def present_shards(self) -> list[str]:
-        """The listed transaction shards that exist. Warns of the others; one is the least."""
+        """The listed transaction shards that exist. Warns of the others, and fails if none does."""
         present = []
         for name in self.layout.shards:
             if files.exists(self.spark, self.layout.path(name)):

@@ -46,6 +46,14 @@ def hostile_exports(tmp_path_factory) -> str:
     return made_up.write_exports(tmp_path_factory.mktemp("hostile"), **made_up.hostile_rows())
 
 
+@pytest.fixture(scope="session")
+def planted_exports(tmp_path_factory) -> str:
+    """Users with a signal to learn, mixed with all the odd rows."""
+    folder = tmp_path_factory.mktemp("planted")
+    made_up.write_exports(folder, **made_up.hostile_rows())
+    return made_up.write_exports(folder, part=1, **made_up.learnable_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_exports(tmp_path_factory) -> str:
     return made_up.write_exports(tmp_path_factory.mktemp("empty"))

@@ -134,3 +134,27 @@ def hostile_rows(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "score_log": with_copies(scores),
     }
+
+
+def learnable_rows(users: int = 900) -> dict[str, list[tuple]]:
+    """Ordinary users who tend to repay when their balance is high and they apply seldom.
+
+    Their ids differ from those of ``hostile_rows``, so that both can share one set of exports.
+    """
+    draw = random.Random(0)
+    tables = {name: [] for name in SCHEMAS}
+    for user in range(10_000, 10_000 + users):
+        cutoff = datetime(2023, 4, 1) + timedelta(minutes=draw.randrange(600 * 24 * 60))
+        earlier = [cutoff - timedelta(hours=draw.randrange(1, 2000)) for _ in range(6)]
+        balance, applications = round(draw.gauss(300, 200), 2), draw.randrange(5)
+        chance = 1 / (1 + math.exp(applications / 2 - balance / 150))
+        repaid, known_at = draw.random() < chance, cutoff + timedelta(days=35)
+        tables["advances"].append((user, user, "$50", cutoff))
+        tables["loan_labels"].append((user, repaid, known_at))
+        tables["score_log"].append((user, "noisy", cutoff, (chance + draw.random()) / 2))
+        tables["balances"].append((user, user, earlier[0], balance, balance))
+        tables["applications"] += [(user, when) for when in earlier[:applications]]
+        tables["bank_transactions"] += [
+            (user, user, when, draw.randrange(-9000, 9000) / 100) for when in earlier
+        ]
+    return tables

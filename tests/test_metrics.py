@@ -136,9 +136,11 @@ def test_bootstrap_average_precision(spark, awkward_cases):
     assert sorted_rows(again) == sorted_rows(intervals)
 
 
-def test_average_precision_interval(spark, sample_exports):
-    rows = evaluation.average_precision_interval(spark, sample_exports).collect()
-    assert_intervals_match_resampled_cases(rows, logged_cases(sample_exports))
+@pytest.mark.parametrize("exports", ["sample_exports", "planted_exports"])
+def test_average_precision_interval(spark, request, exports):
+    folder = request.getfixturevalue(exports)
+    rows = evaluation.average_precision_interval(spark, folder).collect()
+    assert_intervals_match_resampled_cases(rows, logged_cases(folder))
 
 
 def assert_is_the_isotonic_optimum(fitted, cases):

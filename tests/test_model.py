@@ -27,8 +27,8 @@ MARGIN = 0.03
 
 
 @pytest.fixture(scope="module")
-def dataset(spark, sample_exports):
-    return load_dataset(Exports(spark, sample_exports))
+def dataset(spark, planted_exports):
+    return load_dataset(Exports(spark, planted_exports))
 
 
 @pytest.fixture(scope="module")
@@ -41,17 +41,22 @@ def holdout(model, dataset) -> pd.DataFrame:
     return model.score(dataset.holdout).orderBy("user_id").toPandas()
 
 
-def test_holdout_scores_beat_the_base_rate_and_repeat_exactly(spark, sample_exports, holdout):
+def test_holdout_scores_beat_the_base_rate_and_repeat_exactly(spark, planted_exports, holdout):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        scores = training.holdout_scores(spark, sample_exports).orderBy("user_id").toPandas()
+        scores = training.holdout_scores(spark, planted_exports).orderBy("user_id").toPandas()
     assert scores.equals(holdout[["user_id", "label", "score", "prediction"]])
-    held_out = training.stratified_holdout(spark, sample_exports).where("split = 'holdout'")
+    held_out = training.stratified_holdout(spark, planted_exports).where("split = 'holdout'")
     assert list(scores.user_id) == sorted(row.user_id for row in held_out.collect())
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
     assert plain_average_precision(scores.label, scores.score) > scores.label.mean() + MARGIN
 
 
+def test_the_model_beats_the_base_rate_on_the_sample_exports(spark, sample_exports):
+    scores = training.holdout_scores(spark, sample_exports).toPandas()
+    assert plain_average_precision(scores.label, scores.score) > scores.label.mean() + MARGIN
+
+
 def test_odd_rows_and_overflowing_ratios_can_be_fitted(spark, hostile_exports, tmp_path):
     day = datetime(2024, 1, 10)
     overflowing = write_exports(
@@ -76,8 +81,8 @@ def test_settings_that_the_learner_lacks_are_refused():
         TreeSettings.from_record({"num_leaves": 31, "reg_alpha": 0.1})
 
 
-def test_importances_count_every_split(spark, sample_exports, model):
-    rows = training.feature_importance(spark, sample_exports).orderBy("importance_rank").collect()
+def test_importances_count_every_split(spark, planted_exports, model):
+    rows = training.feature_importance(spark, planted_exports).orderBy("importance_rank").collect()
     splits = (model.trees.totalNumNodes - model.trees.getNumTrees) // 2
     assert {row.total_splits for row in rows} == {sum(row.split_count for row in rows)} == {splits}
     assert [row.importance_rank for row in rows] == list(range(1, 17))
@@ -92,8 +97,8 @@ def test_a_constant_feature_is_worth_exactly_nothing(spark, dataset):
     assert scores["flat"] == scores[None] > scores["last_current_balance"]
 
 
-def test_cross_validation(spark, sample_exports, dataset):
-    report = training.cross_validation(spark, sample_exports).orderBy("fold").toPandas()
+def test_cross_validation(spark, planted_exports, dataset):
+    report = training.cross_validation(spark, planted_exports).orderBy("fold").toPandas()
     users = dataset.train.toPandas().groupby("fold").label
     assert list(report.test_users) == list(users.size())
     assert list(report.train_users) == list(users.size().sum() - users.size())
@@ -112,23 +117,23 @@ def test_the_holdout_never_reaches_validation(dataset):
     assert [fold.average_precision for fold in first] == [f.average_precision for f in second]
 
 
-def test_unlabelled_advances_get_the_fitted_models_scores(spark, sample_exports, model, tmp_path):
-    scores = training.score_unlabelled_advances(spark, sample_exports, str(tmp_path))
-    labels = Exports(spark, sample_exports).labels
-    waiting = every_advance_features(spark, sample_exports).join(labels, "advance_id", "left_anti")
+def test_unlabelled_advances_get_the_fitted_models_scores(spark, planted_exports, model, tmp_path):
+    scores = training.score_unlabelled_advances(spark, planted_exports, str(tmp_path))
+    labels = Exports(spark, planted_exports).labels
+    waiting = every_advance_features(spark, planted_exports).join(labels, "advance_id", "left_anti")
     assert sorted_rows(scores) == sorted_rows(model.score(waiting).select(*scores.columns))
     assert scores.select("score").distinct().count() > 1
 
     models = ModelStore(spark, str(tmp_path))
     version = models.latest()
-    again = training.score_unlabelled_advances(spark, sample_exports, str(tmp_path))
+    again = training.score_unlabelled_advances(spark, planted_exports, str(tmp_path))
     assert sorted_rows(again) == sorted_rows(scores)
     assert models.latest() == version
     assert tuple(models.load(version).features) == FEATURES
 
 
-def test_the_boosting_curve_matches_shorter_fits(spark, sample_exports, dataset):
-    curve = diagnostics.boosting_curve(spark, sample_exports).orderBy("trees").toPandas()
+def test_the_boosting_curve_matches_shorter_fits(spark, planted_exports, dataset):
+    curve = diagnostics.boosting_curve(spark, planted_exports).orderBy("trees").toPandas()
     assert list(curve.trees) == list(range(1, TreeSettings().n_estimators + 1))
     assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
     assert list(curve.index[curve.is_best]) == [curve.validation_score.idxmax()]
@@ -143,13 +148,15 @@ def test_the_boosting_curve_matches_shorter_fits(spark, sample_exports, dataset)
     )
 
 
-def test_permutation_importance(spark, sample_exports, holdout):
-    report = diagnostics.permutation_importance(spark, sample_exports).toPandas()
+def test_permutation_importance(spark, planted_exports, holdout):
+    report = diagnostics.permutation_importance(spark, planted_exports).toPandas()
     base = plain_average_precision(holdout.label, holdout.score)
     assert sorted(report.feature) == sorted(FEATURES)
     assert list(report.base_score) == pytest.approx([base] * 16)
     assert (report.score_drop == report.base_score - report.shuffled_score).all()
     assert report.score_drop.max() > 0
+    planted = ("last_available_balance", "last_current_balance")
+    assert report.feature[report.score_drop.idxmax()] in planted
 
 
 def test_feature_effects_add_up_to_the_score(model, dataset, holdout):
@@ -169,8 +176,8 @@ def test_a_planted_cause_is_given_as_the_reason(spark):
     assert len(strong) == 200
 
 
-def test_every_holdout_user_gets_reasons_in_order(spark, sample_exports, holdout):
-    reasons = diagnostics.score_explanations(spark, sample_exports).toPandas()
+def test_every_holdout_user_gets_reasons_in_order(spark, planted_exports, holdout):
+    reasons = diagnostics.score_explanations(spark, planted_exports).toPandas()
     assert set(reasons.user_id) == set(holdout.user_id)
     assert (reasons.log_odds_effect.dropna() < 0).all()
     for _, own in reasons.sort_values("reason_rank").groupby("user_id"):
@@ -178,20 +185,21 @@ def test_every_holdout_user_gets_reasons_in_order(spark, sample_exports, holdout
         assert own.log_odds_effect.dropna().is_monotonic_increasing
 
 
-def test_history_ablation(spark, sample_exports, holdout):
-    report = diagnostics.history_ablation(spark, sample_exports).toPandas().set_index("variant")
+def test_history_ablation(spark, planted_exports, holdout):
+    report = diagnostics.history_ablation(spark, planted_exports).toPandas().set_index("variant")
     counts = {"all": 16, "no_applications": 13, "no_balances": 12, "no_transactions": 7}
     assert report.feature_count.to_dict() == counts
     assert set(report.holdout_users) == {len(holdout)}
     base = plain_average_precision(holdout.label, holdout.score)
     assert list(report.score_drop + report.holdout_score) == pytest.approx([base] * 4)
     assert report.holdout_score.nunique() == 4
+    assert report.score_drop.idxmax() == "no_balances"
 
 
-def test_the_challenger_meets_each_model_on_shared_advances(spark, sample_exports, holdout):
-    logged = run_sql(sample_exports, evaluation_sql.CASES_SQL).to_pandas()
+def test_the_challenger_meets_each_model_on_shared_advances(spark, planted_exports, holdout):
+    logged = run_sql(planted_exports, evaluation_sql.CASES_SQL).to_pandas()
     shared = logged.merge(holdout[["advance_id", "score"]], on="advance_id", suffixes=("", "_new"))
-    report = sorted(diagnostics.challenger_comparison(spark, sample_exports).collect())
+    report = sorted(diagnostics.challenger_comparison(spark, planted_exports).collect())
     assert [row.model_name for row in report] == sorted(set(shared.model_name))
     for row, (_, own) in zip(report, shared.groupby("model_name")):
         old, new = (plain_average_precision(own.label, own[c]) for c in ("score", "score_new"))

@@ -40,13 +40,15 @@ def totals_before_each(
 ) -> DataFrame:
     """Add to every probe the totals of its key's events before its cutoff; null without any.
 
-    Probes and events are merged into one timeline per key, and each probe reads the running
-    totals. With the maximum of a struct that starts with the time, this is an as-of join.
+    A probe is a row that asks about one key at one cutoff. Probes and events are merged into one
+    timeline per key, and each probe reads the running totals. Heavy keys have their events merged
+    per instant and their timeline cut into slices. With the maximum of a struct that starts with
+    the time as the total, this is an as-of join.
     """
-    asked = Lookup(probes, key)
-    dated = asked.narrow(events.dropna(subset=[key, time]))
-    happenings = dated.select(key, F.col(time).alias(cutoff), F.lit(True).alias("_event"), *totals)
-    questions = asked.rows.withColumn("_event", F.lit(False))
+    probed = Lookup(probes, key)
+    dated = probed.narrow(events.dropna(subset=[key, time]))
+    event_rows = dated.select(key, F.col(time).alias(cutoff), F.lit(True).alias("_event"), *totals)
+    probe_rows = probed.rows.withColumn("_event", F.lit(False))
 
     def answers(timeline: DataFrame) -> DataFrame:
         found = (f"{name}_so_far AS {name}" for name in totals)
@@ -55,7 +57,7 @@ def totals_before_each(
     # A probe sorts before the events of its own instant. Probes without a key stand alone.
     alone = F.when(F.col(key).isNull(), F.col(probe_id))
     so_far = totals_over(rows_so_far([key, alone], [cutoff, "_event"]), totals, "_so_far")
-    timeline = stack([questions, happenings])
+    timeline = stack([probe_rows, event_rows])
     heavy = heavy_keys(timeline, key)
     if heavy is None:
         return answers(timeline.withColumns(so_far))
@@ -63,9 +65,9 @@ def totals_before_each(
     heavy = F.broadcast(heavy.select(key))
     light = timeline.join(heavy, key, "left_anti").withColumns(so_far)
     instants = merge_totals(
-        happenings.join(heavy, key, "left_semi"), [key, cutoff, "_event"], totals
+        event_rows.join(heavy, key, "left_semi"), [key, cutoff, "_event"], totals
     )
-    crowded = stack([questions.join(heavy, key, "left_semi"), instants])
+    crowded = stack([probe_rows.join(heavy, key, "left_semi"), instants])
     sliced = running_totals(crowded, [key], [cutoff, "_event", probe_id], totals)
     return answers(light).unionByName(answers(sliced))
 

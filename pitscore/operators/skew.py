@@ -13,8 +13,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key with no more rows than this session setting is never worth splitting.
 HEAVY_KEY_SETTING = "spark.pitscore.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 100_000
-# How many rows of a key of just that size are expected among those looked at.
-_WITNESSES = 100
+# How many rows of a key of just that size are expected in the sample that estimates key sizes.
+_EXPECTED_HITS = 100
 
 
 def heavy_keys(facts: DataFrame, key: str) -> DataFrame | None:
@@ -28,11 +28,11 @@ def heavy_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """
     spark = facts.sparkSession
     floor = int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    rate = min(1.0, _WITNESSES / floor)
-    witnesses = facts.select(key).dropna().sample(rate, seed=0)
-    # The rollup adds a row without a key, which counts all witnesses.
+    rate = min(1.0, _EXPECTED_HITS / floor)
+    sampled_keys = facts.select(key).dropna().sample(rate, seed=0)
+    # The rollup adds a row without a key, which counts the whole sample.
     large, seen = materialize_and_measure(
-        witnesses.rollup(key).count().where(F.col("count") > rate * floor),
+        sampled_keys.rollup(key).count().where(F.col("count") > rate * floor),
         total=F.expr("coalesce(max(count), 0)"),
         heaviest=F.expr(f"coalesce(max(if({key} IS NULL, 0, count)), 0)"),
     )
@@ -78,8 +78,8 @@ class Lookup:
         if heavy is None:
             return facts.join(self.rows, self.key, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        # The partition number parts exact copies. Unlike a random number, this sends a row the
-        # same way when its task runs again.
+        # Hashing the partition number too spreads exact copies. Unlike a random salt, this one
+        # sends a row the same way when a lost task runs again.
         spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
 
         def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -20,6 +20,7 @@ def load_sources(spark: SparkSession, source: Source) -> DataFrame:
         layout.balances: exports.balances,
         **exports.shards,
     }
+    # Each line of the report covers some of the tables, and one shuffle by user serves them all.
     numbers = {name: number for number, name in enumerate(by_user)}
     lines = {name: [number] for name, number in numbers.items()}
     lines["all_transactions"] = [numbers[name] for name in exports.shards]

@@ -149,15 +149,15 @@ class ExportStreams(_Reader):
         return self._watch(name, schema)
 
     def _check(self, name: str, schema: TableSchema) -> None:
-        """A declared column that the files lack would be read as nulls without a word."""
+        """A wrong type fails the stream, but a missing column would silently be read as nulls."""
         try:
-            arrived = self.spark.read.parquet(self._required_path(name)).schema
+            arrived = self.spark.read.parquet(self._required_path(name))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             log.info("No file of %s has arrived yet", name)
         else:
-            schema.require_declared(arrived, name)
+            schema.require_columns(arrived, name)
 
     @property
     def advances(self) -> DataFrame:

@@ -82,22 +82,18 @@ class TableSchema:
             [T.StructField(name, kind.declared) for name, kind in self.columns.items()]
         )
 
-    def require_declared(self, stored: T.StructType, source: str) -> None:
-        """Check that the required columns are stored under their declared names and types."""
-        for name, kind in self.required.items():
-            if name not in stored.names or stored[name].dataType != kind.declared:
-                wanted = f"{name} {kind.declared.simpleString()}"
-                raise SourceError(f"To be streamed, source {source} needs the column {wanted}")
+    def require_columns(self, frame: DataFrame, source: str) -> None:
+        """Raise ``SourceError``, naming them, if required columns are missing."""
+        if missing := [name for name in self.required if name not in frame.columns]:
+            raise SourceError(f"Source {source} lacks the columns {', '.join(missing)}")
 
     def conform(self, frame: DataFrame, source: str) -> DataFrame:
         """Check and convert the known columns. Absent optional ones are null; others stay."""
         for alias, name in self.aliases.items():
             if alias in frame.columns and name not in frame.columns:
                 frame = frame.withColumnRenamed(alias, name)
+        self.require_columns(frame, source)
         stored = {column.name: column.dataType for column in frame.schema}
-        missing = [name for name in self.required if name not in stored]
-        if missing:
-            raise SourceError(f"Source {source} lacks the columns {', '.join(missing)}")
         changes = {}
         for name, kind in self.columns.items():
             if name not in stored:

@@ -107,5 +107,5 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
 
 def test_files_without_a_declared_column_are_refused(spark, tmp_path):
     write_rows(tmp_path / "balances.parquet", "applications", [(1, None)])
-    with pytest.raises(SourceError, match="balances needs the column updated_at timestamp_ntz"):
+    with pytest.raises(SourceError, match="balances lacks the columns updated_at, available"):
         bank.stream_latest_balance(spark, str(tmp_path))

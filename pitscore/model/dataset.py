@@ -17,7 +17,7 @@ from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports
 
 # Scheduling a task takes about as long as the learner needs to pass over this many users.
-TASK_OVERHEAD_IN_USERS = 2_500
+TASK_OVERHEAD_IN_USERS = 10_000
 MAX_USERS_PER_PARTITION = 1_000_000
 
 
@@ -59,7 +59,7 @@ def lay_out(rows: DataFrame, users: int) -> DataFrame:
     takes as long as running one.
     """
     balanced = math.sqrt(users / TASK_OVERHEAD_IN_USERS)
-    partitions = math.ceil(max(1, balanced, users / MAX_USERS_PER_PARTITION))
+    partitions = math.ceil(max(2, balanced, users / MAX_USERS_PER_PARTITION))
     return materialize(rows.repartition(partitions, USER).sortWithinPartitions(USER))
 
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitscore.operators.estimates import sketched_quantiles
 from pitscore.operators.metrics import STEP_TOTALS, curve_area, mean_over_positives, score_steps
 from pitscore.operators.running import running_totals
 from pitscore.operators.skew import Lookup
@@ -30,7 +29,7 @@ def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 def percentiles(rows: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """An ``estimate`` of each feature's percentiles (``pct``), from one pass without sorting."""
     levels = [percent / 100 for percent in percents]
-    sketch = sketched_quantiles("value", levels, PERCENTILE_ACCURACY).alias("estimate")
+    sketch = F.percentile_approx("value", levels, PERCENTILE_ACCURACY).alias("estimate")
     sketched = long_form(rows, features).groupBy("feature").agg(sketch)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")
     return sketched.select("feature", F.inline(pairs))

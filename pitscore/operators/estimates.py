@@ -1,84 +1,105 @@
 """Estimates with a known error: cheaper than ranking every case, and error bars for what is exact.
 
-The input is that of the exact measures: ``cases`` with a ``score`` and a 0/1 ``label``.
+The input is ``cases`` with a ``score`` from 0 to 1 and a 0/1 ``label``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitscore.operators.metrics import score_curve, share
+from pitscore.operators.metrics import STEP_TOTALS, mean_over_positives, score_curve
+from pitscore.operators.running import rows_so_far, totals_over
 from pitscore.operators.skew import Lookup
 from pitscore.operators.top import APPROVAL_PERCENTS
-from pitscore.runtime import materialize
+from pitscore.runtime import materialize_and_measure
 
-# A sketched quantile is off by at most one in this many ranks.
-SKETCH_ACCURACY = 10_000
-# Average precision is estimated between 2 ** 11 - 1 quantiles of the positives' scores.
-EDGE_BITS = 11
+# Scores are binned by their log-odds, which keeps those near 0 and 1 apart. With the margin that
+# keeps the odds finite, a group has at most 170,000 bins.
+BINS_PER_LOG_ODDS = 4096
+ODDS_MARGIN = 1e-9
 # How finely a curve is kept for resampling: cells per unit of log-odds of each class's share.
 CELLS_PER_LOG_ODDS = 8
 
 
-def sketched_quantiles(
-    values: Column | str, shares: Sequence[float], accuracy: int = SKETCH_ACCURACY
-) -> Column:
-    """Aggregate: values that occur, each within ``1 / accuracy`` of a share of the ranks."""
-    levels = F.expr(f"array({', '.join(f'{level!r}D' for level in shares)})")
-    return F.percentile_approx(values, levels, accuracy)
-
-
 def approval_thresholds(
-    cases: DataFrame, group: str, percents: Sequence[int] = APPROVAL_PERCENTS
+    cases: DataFrame,
+    group: str,
+    percents: Sequence[int] = APPROVAL_PERCENTS,
+    tolerance: float = 0.001,
 ) -> DataFrame:
-    """A score that approves about each percentage, and exactly what it approves. No sorting."""
-    cases = materialize(cases.select(group, "score", "label"))
-    quantiles = sketched_quantiles("score", [1 - percent / 100 for percent in percents])
-    thresholds = Lookup(cases.groupBy(group).agg(quantiles.alias("thresholds")), group)
-    tried = thresholds.attach(cases).select(
-        group, "score", "label", F.posexplode("thresholds").alias("position", "threshold")
-    )
-    counts = tried.groupBy(group, "position", "threshold").agg(
-        F.count("*").alias("cases"),
-        F.expr("count_if(score >= threshold) AS approved"),
-        F.expr("avg(label) FILTER (WHERE score >= threshold) AS approved_precision"),
-    )
-    percent = F.lit(list(percents))[F.col("position")].alias("k_percent")
-    return counts.select(group, percent, "cases", "threshold", "approved", "approved_precision")
+    """A score whose rank is within ``tolerance`` of each percentage, and what it approves."""
+
+    def thresholds(curve: DataFrame) -> DataFrame:
+        wanted = "k_percent * cases_overall / 100"
+        reaching = curve.withColumn("k_percent", F.explode(F.lit(list(percents)))).where(
+            f"cases_so_far - cases < {wanted} AND {wanted} <= cases_so_far"
+        )
+        return reaching.selectExpr(
+            group,
+            "k_percent",
+            "cases_overall AS cases",
+            "score AS threshold",
+            "cases_so_far AS approved",
+            "positives_so_far / cases_so_far AS approved_precision",
+            f"tied OR cases_so_far - 1 <= {wanted} + {tolerance} * cases_overall AS sure",
+        )
+
+    return _from_bins(cases, group, thresholds)
 
 
-def binned_average_precision(cases: DataFrame, group: str) -> DataFrame:
-    """Average precision to within 0.005, from two passes that shuffle only bin counts.
+def binned_average_precision(cases: DataFrame, group: str, tolerance: float = 0.005) -> DataFrame:
+    """An ``estimate`` of average precision that is off by at most ``tolerance``.
 
-    The bin edges are quantiles of the positives' scores, so they follow scores that crowd
-    together. Cases exactly on an edge form a bin of their own, which is exact and catches every
-    heavy tie. Any other bin holds under 0.07% of the positives, taken to be evenly mixed in it.
+    It lies half-way between having each bin's positives all before and all after its other cases.
     """
-    cases = materialize(cases.select(group, "score", "label"))
-    levels = np.linspace(0, 1, 2**EDGE_BITS - 1).tolist()
-    quantiles = sketched_quantiles(F.expr("if(label = 1, score, NULL)"), levels)
-    edges = Lookup(cases.groupBy(group).agg(quantiles.alias("edges")), group)
-
-    placed = edges.attach(cases).withColumn("below", F.lit(0))
-    for stride in (2**bit for bit in reversed(range(EDGE_BITS))):
-        further = f"if(get(edges, below + {stride - 1}) < score, below + {stride}, below)"
-        placed = placed.withColumn("below", F.expr(further))
-    bins = placed.groupBy(group, "below", F.expr("get(edges, below) <=> score AS on_edge")).agg(
-        F.count("*").alias("cases"), F.sum("label").alias("positives")
-    )
 
-    from_top = Window.partitionBy(group).orderBy(F.desc("below"), F.desc("on_edge"))
-    hits = F.sum("positives").over(from_top) - F.expr("if(on_edge, 0, (positives - 1) / 2)")
-    approved = F.sum("cases").over(from_top) - F.expr("if(on_edge, 0, (cases - 1) / 2)")
-    gains = bins.withColumn("gain", F.col("positives") * (hits / approved))
-    return gains.groupBy(group).agg(
-        F.sum("cases").alias("cases"),
-        F.sum("positives").alias("positives"),
-        share(F.sum("gain"), F.sum("positives")).alias("estimate"),
+    def estimate(curve: DataFrame) -> DataFrame:
+        negatives = "if(tied, 0, cases - positives)"
+        others = "if(tied, 0, positives - 1)"
+        best = F.expr(f"try_divide(positives_so_far, cases_so_far - {negatives})")
+        worst = F.expr(f"(positives_so_far - {others}) / (cases_so_far - {others})")
+        highest, lowest = mean_over_positives(best), mean_over_positives(worst)
+        return curve.groupBy(group).agg(
+            F.sum("cases").alias("cases"),
+            F.sum("positives").alias("positives"),
+            ((highest + lowest) / 2).alias("estimate"),
+            ((highest - lowest) / 2 < tolerance).alias("sure"),
+        )
+
+    return _from_bins(cases, group, estimate)
+
+
+def _from_bins(
+    cases: DataFrame, group: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Summarise a binned score curve, which takes one pass and shuffles only the bins' counts.
+
+    A bin goes by its lowest ``score``, and is ``tied`` if it holds no other. The summary says in
+    ``sure`` whether that was fine enough. A group whose scores crowd too closely for it gets the
+    summary of its exact curve instead.
+    """
+    log_odds = F.expr(f"ln((score + {ODDS_MARGIN}) / (1 - score + {ODDS_MARGIN}))")
+    bins = cases.groupBy(group, F.floor(log_odds * BINS_PER_LOG_ODDS).alias("bin")).agg(
+        F.min("score").alias("score"),
+        (F.min("score") == F.max("score")).alias("tied"),
+        F.count("*").alias("cases"),
+        F.sum("label").alias("positives"),
     )
+    curve = bins.withColumns(
+        totals_over(rows_so_far([group], [F.desc("score")]), STEP_TOTALS, "_so_far")
+        | totals_over(Window.partitionBy(group), STEP_TOTALS, "_overall")
+    )
+    summary, measured = materialize_and_measure(summarise(curve), unsure=F.expr("any(NOT sure)"))
+    if measured["unsure"]:
+        crowded = Lookup(summary.where("NOT sure").select(group).distinct(), group)
+        exact = score_curve(crowded.attach(cases.select(group, "score", "label")), [group])
+        summary = summary.join(crowded.rows, group, "left_anti").unionByName(
+            summarise(exact.withColumn("tied", F.lit(True)))
+        )
+    return summary.drop("sure")
 
 
 def bootstrap_average_precision(

@@ -38,7 +38,7 @@ def average_precision(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_average_precision(spark: SparkSession, source: Source) -> DataFrame:
-    """Each model's average precision to within 0.005, without sorting its scores."""
+    """Each model's average precision to within 0.005, as a rule from one pass over its cases."""
     return estimates.binned_average_precision(_cases(spark, source), MODEL)
 
 

@@ -29,6 +29,7 @@ def awkward_cases() -> pd.DataFrame:
     models = {
         "smooth": (typical, quality),
         "crowded": (typical, 0.5 + quality * 1e-9),
+        "narrow": (typical, 0.5 + quality * 0.005),
         "tiny": (typical, quality**200),
         "tied": (typical, np.where(random.random(size) < 0.4, 0.5, quality.round(1))),
         "constant": (typical, np.full(size, 0.5)),
@@ -82,6 +83,19 @@ def test_binned_average_precision(spark, awkward_cases):
     assert_estimates_are_close(binned.collect(), awkward_cases)
 
 
+def test_only_crowded_scores_need_the_exact_curve(spark, awkward_cases, monkeypatch):
+    ranked_exactly = set()
+
+    def score_curve(cases, groups):
+        ranked_exactly.update(row.model_name for row in cases.select(*groups).distinct().collect())
+        return metrics.score_curve(cases, groups)
+
+    monkeypatch.setattr(estimates, "score_curve", score_curve)
+    for estimator in (estimates.binned_average_precision, estimates.approval_thresholds):
+        estimator(spark.createDataFrame(awkward_cases), "model_name")
+    assert ranked_exactly == {"crowded", "narrow", "tiny"}
+
+
 def test_approx_average_precision(spark, cluster_like, hostile_exports):
     rows = evaluation.approx_average_precision(spark, hostile_exports).collect()
     assert_estimates_are_close(rows, logged_cases(hostile_exports))

@@ -36,6 +36,11 @@ class Dataset:
     def holdout(self) -> DataFrame:
         return self.rows.where("fold IS NULL")
 
+    def fingerprint(self) -> str:
+        """A short text that changes with any training user, label, fold or feature value."""
+        hashes = F.bit_xor(F.xxhash64(USER, "label", "fold", *self.features))
+        return self.train.agg(F.hex(F.coalesce(hashes, F.lit(0)))).first()[0]
+
 
 def cohort_folds(cohort: Lookup) -> DataFrame:
     """Each cohort user's ``label`` and ``fold``."""

@@ -17,7 +17,11 @@ from pitscore.sources.tables import Delivery, StoredTable
 def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
     """Process every file that has arrived and is not yet recorded in ``progress_folder``."""
     writer = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True)
-    writer.start().awaitTermination()
+    query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def feed_table(

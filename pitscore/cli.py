@@ -100,8 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
-        for name, function in find_jobs().items():
-            print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+        print("".join(f"{name:30}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitscore").setLevel(logging.INFO)

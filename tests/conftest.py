@@ -2,8 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from pitscore import build_session
+from pitscore.model import search
+from pitscore.model.trees import TreeSettings
 from tests import made_up
 from tests.support import CLUSTER_LIKE, session_settings
 
@@ -57,3 +60,16 @@ def planted_exports(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_exports(tmp_path_factory) -> str:
     return made_up.write_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tried(monkeypatch) -> list[TreeSettings]:
+    """Replace the fits by a formula, and list the settings that were asked for."""
+    asked = []
+
+    def formula(dataset, settings):
+        asked.append(settings)
+        return [Row(average_precision=settings.subsample)] * 5
+
+    monkeypatch.setattr(search, "cross_validate", formula)
+    return asked

@@ -1,5 +1,6 @@
 """Finding benchmark items in a corpus, word for word or reworded, by latent semantic retrieval."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -136,7 +137,7 @@ class _Section:
         span, begin = size + size // 2, max(near - STRIDE - size // 2, 0)
         region = doc[begin : max(near + 2 * STRIDE + span, 0)].tolist()
         most = common_subsequence(wanted, region)
-        if most < min(rule.min_overlap, rule.min_overlap_with_answer) * size:
+        if most < max(min(rule.min_overlap, rule.min_overlap_with_answer) * size, 1):
             return None
 
         known = set(wanted)
@@ -148,7 +149,9 @@ class _Section:
                 break
             best, start = max((best, start), (common_subsequence(wanted, region[at : at + span]), at))
 
-        start += begin
+        end = start + span
+        late = bisect_left(hits, True, key=lambda at: common_subsequence(wanted, region[at:end]) < best)
+        start = begin + int(hits[late - 1])
         answered = _contains(doc[start : start + span + STRIDE + len(self.answer)], self.answer)
         if best / size < (rule.min_overlap_with_answer if answered else rule.min_overlap):
             return None

@@ -29,8 +29,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     Repeats of a row are one document and get the same result; different texts under one id are
     ordered by their hash. A column ``removed_lines`` is replaced.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines <= 1:
+        # The same runs count, but it takes windows of two to see the blank lines inside them.
+        min_lines, min_chars = 2, 1
     key, doomed = scratch_name(), scratch_name()
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"))
     keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), identity))

@@ -56,7 +56,7 @@ class QualityModel:
         patterns, counts = map(np.array, zip(*rows))
         label_model = LabelModel.fit(patterns, counts)
 
-        sample = _sample(texts, int(counts.sum()), sample_docs)
+        sample = _sample(texts, sample_docs)
         schema = StructType().add("features", VectorUDT()).add("clean", "double")
         examples = sample.mapInArrow(partial(_examples, labellers, label_model, buckets), schema)
         # A soft label is the same example under both labels, weighted by their chances.
@@ -95,14 +95,12 @@ def _scorer(weights: np.ndarray, intercept: float) -> Callable[[pa.Array], pa.Ar
     return quality_score
 
 
-def _sample(texts: DataFrame, total: int, size: int) -> DataFrame:
+def _sample(texts: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct texts: those with the smallest hashes."""
-    ticket = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    drawn = texts.withColumn("ticket", ticket).where(F.col("ticket") <= size / total)
-    tasks = -(-min(size, total) // _SAMPLE_ROWS_PER_TASK)
-    unique = settle(drawn.distinct())
-    last = unique.select("ticket").orderBy("ticket").limit(size).agg(F.max("ticket")).first()[0]
-    return unique.where(F.col("ticket") <= last).select("text").repartition(tasks)
+    ticket = F.xxhash64("text")
+    drawn = texts.select(ticket.alias("ticket")).distinct().orderBy("ticket").limit(size)
+    last, count = drawn.agg(F.max("ticket"), F.count("*")).first()
+    return texts.where(ticket <= last).distinct().repartition(-(-count // _SAMPLE_ROWS_PER_TASK))
 
 
 def _features(profile: TextProfile, buckets: int) -> list[tuple[np.ndarray, ...]]:

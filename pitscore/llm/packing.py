@@ -4,11 +4,11 @@ After hierarchical balance packing (Yao and others, 2025).
 """
 
 import zlib
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -63,7 +63,7 @@ def pack_documents(
     attention cost then share a step; a group's last step of each tier may be short.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one with a
-    null id, and other columns are ignored. The order of the rows changes nothing.
+    null id, and other columns are ignored. The order of distinct rows changes nothing.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -95,40 +95,57 @@ class Cut(NamedTuple):
     skip: int
 
 
-def fill_tiers(lengths: Iterable[int], tiers: tuple[int, ...]) -> dict[int, list[list[Cut]]]:
-    """The sequences of each tier, for parts of these lengths."""
-    pools: list[list[Cut]] = [[] for _ in tiers]
+class _Waiting:
+    """The parts that are not placed yet, by length. A tier's pool is a range of lengths."""
 
-    def route(cut: Cut) -> None:
-        insort(pools[bisect_left(tiers, cut.length)], cut)
+    def __init__(self, longest: int):
+        self._cuts: list[list[Cut]] = [[] for _ in range(longest + 1)]
+        self._counts = np.zeros(longest + 1, dtype=int)
 
-    def take_longest(least: int, most: int) -> Cut | None:
-        for pool in reversed(pools):
-            at = bisect_left(pool, (most + 1,)) - 1
-            if at >= 0:
-                return pool.pop(at) if pool[at].length >= least else None
-        return None
+    def add(self, cut: Cut) -> None:
+        self._cuts[cut.length].append(cut)
+        self._counts[cut.length] += 1
+
+    def take_longest(self, above: int, up_to: int) -> Cut | None:
+        lengths = np.flatnonzero(self._counts[above + 1 : up_to + 1])
+        if not len(lengths):
+            return None
+        length = above + 1 + lengths[-1]
+        self._counts[length] -= 1
+        return self._cuts[length].pop()
 
-    def take_for(gap: int) -> Cut:
-        """An exact fit, else one that leaves room for another, else any, else a head cut off."""
-        lowest = next(pool for pool in pools if pool)
-        fitting = take_longest(gap, gap) or take_longest(1, gap - lowest[0].length)
-        if fitting := fitting or take_longest(1, gap):
+    def take_for(self, gap: int) -> Cut | None:
+        """A part that fills the gap, else one of two that do, else the longest that fits.
+
+        If all are too long, the gap is cut off the shortest.
+        """
+        there = self._counts[: gap + 1] > 0
+        there[0] = True
+        completing = np.flatnonzero(there & there[::-1])
+        if fitting := self.take_longest(0, completing[-1] if len(completing) else gap):
             return fitting
-        whole = lowest.pop(0)
-        route(Cut(whole.length - gap, whole.part, whole.skip + gap))
-        return whole._replace(length=gap)
+        if whole := self.take_longest(gap, np.argmax(self._counts > 0)):
+            self.add(Cut(whole.length - gap, whole.part, whole.skip + gap))
+            return whole._replace(length=gap)
+        return None
 
+
+def fill_tiers(lengths: Iterable[int], tiers: tuple[int, ...]) -> dict[int, list[list[Cut]]]:
+    """The sequences of each tier, for parts of these lengths.
+
+    A part belongs to the smallest tier that holds it. From the longest tier down, each sequence
+    opens with the tier's longest part, and is filled from its own and all shorter tiers.
+    """
+    waiting = _Waiting(tiers[-1])
     for part, length in enumerate(lengths):
-        route(Cut(length, part, 0))
+        waiting.add(Cut(length, part, 0))
     sequences: dict[int, list[list[Cut]]] = {tier: [] for tier in tiers}
-    for tier, pool in zip(reversed(tiers), reversed(pools)):
-        while pool:
-            sequence = [pool.pop()]
-            gap = tier - sequence[0].length
-            while gap and any(pools):
-                sequence.append(take_for(gap))
-                gap -= sequence[-1].length
+    for below, tier in reversed(list(pairwise((0, *tiers)))):
+        while opening := waiting.take_longest(below, tier):
+            sequence, gap = [opening], tier - opening.length
+            while gap and (filler := waiting.take_for(gap)):
+                sequence.append(filler)
+                gap -= filler.length
             sequences[tier].append(sequence)
     return sequences
 

@@ -30,9 +30,19 @@ def cents(total: Column | str) -> Column:
     return F.round(total, 2)
 
 
-def money_sum(amount: Column | str) -> Column:
+def dollars_and_change(amount: Column) -> tuple[Column, Column]:
+    """The nearest whole dollars, and the rest.
+
+    Summed apart, they keep their cents in any order: whole doubles add exactly up to 2**53, and
+    the change never meets a number large enough to swallow it.
+    """
+    return F.rint(amount), amount - F.rint(amount)
+
+
+def money_sum(amount: Column) -> Column:
     """Aggregate: the sum in whole cents, 0 if every amount is null."""
-    return cents(F.coalesce(F.sum(amount), F.lit(0.0)))
+    whole, change = dollars_and_change(amount)
+    return cents(F.coalesce(F.sum(whole) + F.sum(change), F.lit(0.0)))
 
 
 def smoothed_ratio(numerator: Column, denominator: Column) -> Column:

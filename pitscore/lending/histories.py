@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitscore.functions.money import cents, finite, inflow, outflow
+from pitscore.functions.money import cents, dollars_and_change, finite, inflow, outflow
 from pitscore.functions.times import age_days
 from pitscore.lending.cohort import CUTOFF, USER
 from pitscore.operators.point_in_time import prior_events, require_prior
@@ -131,8 +131,10 @@ class Transactions(History):
     time = "txn_date"
     totals = {
         "txn_ids": F.sum,
-        "txn_inflow": F.sum,
-        "txn_outflow": F.sum,
+        "inflow_dollars": F.sum,
+        "inflow_change": F.sum,
+        "outflow_dollars": F.sum,
+        "outflow_change": F.sum,
         "first_txn_at": F.min,
         "last_txn_at": F.max,
     }
@@ -154,8 +156,8 @@ class Transactions(History):
         amount, when = F.col("amount"), F.col(self.time)
         return {
             "txn_ids": F.col("has_id").cast("bigint"),
-            "txn_inflow": inflow(amount),
-            "txn_outflow": outflow(amount),
+            **dict(zip(("inflow_dollars", "inflow_change"), dollars_and_change(inflow(amount)))),
+            **dict(zip(("outflow_dollars", "outflow_change"), dollars_and_change(outflow(amount)))),
             "first_txn_at": when,
             "last_txn_at": when,
         }
@@ -163,9 +165,9 @@ class Transactions(History):
     def feature_values(self, cutoff: Column) -> list[Column]:
         return [
             F.col("txn_ids"),
-            cents(F.col("txn_outflow") - F.col("txn_inflow")),
-            cents("txn_inflow"),
-            cents("txn_outflow"),
+            cents(F.expr("(outflow_dollars - inflow_dollars) + (outflow_change - inflow_change)")),
+            cents(F.expr("inflow_dollars + inflow_change")),
+            cents(F.expr("outflow_dollars + outflow_change")),
             age_days(F.col("first_txn_at"), cutoff),
             age_days(F.col("last_txn_at"), cutoff),
         ]

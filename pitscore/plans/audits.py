@@ -135,7 +135,7 @@ def same_day_leakage(spark: SparkSession, source: Source) -> DataFrame:
     return per_user.agg(
         F.count_if(suspect).alias("suspect_rows"),
         F.count_if(~suspect).alias("safe_rows"),
-        money_sum("amount").alias("net_sum"),
+        money_sum(F.col("amount")).alias("net_sum"),
         money_sum(F.when(~suspect, F.col("amount"))).alias("safe_net_sum"),
         _days_since_last(~suspect).alias("safe_days_since_last"),
     ).where("suspect_rows > 0")
@@ -148,7 +148,7 @@ def late_arrival_leakage(spark: SparkSession, source: Source) -> DataFrame:
     return per_user.agg(
         F.count("*").alias("prior_rows"),
         F.count_if(known).alias("known_rows"),
-        money_sum("amount").alias("net_sum"),
+        money_sum(F.col("amount")).alias("net_sum"),
         money_sum(F.when(known, F.col("amount"))).alias("known_net_sum"),
         _days_since_last(F.lit(True)).alias("days_since_last"),
         _days_since_last(known).alias("known_days_since_last"),

@@ -11,9 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitscore.operators.rows import Totals, fail_where, merge_totals, stack
-from pitscore.operators.running import rows_so_far, running_totals, totals_over
-from pitscore.operators.skew import Lookup, heavy_keys
+from pitscore.operators.rows import Totals, combine, fail_where, merge_totals, named, stack
+from pitscore.operators.running import rows_so_far, totals_over
+from pitscore.operators.skew import Lookup, heavy_in_sample, thin_sample
+from pitscore.runtime import materialize, materialize_and_measure
+
+_SAMPLED_PER_SLICE = 50
 
 
 def prior_events(events: DataFrame, cutoffs: Lookup, time: str, cutoff: str) -> DataFrame:
@@ -41,35 +44,66 @@ def totals_before_each(
     """Add to every probe the totals of its key's events before its cutoff; null without any.
 
     A probe is a row that asks about one key at one cutoff. Probes and events are merged into one
-    timeline per key, and each probe reads the running totals. Heavy keys have their events merged
-    per instant and their timeline cut into slices. With the maximum of a struct that starts with
-    the time as the total, this is an as-of join.
+    timeline per key, and each probe reads the running totals. A heavy key's timeline is cut into
+    slices, at bounds from a thin sample of keys and times; beyond that, the events are read and
+    shuffled once. With the maximum of a struct that starts with the time as the total, this is an
+    as-of join.
     """
     probed = Lookup(probes, key)
     dated = probed.narrow(events.dropna(subset=[key, time]))
     event_rows = dated.select(key, F.col(time).alias(cutoff), F.lit(True).alias("_event"), *totals)
-    probe_rows = probed.rows.withColumn("_event", F.lit(False))
+    timeline = stack([probed.rows.withColumn("_event", F.lit(False)), event_rows])
 
-    def answers(timeline: DataFrame) -> DataFrame:
-        found = (f"{name}_so_far AS {name}" for name in totals)
-        return timeline.where("NOT _event").selectExpr(*probes.columns, *found)
+    def answers(rows: DataFrame, *slice_number: str) -> DataFrame:
+        # A probe sorts before the events of its own instant. Probes without a key stand alone.
+        alone = F.when(F.col(key).isNull(), F.col(probe_id))
+        order = [*(["_closing"] if slice_number else []), cutoff, "_event"]
+        so_far = totals_over(rows_so_far([key, alone, *slice_number], order), totals)
+        return rows.withColumns(so_far).where("NOT _event")
 
-    # A probe sorts before the events of its own instant. Probes without a key stand alone.
-    alone = F.when(F.col(key).isNull(), F.col(probe_id))
-    so_far = totals_over(rows_so_far([key, alone], [cutoff, "_event"]), totals, "_so_far")
-    timeline = stack([probe_rows, event_rows])
-    heavy = heavy_keys(timeline, key)
+    sample = materialize(thin_sample(timeline, key, cutoff, "_event"))
+    heavy = heavy_in_sample(sample, key)
     if heavy is None:
-        return answers(timeline.withColumns(so_far))
+        return answers(timeline).select(*probes.columns, *totals)
+
+    # The bounds, and the totals of the slices, have a few rows for each shuffle partition.
+    bounds, seen = materialize_and_measure(
+        _slice_bounds(sample.join(F.broadcast(heavy), key), key, cutoff),
+        most=F.max(F.size("_bounds")),
+    )
+    # The hash spreads the rows of one instant, and the same way again if a lost task is rerun.
+    spread = F.xxhash64(F.spark_partition_id(), *timeline.columns)
+    sliced = timeline.join(F.broadcast(bounds), key, "left").withColumn("_slice", F.lit(0))
+    sliced = sliced.withColumn("_place", F.struct(cutoff, "_event", spread.alias("_spread")))
+    for step in (2**power for power in reversed(range(seen["most"].bit_length()))):
+        beyond = f"_place > get(_bounds, _slice + {step - 1})"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({beyond}, {step}, 0)"))
+
+    # One more probe at the end of each slice reads what the later slices have to start from.
+    closing = bounds.selectExpr(
+        key, "explode(sequence(0, size(_bounds))) AS _slice", "true AS _closing", "false AS _event"
+    )
+    within = materialize(answers(stack([sliced.drop("_bounds", "_place"), closing]), "_slice"))
+    earlier = rows_so_far([key], ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = within.where("_closing").select(
+        key, "_slice", *named(totals_over(earlier, totals, "_before"))
+    )
+    merged = {n: combine(merge, F.col(n), F.col(f"{n}_before")) for n, merge in totals.items()}
+    started = within.where("_closing IS NULL").join(F.broadcast(carried), [key, "_slice"], "left")
+    return started.select(*probes.columns, *named(merged))
+
 
-    heavy = F.broadcast(heavy.select(key))
-    light = timeline.join(heavy, key, "left_anti").withColumns(so_far)
-    instants = merge_totals(
-        event_rows.join(heavy, key, "left_semi"), [key, cutoff, "_event"], totals
+def _slice_bounds(sample: DataFrame, key: str, cutoff: str) -> DataFrame:
+    """For each key, the places that cut its sampled rows into its ``_pieces`` equal parts."""
+    sizes = sample.groupBy(key).agg(F.count("*").alias("_sampled"))
+    few = sample.join(F.broadcast(sizes), key).where(
+        f"rand(1) * _sampled < {_SAMPLED_PER_SLICE} * _pieces"
     )
-    crowded = stack([probe_rows.join(heavy, key, "left_semi"), instants])
-    sliced = running_totals(crowded, [key], [cutoff, "_event", probe_id], totals)
-    return answers(light).unionByName(answers(sliced))
+    spread = F.xxhash64(F.rand(2)).alias("_spread")
+    placed = few.withColumn("_place", F.struct(cutoff, "_event", spread))
+    piece = F.ceil(F.cume_dist().over(Window.partitionBy(key).orderBy("_place")) * F.col("_pieces"))
+    ends = placed.withColumn("_piece", piece).groupBy(key, "_piece").agg(F.max("_place").alias("_end"))
+    return ends.groupBy(key).agg(F.sort_array(F.collect_list("_end")).alias("_bounds"))
 
 
 def totals_before_dates(

@@ -39,9 +39,9 @@ def merge_totals(frame: DataFrame, keys: Sequence[str], totals: Totals) -> DataF
 
 
 def combine(merge: Callable[[Column | str], Column], total: Column, other: Column) -> Column:
-    """Two partial results of one total as a single value; ``other`` may be null."""
+    """Two partial results of one total as a single value; either may be null."""
     if merge is F.sum:
-        return total + F.coalesce(other, F.lit(0))
+        return F.coalesce(total + other, total, other)
     return {F.min: F.least, F.max: F.greatest}[merge](total, other)
 
 

@@ -17,19 +17,33 @@ DEFAULT_HEAVY_KEY_ROWS = 100_000
 _EXPECTED_HITS = 100
 
 
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    floor = int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    return floor, min(1.0, _EXPECTED_HITS / floor)
+
+
+def thin_sample(facts: DataFrame, key: str, *others: str) -> DataFrame:
+    """Just enough of the rows with a key to estimate the sizes of the heavy keys.
+
+    The estimate only steers how rows are spread over tasks: every row is processed whatever it is.
+    """
+    _, rate = _sampling(facts.sparkSession)
+    return facts.select(key, *others).dropna(subset=key).sample(rate, seed=0)
+
+
 def heavy_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys too heavy for one task and the ``_pieces`` each needs, or None if there are none.
 
     A key is heavy if it alone would fill half an average shuffle partition. So there are at most
     two for each partition, however large the facts are, and the list can be broadcast.
-
-    Sizes are estimated from a thin sample of the key column. They only steer how rows are spread
-    over tasks: every row is processed whatever the estimate.
     """
-    spark = facts.sparkSession
-    floor = int(spark.conf.get(HEAVY_KEY_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    rate = min(1.0, _EXPECTED_HITS / floor)
-    sampled_keys = facts.select(key).dropna().sample(rate, seed=0)
+    return heavy_in_sample(thin_sample(facts, key), key)
+
+
+def heavy_in_sample(sampled_keys: DataFrame, key: str) -> DataFrame | None:
+    """``heavy_keys``, from a ``thin_sample`` that was drawn already."""
+    spark = sampled_keys.sparkSession
+    floor, rate = _sampling(spark)
     # The rollup adds a row without a key, which counts the whole sample.
     large, seen = materialize_and_measure(
         sampled_keys.rollup(key).count().where(F.col("count") > rate * floor),

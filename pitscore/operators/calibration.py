@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def isotonic_fit(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     Neighbouring scores are pooled into blocks until the blocks' shares of positives rise. The
     order of pooling does not matter, so each slice of the scores is pooled on its own, and only
-    the few blocks that are left meet those of the next slices.
+    the few blocks that are left meet those of the next slices. Their shares are distinct fractions,
+    so a pooled run of n cases keeps at most about n ** (2 / 3) of them, and as a rule n ** (1 / 3).
     """
     steps, slices = range_slices(score_steps(cases, groups), groups, ["score"])
     blocks = steps.withColumns({"first_slice": F.col(SLICE), "last_slice": F.col(SLICE)})
@@ -56,16 +58,17 @@ def _pool(blocks: DataFrame, groups: Sequence[str], slices_per_task: int) -> Dat
 
     def pool(run: pd.DataFrame) -> pd.DataFrame:
         run = run.sort_values("score", ignore_index=True)
-        rising = []
-        counts = zip(run["cases"].tolist(), run["positives"].tolist(), run["last_slice"].tolist())
-        for start, (cases, positives, last_slice) in enumerate(counts):
-            while rising and rising[-1][2] * cases >= positives * rising[-1][1]:
-                start, lower_cases, lower_positives, _ = rising.pop()
-                cases += lower_cases
-                positives += lower_positives
-            rising.append((start, cases, positives, last_slice))
-        starts, cases, positives, last_slices = map(list, zip(*rising))
-        return run.loc[starts].assign(cases=cases, positives=positives, last_slice=last_slices)
+        cases, positives = (np.append(0, run[name].cumsum()) for name in ("cases", "positives"))
+        # Every pass removes all edges across which the share of positives does not rise.
+        edges, before = np.arange(len(cases)), 0
+        while len(edges) != before:
+            shares = np.diff(positives[edges]) / np.diff(cases[edges])
+            edges, before = edges[np.r_[True, np.diff(shares) > 0, True]], len(edges)
+        return run.iloc[edges[:-1]].assign(
+            cases=np.diff(cases[edges]),
+            positives=np.diff(positives[edges]),
+            last_slice=run["last_slice"].to_numpy()[edges[1:] - 1],
+        )
 
     tasks = blocks.withColumn("task", F.expr(f"first_slice div {slices_per_task}"))
     return tasks.groupBy(*groups, "task").applyInPandas(pool, tasks.schema)

@@ -5,6 +5,7 @@ however many there are.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,29 +54,19 @@ def profile(unfilled: DataFrame, features: Sequence[str]) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each column with every later one; null beside a constant one."""
     numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    turns = numbers.select("*", F.posexplode(F.array(*columns)).alias("a", "_value"))
-    covariances = turns.groupBy("a").agg(
-        F.expr("if(min(_value) < max(_value), stddev_pop(_value), NULL) AS spread"),
-        F.array(*(F.covar_pop("_value", name) for name in columns)).alias("covariances"),
-    )
-    # Each pair occurs twice, once with the spread of either column.
-    halves = covariances.select("a", "spread", F.posexplode("covariances").alias("b", "covariance"))
-    pairs = (
-        halves.where("a != b")
-        .groupBy(F.least("a", "b").alias("earlier"), F.greatest("a", "b").alias("later"))
-        .agg(
-            F.expr("count(spread) = 2 AS both_vary"),
-            F.expr("try_divide(max(covariance), min(spread) * max(spread)) AS ratio"),
-        )
-    )
-    names = F.lit(list(columns))
-    return pairs.select(
-        names[F.col("earlier")].alias("column_a"),
-        names[F.col("later")].alias("column_b"),
-        F.expr(
-            "if(both_vary AND NOT isnan(ratio), sign(ratio) * least(abs(ratio), 1), NULL)"
-        ).alias("correlation"),
+    pairs = list(combinations(columns, 2))
+    moments = numbers.selectExpr(
+        f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)}) AS covariances",
+        "map({}) AS spreads".format(
+            ", ".join(f"'{c}', if(min({c}) < max({c}), stddev_pop({c}), NULL)" for c in columns)
+        ),
     )
+    earlier, later = (F.lit(list(names)) for names in zip(*pairs))
+    zipped = F.arrays_zip(earlier.alias("column_a"), later.alias("column_b"), "covariances")
+    ratio = F.expr("try_divide(covariances, spreads[column_a] * spreads[column_b])")
+    bounded = F.when(~F.isnan(ratio), F.sign(ratio) * F.least(F.abs(ratio), F.lit(1.0)))
+    each = moments.select("spreads", F.inline(zipped))
+    return each.select("column_a", "column_b", bounded.alias("correlation"))
 
 
 def _rising_steps(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -84,6 +75,16 @@ def _rising_steps(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return running_totals(score_steps(cases, ["feature"]), ["feature"], ["score"], STEP_TOTALS)
 
 
+def exact_percentiles(
+    rows: DataFrame, features: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Each feature's ``value`` at ascending position ``percentile`` * rows / 100, rounded up."""
+    steps = _rising_steps(rows, features).withColumn("percentile", F.explode(F.lit(list(percents))))
+    position = "(percentile * cases_overall + 99) div 100"
+    holding = steps.where(f"{position} BETWEEN cases_so_far - cases + 1 AND cases_so_far")
+    return holding.selectExpr("feature", "percentile", "score AS value")
+
+
 def deciles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Size, range and share of positives of exact deciles, in which equal values stay together."""
     decile = F.expr("int(1 + 10 * (cases_so_far - cases) div cases_overall) AS decile")

@@ -6,12 +6,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from pitscore.errors import LeakageError, SourceError
-from pitscore.model.proposals import FULL_BUDGET, AdaptiveSearch, RandomSearch, Range
-from pitscore.model.search import Tuning
+from pitscore.model.proposals import FULL_BUDGET, AdaptiveSearch, Budget, RandomSearch, Range
 from pitscore.model.trees import TreeSettings
 from pitscore.plans import (
     advances,
@@ -19,6 +19,7 @@ from pitscore.plans import (
     diagnostics,
     evaluation,
     features,
+    lifecycle,
     loading,
     profiling,
     repayment,
@@ -40,6 +41,7 @@ JOB_MODULES = (
     training,
     tuning,
     repayment,
+    lifecycle,
     diagnostics,
     evaluation,
     upkeep,
@@ -70,6 +72,17 @@ def build_parser() -> argparse.ArgumentParser:
         "--shards", nargs="+", default=Layout.shards, help="names of the transaction exports"
     )
     shared.add_argument("--feature-table", help="stored features to use instead of the histories")
+    shared.add_argument(
+        "--extra-features", nargs="+", default=(), help="numeric columns of the advances to use too"
+    )
+    shared.add_argument(
+        "--time-format",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EXPORT", "FORMAT"),
+        help="how an export writes its times as text, such as MM/dd/yyyy",
+    )
     shared.add_argument("--show", type=int, default=100, help="how many result rows to print")
 
     parser = argparse.ArgumentParser(prog="pitscore", description="Repayment scoring on Spark.")
@@ -81,7 +94,6 @@ def build_parser() -> argparse.ArgumentParser:
     choice = run.add_mutually_exclusive_group()
     choice.add_argument("--retune", action="store_true", help="search even if settings are stored")
     choice.add_argument("--settings", type=_settings, help="JSON of settings to store and use")
-    run.add_argument("--extra-features", nargs="+", default=(), help="more columns of the advances")
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result")
     job.add_argument("name", choices=find_jobs(), metavar="NAME")
     job.add_argument("--options", type=json.loads, default={}, help="JSON of the job's parameters")
@@ -110,6 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         labels=options.labels,
         shards=tuple(options.shards),
         feature_table=options.feature_table,
+        extra_features=tuple(options.extra_features),
+        time_formats=dict(options.time_format),
     )
     try:
         result = (_run_model if options.command == "run" else _run_job)(layout, options)
@@ -118,23 +132,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=False)
 
 
+def _budget(trees: Sequence[int] | None = None, **counts: int) -> Budget:
+    """The full budget, with any of ``trials``, ``at_once`` and ``trees`` set otherwise."""
+    return replace(FULL_BUDGET, trees=Range(*trees) if trees else FULL_BUDGET.trees, **counts)
+
+
+def _strategy(search: str = AdaptiveSearch.name, **budget: Any) -> RandomSearch:
+    return STRATEGIES[search](_budget(**budget))
+
+
 def _run_model(layout: Layout, options: argparse.Namespace) -> DataFrame:
-    spark = build_session()
+    spark, output = build_session(), options.output
     if options.settings:
-        Tuning(spark, options.output).store_settings(options.settings)
-    trees = Range(*options.trees) if options.trees else FULL_BUDGET.trees
-    strategy = STRATEGIES[options.search](replace(FULL_BUDGET, trials=options.trials, trees=trees))
-    report = repayment.repayment_model_run(
-        spark, layout, options.output, strategy, options.retune, options.extra_features
-    )
+        report = repayment.repayment_model_rerun(spark, layout, output, options.settings)
+    else:
+        strategy = _strategy(options.search, trials=options.trials, trees=options.trees)
+        report = repayment.repayment_model_run(spark, layout, output, strategy, options.retune)
     return report.orderBy("section", "item")
 
 
 def _run_job(layout: Layout, options: argparse.Namespace) -> DataFrame:
     spark, job = build_session(), find_jobs()[options.name]
-    parameters = dict(options.options)
-    if "settings" in parameters:
-        parameters["settings"] = TreeSettings.from_record(parameters["settings"])
+    readers = {
+        "settings": TreeSettings.from_record,
+        "budget": lambda record: _budget(**record),
+        "strategy": lambda record: _strategy(**record),
+    }
+    parameters = {
+        name: readers[name](value) if name in readers else value
+        for name, value in options.options.items()
+    }
     if "output" in inspect.signature(job).parameters:
         return job(spark, layout, output=options.output, **parameters)
     table = StoredTable(spark, f"{options.output}/{options.name}")

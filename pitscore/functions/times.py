@@ -8,6 +8,9 @@ TIMESTAMP_PATTERN = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 )
 
+# Anything after the digits of a time of day names a zone.
+_ZONED_PATTERN = r":\d+(\.\d*)?\s*[^\d\s.:]"
+
 
 def age_days(event: Column, cutoff: Column) -> Column:
     """Whole 24-hour periods from an event to a later cutoff: 23 hours across midnight is 0."""
@@ -25,6 +28,28 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def after_epoch(microseconds: Column) -> Column:
+    """The UTC clock time so many microseconds after the start of 1970."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", microseconds, epoch)
+
+
+def utc_from_text(text: Column, time_format: str | None = None) -> Column:
+    """The UTC clock time of ISO text, or of text in a Spark datetime format; null if it is neither.
+
+    An offset or zone in the text is honoured, and text without one is taken as UTC.
+    """
+    if time_format is None:
+        # Spark takes a zone only after seconds.
+        with_seconds = F.regexp_replace(text, r"([T ]\d\d?:\d\d)(?=[^\d:])", "$1:00")
+        zoned = after_epoch(F.unix_micros(with_seconds.try_cast("timestamp_ltz")))
+        return F.when(text.rlike(_ZONED_PATTERN), zoned).otherwise(text.try_cast("timestamp_ntz"))
+    # The added offset keeps the session's zone out. It fails on text that states another.
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{time_format} XXX"))
+    as_stated = F.try_to_timestamp(text, F.lit(time_format))
+    return after_epoch(F.unix_micros(F.coalesce(as_utc, as_stated)))
+
+
 def period_start(time: Column, period: str) -> Column:
     """The first day of the ``'month'`` or ``'quarter'`` that holds ``time``."""
     return F.trunc(time.cast("date"), period)

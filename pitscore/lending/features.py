@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from pitscore.functions.money import smoothed_ratio
+from pitscore.errors import SourceError
+from pitscore.functions.money import finite, smoothed_ratio
 from pitscore.lending.cohort import ADVANCE, CUTOFF, USER, label, load_cohort
 from pitscore.lending.histories import BALANCES, EVENT_TIME, HISTORIES, TRANSACTIONS, History
 from pitscore.operators.point_in_time import totals_before_dates, totals_before_each
@@ -31,10 +33,15 @@ ALL_TOTALS = {name: merge for history in HISTORIES for name, merge in history.to
 MATRIX_COLUMNS = (USER, ADVANCE, "label", *FEATURES)
 
 
-def features_without(history: History) -> tuple[str, ...]:
+def model_features(exports: Exports) -> tuple[str, ...]:
+    """The 16 features, and then the layout's extra ones."""
+    return (*FEATURES, *exports.layout.extra_features)
+
+
+def features_without(history: History, features: Sequence[str] = FEATURES) -> tuple[str, ...]:
     """The features that are left without one history and the ratios made from it."""
     ratios = [name for name, (source, _, _) in RATIOS.items() if source is history]
-    return tuple(name for name in FEATURES if name not in (*history.feature_names, *ratios))
+    return tuple(name for name in features if name not in (*history.feature_names, *ratios))
 
 
 def with_raw_features(totals: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -66,22 +73,40 @@ def cohort_totals(cohort: Lookup, histories: Mapping[History, DataFrame]) -> Dat
     return rows
 
 
+def model_cohort(exports: Exports) -> Lookup:
+    """The cohort with the layout's extra features."""
+    return load_cohort(exports, extra_columns(exports.advances, exports.layout.extra_features))
+
+
+def extra_columns(advances: DataFrame, names: Sequence[str]) -> list[Column]:
+    """These numeric columns of the advances as features: 0 for null, NaN and infinity."""
+    numeric = {c.name for c in advances.schema if isinstance(c.dataType, NumericType)}
+    if lacking := [name for name in names if name not in numeric]:
+        raise SourceError(f"The advances lack the numeric columns {', '.join(lacking)}")
+    return [F.coalesce(finite(F.col(name)), F.lit(0)).alias(name) for name in names]
+
+
 def labelled_totals(exports: Exports, cohort: Lookup | None = None) -> DataFrame:
     """Every cohort user with their ``label`` and the totals of all three histories."""
     exports.checked()
-    cohort = cohort or load_cohort(exports)
-    if path := exports.layout.feature_table:
-        totals = _stored_totals(cohort, KeyedTable(exports.spark, path, USER))
+    cohort = cohort or model_cohort(exports)
+    if exports.layout.feature_table:
+        totals = _stored_totals(cohort, exports)
     else:
         totals = cohort_totals(cohort, {history: history.rows(exports) for history in HISTORIES})
     return totals.withColumn("label", label())
 
 
-def _stored_totals(cohort: Lookup, table: KeyedTable) -> DataFrame:
-    """Like ``cohort_totals``, but fails if the table was built for other users or cutoffs."""
+def _stored_totals(cohort: Lookup, exports: Exports) -> DataFrame:
+    """Like ``cohort_totals``, but fails if the table holds other history, users or cutoffs."""
+    layout = exports.layout
+    table = KeyedTable(exports.spark, layout.feature_table, USER)
+    differing = table.differing_inputs(exports.history_manifests())
+    if behind := sorted(differing - {layout.advances, layout.labels}):
+        raise SourceError(f"{table.path} is not up to date with {', '.join(behind)}: refresh it")
     stored = table.read().select(USER, F.col(CUTOFF).alias("_built_for"), *ALL_TOTALS)
     stale = ~F.col(CUTOFF).eqNullSafe(F.col("_built_for"))
-    message = f"The cohort has changed since {table.path} was built: rebuild it"
+    message = f"The cohort has changed since {table.path} was built: refresh it"
     return fail_where(cohort.rows.join(stored, USER, "left"), stale, message).drop("_built_for")
 
 
@@ -90,9 +115,13 @@ def cohort_features(exports: Exports, cohort: Lookup | None = None) -> DataFrame
     return with_features(labelled_totals(exports, cohort)).drop(*ALL_TOTALS)
 
 
-def advance_features(exports: Exports, advances: DataFrame) -> DataFrame:
+def history_events(exports: Exports) -> DataFrame:
+    """Every row of all three histories as its user, its time and what it adds to the totals."""
+    return stack(history.events(exports) for history in HISTORIES)
+
+
+def advance_features(events: DataFrame, advances: DataFrame) -> DataFrame:
     """The features of each distinct advance, as they stood at its own time of decision."""
-    events = stack(history.events(exports) for history in HISTORIES)
     totals = totals_before_each(
         advances, events, ALL_TOTALS, key=USER, probe_id=ADVANCE, cutoff=CUTOFF, time=EVENT_TIME
     )

@@ -1,5 +1,7 @@
 """Logged production scores, matched to outcomes so that the models can be judged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +13,33 @@ from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports
 
 MODEL = "model_name"
+_VALID = "score BETWEEN 0 AND 1"
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:
     """Each model's score for each advance, once. Failed calls log something outside 0 to 1."""
-    return scores.where("score BETWEEN 0 AND 1").dropDuplicates([ADVANCE, MODEL])
+    return scores.where(_VALID).dropDuplicates([ADVANCE, MODEL])
+
+
+def scores_with_outcomes(
+    scores: DataFrame, outcomes: DataFrame, extra: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """The ``valid_scores``, with their ``extra`` columns and those of their advance's outcome.
+
+    One shuffle by advance serves both the join and the removal of copies, which starts before it.
+    An advance has no more distinct scores than there are models.
+    """
+    logged = F.collect_set(F.struct(MODEL, "score", *extra)).alias("logged")
+    by_advance = scores.where(_VALID).groupBy(ADVANCE).agg(logged)
+    matched = by_advance.join(outcomes.dropDuplicates([ADVANCE]), ADVANCE, how)
+    return matched.select(*outcomes.columns, F.inline("logged"))
 
 
-def load_cases(exports: Exports) -> DataFrame:
+def load_cases(exports: Exports, *extra: str) -> DataFrame:
     """The valid scores of the advances whose outcome is known, with that ``label``."""
-    outcomes = exports.checked("scores", "labels").labels.dropDuplicates([ADVANCE])
-    cases = valid_scores(exports.scores).join(outcomes, ADVANCE)
-    return cases.select(MODEL, ADVANCE, "scored_at", "score", label())
+    exports.checked("scores", "labels")
+    cases = scores_with_outcomes(exports.scores, exports.labels, extra)
+    return cases.select(MODEL, ADVANCE, *extra, "score", label())
 
 
 def head_to_head(cases: DataFrame, approved_fraction: float = 0.5) -> DataFrame:

@@ -4,6 +4,8 @@ Every update is safe to repeat, writes only the rows that change, and takes effe
 at all.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from pitscore.lending.histories import TRANSACTIONS, cash_flow_rows
 from pitscore.operators.rows import combine, last_per_key
 from pitscore.operators.skew import Lookup
 from pitscore.sources.exports import Exports
-from pitscore.sources.tables import Delivery, KeyedTable, StoredTable
+from pitscore.sources.files import Manifest
+from pitscore.sources.tables import ClusteredTable, Delivery, KeyedTable, StoredTable, deliveries_of
 
 LEDGER_COLUMNS = ("id", USER, "txn_date", "amount", "received_at", "shard")
 # Which version of a transaction wins: the one that is greatest in these, with null lowest.
@@ -35,13 +38,14 @@ def update_cohort(cohort: KeyedTable, labelled: DataFrame, delivery: Delivery) -
     cohort.upsert(changed.selectExpr(*columns, revisions), delivery)
 
 
-def update_ledger(
-    ledger: KeyedTable, quarantine: StoredTable, shard: DataFrame, number: int, delivery: Delivery
-) -> None:
-    """Merge a shard into the ledger of latest versions. Rows without an id go to quarantine."""
+def ledger_rows(shard: DataFrame, number: int) -> DataFrame:
+    """A shard's rows in the ledger's columns."""
     rows = cash_flow_rows(shard, "id", "received_at", F.lit(number).alias("shard"))
-    rows = rows.select(*LEDGER_COLUMNS)
-    quarantine.append(rows.where("id IS NULL"), delivery)
+    return rows.select(*LEDGER_COLUMNS)
+
+
+def update_ledger(ledger: KeyedTable, rows: DataFrame, delivery: Delivery) -> None:
+    """Merge the rows that have an id into the ledger of latest versions."""
     if ledger.has_applied(delivery):
         return
     latest = last_per_key(rows.where("id IS NOT NULL"), "id", LEDGER_PRECEDENCE)
@@ -50,8 +54,18 @@ def update_ledger(
     ledger.upsert(changed.drop("stored"), delivery)
 
 
-def _add_transactions(table: KeyedTable, transactions: DataFrame, cohort: Lookup) -> DataFrame:
+def unapplied_shards(table: StoredTable, exports: Exports) -> Iterator[tuple[DataFrame, Delivery]]:
+    """For each shard with files that the table lacks: their rows, and the delivery they make."""
+    for delivery in deliveries_of(exports.manifests(*exports.present_shards)):
+        if not table.has_applied(delivery):
+            yield exports.shard_without(delivery.name, table.applied_files(delivery.name)), delivery
+
+
+def _add_transactions(
+    table: KeyedTable, transactions: DataFrame, cutoffs: ClusteredTable
+) -> DataFrame:
     """For the users with new prior transactions: old and new totals together, and the old row."""
+    cohort = Lookup(cutoffs.read_for(transactions).select(USER, CUTOFF), USER)
     arrived = TRANSACTIONS.prior_totals(TRANSACTIONS.clean(transactions), cohort)
     return table.with_stored(arrived).withColumns(
         {
@@ -62,29 +76,35 @@ def _add_transactions(table: KeyedTable, transactions: DataFrame, cohort: Lookup
 
 
 def update_cash_flow(
-    table: KeyedTable, transactions: DataFrame, cohort: Lookup, delivery: Delivery
+    table: KeyedTable, transactions: DataFrame, cutoffs: ClusteredTable, delivery: Delivery
 ) -> None:
     """Add transactions to a table of the cohort users' transaction totals and features."""
     if not table.has_applied(delivery):
-        totals = _add_transactions(table, transactions, cohort).drop("stored")
+        totals = _add_transactions(table, transactions, cutoffs).drop("stored")
         table.upsert(TRANSACTIONS.with_features(totals), delivery)
 
 
+def feature_table_inputs(exports: Exports) -> dict[str, Manifest]:
+    """The files of every export that the feature table is made from."""
+    layout = exports.layout
+    return exports.manifests(layout.advances, layout.labels) | exports.history_manifests()
+
+
 def build_feature_table(table: KeyedTable, exports: Exports) -> None:
     """Store the feature matrix together with the totals behind it.
 
     Features alone could not be brought up to date: they are rounded, and a zero may stand for no
     history at all.
     """
+    inputs = feature_table_inputs(exports)
     rows = with_features(labelled_totals(exports)).withColumn("refreshed", F.lit(False))
-    table.replace(rows, *map(Delivery, exports.shards))
+    table.replace(rows, *deliveries_of(inputs))
 
 
 def refresh_feature_table(table: KeyedTable, shard: DataFrame, delivery: Delivery) -> None:
-    """Add a transaction shard to the stored features, without reading any earlier history."""
+    """Add new transactions to the stored features, without reading any earlier history."""
     if table.has_applied(delivery):
         return
-    stored = table.read()
-    totals = _add_transactions(table, shard, Lookup(stored.select(USER, CUTOFF), USER))
+    stored, totals = table.read(), _add_transactions(table, shard, cutoffs=table)
     rows = totals.select(*(c if c in totals.columns else f"stored.{c}" for c in stored.columns))
     table.upsert(with_features(rows).withColumn("refreshed", F.lit(True)), delivery)

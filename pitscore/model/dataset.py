@@ -4,21 +4,27 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitscore.errors import SourceError
-from pitscore.lending.cohort import USER, label, load_cohort
-from pitscore.lending.features import FEATURES, cohort_features
+from pitscore.lending.cohort import USER, label
+from pitscore.lending.features import FEATURES, cohort_features, model_cohort, model_features
 from pitscore.operators.sampling import assign_folds
 from pitscore.operators.skew import Lookup
 from pitscore.runtime import materialize
 from pitscore.sources.exports import Exports
 
+VECTOR = "features"
 # Scheduling a task takes about as long as the learner needs to pass over this many users.
 TASK_OVERHEAD_IN_USERS = 10_000
 MAX_USERS_PER_PARTITION = 1_000_000
+# This session setting fixes the number of tasks of a fit, which otherwise follows from the above.
+FIT_PARTITIONS_SETTING = "spark.pitscore.fitPartitions"
 
 
 @dataclass(frozen=True)
@@ -36,10 +42,16 @@ class Dataset:
     def holdout(self) -> DataFrame:
         return self.rows.where("fold IS NULL")
 
+    @cached_property
+    def train_vectors(self) -> DataFrame:
+        """The training users' ``label``, ``fold`` and feature vector, stored once for many fits."""
+        vectors = with_vectors(self.train, self.features)
+        return materialize(vectors.select(USER, "label", "fold", VECTOR))
+
     def fingerprint(self) -> str:
         """A short text that changes with any training user, label, fold or feature value."""
-        hashes = F.bit_xor(F.xxhash64(USER, "label", "fold", *self.features))
-        return self.train.agg(F.hex(F.coalesce(hashes, F.lit(0)))).first()[0]
+        hashes = F.bit_xor(F.xxhash64(USER, "label", "fold", vector_to_array(F.col(VECTOR))))
+        return self.train_vectors.agg(F.hex(F.coalesce(hashes, F.lit(0)))).first()[0]
 
 
 def cohort_folds(cohort: Lookup) -> DataFrame:
@@ -56,6 +68,15 @@ def within_range(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+
+
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector column that a learner reads."""
+    return assembler(features).transform(within_range(rows, features))
+
+
 def lay_out(rows: DataFrame, users: int) -> DataFrame:
     """Store the rows in an order that depends only on who they are.
 
@@ -64,18 +85,16 @@ def lay_out(rows: DataFrame, users: int) -> DataFrame:
     takes as long as running one.
     """
     balanced = math.sqrt(users / TASK_OVERHEAD_IN_USERS)
-    partitions = math.ceil(max(2, balanced, users / MAX_USERS_PER_PARTITION))
+    default = math.ceil(max(2, balanced, users / MAX_USERS_PER_PARTITION))
+    partitions = int(rows.sparkSession.conf.get(FIT_PARTITIONS_SETTING, str(default)))
     return materialize(rows.repartition(partitions, USER).sortWithinPartitions(USER))
 
 
-def load_dataset(exports: Exports, extra_features: Sequence[str] = ()) -> Dataset:
-    """Build and split the matrix. ``extra_features`` names numeric columns of the advances.
-
-    Only what is named reaches the model, so a column recorded after the decision cannot slip in.
-    """
-    cohort = load_cohort(exports.checked(), extra_features)
+def load_dataset(exports: Exports) -> Dataset:
+    """Build and split the matrix of the 16 features and the layout's extra ones."""
+    cohort = model_cohort(exports.checked())
     if not cohort.count:
         raise SourceError(f"No advance in {exports.layout.folder} has an outcome to learn from")
-    matrix = cohort_features(exports, cohort).fillna(0, list(extra_features))
-    rows = matrix.join(cohort_folds(cohort).drop("label").hint("merge"), USER)
-    return Dataset(lay_out(rows, cohort.count), (*FEATURES, *extra_features))
+    folds = cohort_folds(cohort).drop("label").hint("merge")
+    rows = cohort_features(exports, cohort).join(folds, USER)
+    return Dataset(lay_out(rows, cohort.count), model_features(exports))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitscore.model.trees import RepaymentModel
@@ -54,23 +55,39 @@ def leaf_table(spark: SparkSession, model: RepaymentModel) -> Lookup:
     return Lookup(nodes.groupBy("tree").applyInPandas(leaves, schema), "leaf")
 
 
-def _visited_leaves(model: RepaymentModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per row and ``tree``, with the columns of the leaf that it ends in."""
+def _leaves(model: RepaymentModel, rows: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, and ``leaves``: the number of the leaf reached in each tree."""
     trees = model.trees
     reached = trees.transform(model.vectors(rows), {trees.leafCol: "leaves"})
-    leaf_numbers = vector_to_array(F.col("leaves"))
-    visits = reached.select(*keep, F.posexplode(leaf_numbers).alias("tree", "n"))
+    return reached.select(*keep, vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"))
+
+
+def _visited_leaves(model: RepaymentModel, rows: DataFrame, key: str) -> DataFrame:
+    """One row per key and ``tree``, with the columns of the leaf that it ends in."""
+    visits = _leaves(model, rows, key).select(key, F.posexplode("leaves").alias("tree", "n"))
     leaf = F.expr("shiftleft(bigint(tree), 32) | bigint(n)")
     return leaf_table(rows.sparkSession, model).attach(visits.withColumn("leaf", leaf).drop("n"))
 
 
-def staged_quality(model: RepaymentModel, rows: DataFrame, key: str) -> DataFrame:
-    """The ``average_precision`` on ``rows`` of the model cut off after each number of ``trees``."""
-    so_far = Window.partitionBy(key).orderBy("tree")
-    staged = _visited_leaves(model, rows, [key, "label"]).select(
-        (F.col("tree") + 1).alias("trees"), F.sum("log_odds").over(so_far).alias("score"), "label"
+def staged_quality(model: RepaymentModel, rows: DataFrame) -> DataFrame:
+    """The ``average_precision`` on ``rows`` of the model cut off after each number of ``trees``.
+
+    Each row sums its own leaves, so the first shuffle is already one of counts by score.
+    """
+    leaves = leaf_table(rows.sparkSession, model).rows.select("leaf", "log_odds").toArrow()
+    tree, number = np.divmod(leaves["leaf"].to_numpy(), 2**32)
+    log_odds = np.zeros((tree.max() + 1, number.max() + 1))
+    log_odds[tree, number] = leaves["log_odds"].to_numpy()
+
+    @F.pandas_udf("array<double>")
+    def running_log_odds(reached: pd.Series) -> pd.Series:
+        added = log_odds[np.arange(len(log_odds)), np.stack(reached)]
+        return pd.Series(list(added.cumsum(axis=1)))
+
+    staged = _leaves(model, rows, "label").select(
+        "label", F.posexplode(running_log_odds("leaves")).alias("tree", "score")
     )
-    return score_quality(staged, ["trees"]).select("trees", "average_precision")
+    return score_quality(staged, ["tree"]).selectExpr("tree + 1 AS trees", "average_precision")
 
 
 def staged_loss(model: RepaymentModel, rows: DataFrame) -> list[float]:
@@ -86,7 +103,7 @@ def feature_effects(model: RepaymentModel, rows: DataFrame, key: str) -> DataFra
     For all rows alike, the effects add up to the log-odds of the score less one constant.
     """
     sums = ", ".join(f"sum(effects[{index}])" for index in range(len(model.features)))
-    return _visited_leaves(model, rows, [key]).groupBy(key).agg(F.expr(f"array({sums}) AS effects"))
+    return _visited_leaves(model, rows, key).groupBy(key).agg(F.expr(f"array({sums}) AS effects"))
 
 
 def decline_reasons(model: RepaymentModel, rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -127,3 +144,25 @@ def permuted_quality(model: RepaymentModel, rows: DataFrame, key: str) -> DataFr
         *(f"if(feature = '{name}', donor.{name}, {name}) AS {name}" for name in features),
     )
     return score_quality(model.score(permuted), ["feature"]).select("feature", "average_precision")
+
+
+def mean_scores(
+    model: RepaymentModel, rows: DataFrame, changes: Sequence[tuple[str, float]]
+) -> dict[tuple[str, float] | None, float]:
+    """The mean score with each change, a feature set to a value in all rows, and with none (None).
+
+    All are scored in one pass, leaving out the features that no tree uses. Summing decimals makes
+    equal scores give equal means.
+    """
+    used = [name for name, splits in zip(model.features, model.split_counts()) if splits]
+    variants = [None, *sorted({change for change in changes if change[0] in used})]
+    numbered = rows.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
+
+    def changed(name: str) -> Column:
+        values = [change[1] if change and change[0] == name else None for change in variants]
+        return F.coalesce(F.lit(values).cast("array<double>")[F.col("variant")], name)
+
+    scored = model.score(numbered.withColumns({name: changed(name) for name in used}))
+    mean = F.avg(F.col("score").cast("decimal(22, 20)")).cast("double")
+    means = {variants[n]: score for n, score in scored.groupBy("variant").agg(mean).collect()}
+    return dict.fromkeys(changes, means[None]) | means

@@ -1,24 +1,30 @@
 """Scoring advances with a saved model, the same way in batches and in streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from pitscore.errors import SourceError
 from pitscore.lending.cohort import ADVANCE, USER
-from pitscore.lending.features import FEATURES, advance_features
+from pitscore.lending.features import FEATURES, advance_features, extra_columns
 from pitscore.model.dataset import load_dataset
-from pitscore.model.trees import ModelStore, RepaymentModel
+from pitscore.model.search import Tuning
+from pitscore.model.trees import DEFAULT_SETTINGS, ModelStore, RepaymentModel
 from pitscore.sources.exports import Exports
 
 # One feature of each history is kept beside a score, to show what the model had to go on.
 SHOWN_FEATURES = ("pre_app_count", "last_current_balance", "pre_txn_count")
 
 
-def ensure_model(models: ModelStore, exports: Exports) -> str:
-    """The latest saved version. If there is none, one is fitted on the training users first."""
+def ensure_model(exports: Exports, output: str) -> str:
+    """The latest version saved in the output folder.
+
+    If there is none, one is first fitted on the training users, with the settings and the features
+    that are stored there, if any are.
+    """
+    models, tuning = ModelStore(exports.spark, output), Tuning(exports.spark, output)
     if version := models.latest():
         return version
-    dataset = load_dataset(exports)
-    return models.save(RepaymentModel.fit(dataset.train, dataset.features))
+    dataset = load_dataset(tuning.with_stored_features(exports))
+    settings = tuning.stored_settings() or DEFAULT_SETTINGS
+    return models.save(RepaymentModel.fit(dataset.train, dataset.features, settings))
 
 
 def extra_features(model: RepaymentModel) -> list[str]:
@@ -26,10 +32,13 @@ def extra_features(model: RepaymentModel) -> list[str]:
     return [name for name in model.features if name not in FEATURES]
 
 
-def score_advances(model: RepaymentModel, exports: Exports, advances: DataFrame) -> DataFrame:
-    """Score distinct advances by the features at their own time of decision."""
-    extra = extra_features(model)
-    if lacking := [name for name in extra if name not in advances.columns]:
-        raise SourceError(f"The model needs the columns {', '.join(lacking)} of the advances")
-    scored = model.score(advance_features(exports, advances.fillna(0, extra)))
-    return scored.select(ADVANCE, USER, *SHOWN_FEATURES, "score", "prediction")
+def model_columns(model: RepaymentModel, advances: DataFrame) -> list[Column]:
+    """What the model reads from the advances themselves."""
+    return extra_columns(advances, extra_features(model))
+
+
+def score_advances(model: RepaymentModel, events: DataFrame, advances: DataFrame) -> DataFrame:
+    """Score distinct advances, which hold the ``model_columns``, as of their own decision."""
+    scored = model.score(advance_features(events, advances))
+    shown = *SHOWN_FEATURES, *extra_features(model)
+    return scored.select(ADVANCE, USER, *shown, "score", "prediction")

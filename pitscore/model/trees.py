@@ -6,14 +6,13 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitscore.model.dataset import within_range
+from pitscore.model.dataset import assembler, with_vectors
 from pitscore.operators.metrics import predicted_class
 from pitscore.operators.sampling import SEED
 from pitscore.runtime import shared_folder, small_frame
@@ -52,9 +51,12 @@ class TreeSettings:
         """The settings that are set, by name."""
         return {name: value for name, value in asdict(self).items() if value is not None}
 
-    def classifier(self) -> GBTClassifier:
+    def fit(self, vectors: DataFrame) -> GBTClassificationModel:
+        """Grow the trees on rows that hold a feature vector and a ``label``."""
+        # The learner checkpoints there every ten trees, so a lost executor costs at most ten.
+        shared_folder(vectors.sparkSession)
         regularisers = UNTUNED | self.record()
-        return GBTClassifier(
+        learner = GBTClassifier(
             maxIter=self.n_estimators,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
@@ -65,11 +67,17 @@ class TreeSettings:
             maxBins=regularisers["max_bins"],
             seed=SEED,
         )
+        return learner.fit(vectors)
 
 
 DEFAULT_SETTINGS = TreeSettings()
 
 
+def with_scores(trees: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of repayment, to rows that hold a feature vector."""
+    return trees.transform(vectors).withColumn("score", vector_to_array(F.col("probability"))[1])
+
+
 @dataclass(frozen=True)
 class RepaymentModel:
     """Fitted trees together with the names and the order of the features that they expect."""
@@ -81,11 +89,8 @@ class RepaymentModel:
         cls, rows: DataFrame, features: Sequence[str], settings: TreeSettings = DEFAULT_SETTINGS
     ) -> "RepaymentModel":
         """Fit on ``rows``, of which the learner sees the ``features`` and the ``label`` alone."""
-        # The learner checkpoints there every ten trees, so a lost executor costs at most ten.
-        shared_folder(rows.sparkSession)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        pipeline = Pipeline(stages=[assembler, settings.classifier()])
-        return cls(pipeline.fit(within_range(rows.select("label", *features), features)))
+        trees = settings.fit(with_vectors(rows.select("label", *features), features))
+        return cls(PipelineModel([assembler(features), trees]))
 
     @property
     def features(self) -> list[str]:
@@ -97,24 +102,28 @@ class RepaymentModel:
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the vector column that the trees read."""
-        return self.pipeline.stages[0].transform(within_range(rows, self.features))
+        return with_vectors(rows, self.features)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of repayment, and the 0/1 ``prediction``."""
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        scored = self.trees.transform(self.vectors(rows)).select(*rows.columns, score)
+        scored = with_scores(self.trees, self.vectors(rows)).select(*rows.columns, "score")
         return scored.withColumn("prediction", predicted_class())
 
+    def split_counts(self) -> list[int]:
+        """How many splits use each feature."""
+        splits = Counter(map(int, re.findall(r"If \(feature (\d+)", self.trees.toDebugString)))
+        return [splits[index] for index in range(len(self.features))]
+
     def importances(self, spark: SparkSession, top: int = TOP_FEATURES) -> DataFrame:
         """The features used in the most splits; ``gain_share`` is their share of the gain."""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+)", self.trees.toDebugString)))
+        splits = self.split_counts()
         names, gains = self.features, self.trees.featureImportances.toArray()
         by_use = sorted(range(len(names)), key=lambda index: -splits[index])
         rows = (
             {
                 "feature": names[index],
                 "split_count": splits[index],
-                "total_splits": splits.total(),
+                "total_splits": sum(splits),
                 "importance_rank": rank,
                 "gain_share": gains[index],
             }

@@ -1,11 +1,18 @@
 """Jobs that probe the model: what it relies on, how it ages and how many trees it needs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitscore.functions.times import period_start
 from pitscore.lending.cohort import ADVANCE, CUTOFF, USER, first_advances
-from pitscore.lending.features import FEATURES, cohort_features, features_without
+from pitscore.lending.features import (
+    cohort_features,
+    extra_columns,
+    features_without,
+    model_features,
+)
 from pitscore.lending.histories import HISTORIES
 from pitscore.lending.scores import MODEL, valid_scores
 from pitscore.model import inspection
@@ -13,6 +20,7 @@ from pitscore.model.dataset import lay_out, load_dataset
 from pitscore.model.linear import odds_ratios
 from pitscore.model.trees import DEFAULT_SETTINGS, RepaymentModel, TreeSettings
 from pitscore.model.validation import Experiment, run_experiments
+from pitscore.operators.distributions import exact_percentiles
 from pitscore.operators.metrics import score_quality
 from pitscore.operators.skew import Lookup
 from pitscore.runtime import side_by_side, small_frame
@@ -28,7 +36,7 @@ def boosting_curve(
     model = RepaymentModel.fit(fitted, dataset.features, settings)
     scores, *losses = side_by_side(
         spark,
-        lambda: dict(inspection.staged_quality(model, validation, USER).collect()),
+        lambda: dict(inspection.staged_quality(model, validation).collect()),
         lambda: inspection.staged_loss(model, fitted),
         lambda: inspection.staged_loss(model, validation),
     )
@@ -72,6 +80,40 @@ def permutation_importance(
     return small_frame(spark, rows, schema)
 
 
+def partial_dependence(
+    spark: SparkSession,
+    source: Source,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+    percents: Sequence[int] = range(10, 100, 10),
+) -> DataFrame:
+    """Which way a feature moves the score: its mean if every user had one of the feature's deciles."""
+    dataset = load_dataset(Exports(spark, source))
+    model, grid, users = side_by_side(
+        spark,
+        lambda: RepaymentModel.fit(dataset.train, dataset.features, settings),
+        lambda: exact_percentiles(dataset.rows, dataset.features, percents).collect(),
+        dataset.rows.count,
+    )
+    means = inspection.mean_scores(model, dataset.rows, [(row.feature, row.value) for row in grid])
+    rows = (
+        {
+            "feature": feature,
+            "percentile": percentile,
+            "feature_value": value,
+            "users": users,
+            "mean_score": means[feature, value],
+            "base_score": means[None],
+        }
+        for feature, percentile, value in grid
+    )
+    return small_frame(
+        spark,
+        rows,
+        "feature string, percentile int, feature_value double, users bigint, mean_score double,"
+        " base_score double",
+    )
+
+
 def score_explanations(
     spark: SparkSession, source: Source, settings: TreeSettings = DEFAULT_SETTINGS, reasons: int = 4
 ) -> DataFrame:
@@ -86,7 +128,8 @@ def history_ablation(
 ) -> DataFrame:
     """What each data feed is worth: the holdout score of a model refitted without its features."""
     dataset = load_dataset(Exports(spark, source))
-    variants = {"all": FEATURES} | {f"no_{h.name}": features_without(h) for h in HISTORIES}
+    variants = {"all": dataset.features}
+    variants |= {f"no_{h.name}": features_without(h, dataset.features) for h in HISTORIES}
     experiments = [Experiment(dataset.train, dataset.holdout, f) for f in variants.values()]
     results = dict(zip(variants, run_experiments(experiments, settings)))
     rows = (
@@ -113,7 +156,8 @@ def out_of_time_backtest(
 ) -> DataFrame:
     """For each quarter, fit on the outcomes known before it and judge on its new borrowers."""
     exports = Exports(spark, source).checked()
-    cohort = Lookup(first_advances(exports.advances, exports.dated_labels), USER)
+    extra = extra_columns(exports.advances, exports.layout.extra_features)
+    cohort = Lookup(first_advances(exports.advances, exports.dated_labels, extra), USER)
     known_at = F.when(F.col("labelled_at").isNotNull(), F.greatest(CUTOFF, "labelled_at"))
     dated = cohort_features(exports, cohort).withColumns(
         {
@@ -136,7 +180,7 @@ def out_of_time_backtest(
         Experiment(
             users.where(F.col("known_in") < quarter),
             users.where(F.col("quarter") == quarter),
-            FEATURES,
+            model_features(exports),
         )
         for quarter in train_users
     ]
@@ -185,4 +229,5 @@ def challenger_comparison(
 
 def logistic_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """A linear baseline over all cohort users: how each feature moves the odds of repayment."""
-    return odds_ratios(cohort_features(Exports(spark, source)), FEATURES)
+    exports = Exports(spark, source)
+    return odds_ratios(cohort_features(exports), model_features(exports))

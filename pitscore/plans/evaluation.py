@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from pitscore.functions.money import dollars
 from pitscore.functions.times import month_name, period_start
-from pitscore.lending.cohort import ADVANCE, USER, distinct_advances, label, load_cohort
+from pitscore.lending.cohort import ADVANCE, REPAID, USER, distinct_advances, label, load_cohort
 from pitscore.lending.histories import TRANSACTIONS
-from pitscore.lending.scores import MODEL, head_to_head, load_cases, valid_scores
-from pitscore.operators import calibration, distributions, estimates, metrics, top
+from pitscore.lending.scores import (
+    MODEL,
+    head_to_head,
+    load_cases,
+    scores_with_outcomes,
+    valid_scores,
+)
+from pitscore.operators import calibration, distributions, estimates, metrics, replay, top
 from pitscore.operators.skew import Lookup
 from pitscore.operators.top import APPROVAL_PERCENTS
 from pitscore.runtime import materialize
@@ -27,8 +33,8 @@ FULL_FILE_ROWS = 10
 BASELINE_MONTHS = 3
 
 
-def _cases(spark: SparkSession, source: Source) -> DataFrame:
-    return load_cases(Exports(spark, source))
+def _cases(spark: SparkSession, source: Source, *extra: str) -> DataFrame:
+    return load_cases(Exports(spark, source), *extra)
 
 
 def average_precision(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,8 +77,7 @@ def threshold_for_precision(
 
 def top_fraction(spark: SparkSession, source: Source, fraction: float = 0.7) -> DataFrame:
     """The best-scored share of each model's cases, with their exact ranks."""
-    cases = _cases(spark, source).drop("scored_at")
-    return top.top_rows(cases, [MODEL], ADVANCE, fraction).selectExpr(
+    return top.top_rows(_cases(spark, source), [MODEL], ADVANCE, fraction).selectExpr(
         MODEL, ADVANCE, "score", "rank AS score_rank", "label"
     )
 
@@ -107,9 +112,33 @@ def approval_exposure(
     return top.top_totals(priced, [MODEL], ADVANCE, ["lent", "unpaid", "unpriced"], percents)
 
 
+def approval_policy_replay(
+    spark: SparkSession, source: Source, percents: Sequence[int] = APPROVAL_PERCENTS
+) -> DataFrame:
+    """Set each month's top-K thresholds from the outcomes known by then, and see how they did.
+
+    Precision at K picks its threshold with hindsight. This shows the repayment rate that a lender
+    could expect at the start of a month beside the one that the month's approvals then had.
+    """
+    exports = Exports(spark, source).checked("scores", "dated_labels")
+    dated = exports.scores.dropna(subset="scored_at")
+    later = F.when(F.col("labelled_at").isNotNull(), F.greatest("scored_at", "labelled_at"))
+    decisions = scores_with_outcomes(dated, exports.dated_labels, ["scored_at"], "left").select(
+        MODEL,
+        "score",
+        F.col(REPAID).cast("int").alias("label"),
+        period_start(F.col("scored_at"), "month").alias("period"),
+        period_start(later, "month").alias("known_after"),
+    )
+    replayed = replay.replay_top_shares(decisions, MODEL, percents)
+    month = month_name(F.col("period"))
+    return replayed.withColumn("period", month).withColumnRenamed("period", "score_month")
+
+
 def monthly_score_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Each model's ranking quality by month of scoring, to see it decay."""
-    cases = _cases(spark, source).withColumn("month", period_start(F.col("scored_at"), "month"))
+    month = period_start(F.col("scored_at"), "month")
+    cases = _cases(spark, source, "scored_at").withColumn("month", month)
     return metrics.score_quality(cases, [MODEL, "month"]).select(
         MODEL,
         month_name(F.col("month")).alias("score_month"),

@@ -158,3 +158,29 @@ SELECT model_name, least(floor(score * 10), 9)::INTEGER AS band, count(*) AS cas
     avg(pow(score - label, 2)) AS brier
 FROM scored GROUP BY ALL
 """
+
+APPROVAL_POLICY_REPLAY_SQL = """
+WITH decided AS (
+    SELECT model_name, scored_at, labelled_at, score, repaid_full_30d::INTEGER AS label,
+        date_trunc('month', scored_at) AS month
+    FROM (SELECT DISTINCT * FROM score_log) LEFT JOIN (SELECT DISTINCT * FROM loan_labels)
+        USING (advance_id)
+    WHERE score >= 0 AND score <= 1 AND NOT isnan(score) AND scored_at IS NOT NULL),
+known AS (
+    SELECT model_name, months.month, score, count(*) OVER whole AS known_cases,
+        row_number() OVER (whole ORDER BY score DESC) AS place,
+        avg(label) OVER (whole ORDER BY score DESC) AS expected_precision
+    FROM (SELECT DISTINCT model_name, month FROM decided) months JOIN decided USING (model_name)
+    WHERE scored_at < months.month AND labelled_at < months.month
+    WINDOW whole AS (PARTITION BY model_name, months.month)),
+policies AS (
+    SELECT model_name, month, k_percent, known_cases, score AS threshold, expected_precision
+    FROM (SELECT *, unnest(range(10, 95, 5))::INTEGER AS k_percent FROM known)
+    WHERE place = floor(known_cases * (k_percent / 100::DOUBLE)))
+SELECT model_name, strftime(month, '%Y-%m') AS score_month, k_percent, known_cases, threshold,
+    expected_precision, count(*) AS decisions,
+    count(*) FILTER (WHERE score >= threshold) AS approved,
+    count(label) FILTER (WHERE score >= threshold) AS approved_labelled,
+    avg(label) FILTER (WHERE score >= threshold) AS realised_precision
+FROM policies JOIN decided USING (model_name, month) GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitscore.functions.money import cents, inflow, outflow
+from pitscore.functions.money import inflow, money_sum, outflow
 from pitscore.functions.times import age_days
 from pitscore.lending.cohort import (
     ADVANCE,
@@ -20,6 +20,7 @@ from pitscore.lending.features import (
     advance_features,
     cohort_features,
     cohort_totals,
+    history_events,
 )
 from pitscore.lending.histories import (
     APPLICATIONS,
@@ -40,9 +41,11 @@ LOOKBACK_DAYS = (7, 30, 90)
 def feature_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The model-ready table: each user's first labelled advance, its label and 16 features.
 
-    It is stored as ``feature_matrix`` in the output folder, in place of an earlier one.
+    The layout's extra features follow. It is stored as ``feature_matrix`` in the output folder, in
+    place of an earlier one.
     """
-    matrix = cohort_features(Exports(spark, source)).select(*MATRIX_COLUMNS)
+    exports = Exports(spark, source)
+    matrix = cohort_features(exports).select(*MATRIX_COLUMNS, *exports.layout.extra_features)
     table = StoredTable(spark, f"{output_folder(spark, output)}/feature_matrix")
     return table.replace(matrix).read()
 
@@ -87,7 +90,7 @@ def prior_transactions(spark: SparkSession, source: Source) -> DataFrame:
 def every_advance_features(spark: SparkSession, source: Source) -> DataFrame:
     """The 16 features at every advance's own decision, labelled or not, first or not."""
     exports = Exports(spark, source).checked("advances", "applications", "balances", "transactions")
-    return advance_features(exports, decided_advances(exports.advances))
+    return advance_features(history_events(exports), decided_advances(exports.advances))
 
 
 def advance_balance_asof(spark: SparkSession, source: Source) -> DataFrame:
@@ -132,7 +135,7 @@ def lookback_cash_flow(
         .selectExpr(USER, f"stack({len(lookbacks)}, {by_lookback}) AS (lookback_days, totals)")
         .select(USER, "lookback_days", "totals.*")
     )
-    return totals.fillna(0).withColumns({s: cents(s) for s in ("inflow_sum", "outflow_sum")})
+    return totals.fillna(0)
 
 
 def _lookback_totals(days: int) -> Column:
@@ -145,7 +148,7 @@ def _lookback_totals(days: int) -> Column:
     )
     return F.struct(
         F.expr(f"count_if(has_id AND {within}) AS txn_count"),
-        F.expr(f"sum(inflow) FILTER (WHERE {within}) AS inflow_sum"),
-        F.expr(f"sum(outflow) FILTER (WHERE {within}) AS outflow_sum"),
+        money_sum(F.expr(f"if({within}, inflow, 0)")).alias("inflow_sum"),
+        money_sum(F.expr(f"if({within}, outflow, 0)")).alias("outflow_sum"),
         F.expr(f"bigint({active_days}) AS active_days"),
     )

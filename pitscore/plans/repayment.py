@@ -1,15 +1,16 @@
 """The whole job: from raw exports through features, tuning and fitting to the holdout report."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitscore.errors import SourceError
 from pitscore.lending.cohort import USER
 from pitscore.model.dataset import Dataset, load_dataset
-from pitscore.model.proposals import QUICK_BUDGET, RandomSearch
+from pitscore.model.proposals import AdaptiveSearch, RandomSearch
 from pitscore.model.search import Tuning, best_trial
-from pitscore.model.trees import DEFAULT_SETTINGS, ModelStore, RepaymentModel, TreeSettings
+from pitscore.model.trees import ModelStore, RepaymentModel, TreeSettings
 from pitscore.operators.metrics import class_measures, score_quality
 from pitscore.operators.rows import stack
 from pitscore.operators.top import top_precision
@@ -17,34 +18,36 @@ from pitscore.runtime import materialize, output_folder, side_by_side, small_fra
 from pitscore.sources.exports import Exports, Source
 from pitscore.sources.tables import StoredTable
 
-QUICK_SEARCH = RandomSearch(QUICK_BUDGET)
+FULL_SEARCH = AdaptiveSearch()
 
 
 def repayment_model_run(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    strategy: RandomSearch = QUICK_SEARCH,
+    strategy: RandomSearch = FULL_SEARCH,
     retune: bool = False,
-    extra_features: Sequence[str] = (),
 ) -> DataFrame:
     """Build the features, tune unless settings are stored, fit, and report on the holdout.
 
     The output folder gets the ``tuning`` records, the ``model`` and the ``report``, which is also
     returned: one ``figure`` per ``section`` and ``item``. Stored settings are reused even if the
-    data has changed, until ``retune`` asks for a new search. The default search is a small one;
-    ``RandomSearch()`` and ``AdaptiveSearch()`` have the full budget.
+    data has changed, until ``retune`` asks for a new search. The extra features stored with them
+    stay in use until the layout names others. The default search has 150 trials.
     """
     output = output_folder(spark, output)
-    dataset = load_dataset(Exports(spark, source), extra_features)
-
     tuning = Tuning(spark, output)
+    exports = tuning.with_stored_features(Exports(spark, source))
+    dataset = load_dataset(exports)
+
     settings = None if retune else tuning.stored_settings()
     search = {"trials": 0}
     if settings is None:
         trials = tuning.search(dataset, strategy)
         best = best_trial(trials)
         settings, search = best.settings, {"trials": len(trials), "best_score": best.mean_score}
+    elif tuple(exports.layout.extra_features) != tuning.stored_extra_features():
+        tuning.store_settings(settings, dataset.features)
 
     model = RepaymentModel.fit(dataset.train, dataset.features, settings)
     _, measured = side_by_side(
@@ -61,13 +64,18 @@ def repayment_model_rerun(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    fallback: TreeSettings = DEFAULT_SETTINGS,
+    settings: TreeSettings | None = None,
 ) -> DataFrame:
-    """Run the whole job without a search: with the stored settings, or else store ``fallback``."""
+    """Run the whole job without a search, on the stored settings and features.
+
+    ``settings``, if given, are stored first. With none given and none stored, the job stops.
+    """
     output = output_folder(spark, output)
     tuning = Tuning(spark, output)
+    if settings is not None:
+        tuning.store_settings(settings, tuning.stored_extra_features())
     if tuning.stored_settings() is None:
-        tuning.store_settings(fallback)
+        raise SourceError(f"No settings are stored in {tuning.folder}: run a search first")
     return repayment_model_run(spark, source, output)
 
 

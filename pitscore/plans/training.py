@@ -5,8 +5,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from pitscore.lending.cohort import ADVANCE, USER, decided_advances, distinct_labels, load_cohort
+from pitscore.lending.features import history_events
 from pitscore.model.dataset import cohort_folds, load_dataset
-from pitscore.model.serving import ensure_model, extra_features, score_advances
+from pitscore.model.serving import ensure_model, model_columns, score_advances
 from pitscore.model.trees import DEFAULT_SETTINGS, ModelStore, RepaymentModel, TreeSettings
 from pitscore.model.validation import cross_validate
 from pitscore.runtime import output_folder, small_frame
@@ -83,10 +84,8 @@ def score_unlabelled_advances(
     The model is loaded from the output folder. If none is saved there, one is fitted and saved.
     """
     exports, output = Exports(spark, source), output_folder(spark, output)
-    models = ModelStore(spark, output)
-    model = models.load(ensure_model(models, exports))
-    unlabelled = decided_advances(exports.advances, extra_features(model)).join(
-        distinct_labels(exports.labels), ADVANCE, "left_anti"
-    )
+    model = ModelStore(spark, output).load(ensure_model(exports, output))
+    advances = decided_advances(exports.advances, model_columns(model, exports.advances))
+    unlabelled = advances.join(distinct_labels(exports.labels), ADVANCE, "left_anti")
     table = StoredTable(spark, f"{output}/advance_scores")
-    return table.replace(score_advances(model, exports, unlabelled)).read()
+    return table.replace(score_advances(model, history_events(exports), unlabelled)).read()

@@ -1,7 +1,6 @@
 """Jobs that keep stored tables current. Run again on the same output, each does what is left."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,19 +44,22 @@ def monthly_feature_backfill(
 def feature_table_refresh(
     spark: SparkSession, source: Source, output: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Build ``feature_table`` from the first shard, then merge in each shard that it lacks.
+    """Build ``feature_table`` from the first shard, then merge in the shard files that it lacks.
 
-    ``refreshed`` marks the users whom a later shard changed. The cohort stays as it was until a
-    ``rebuild`` starts the table afresh.
+    ``refreshed`` marks the users whom merged files changed. The table is built afresh if a merged
+    file has changed or gone, if any export but the shards has changed, or on a ``rebuild``.
     """
     exports = Exports(spark, source)
     table = KeyedTable(spark, f"{output_folder(spark, output)}/feature_table", USER)
+    inputs = stored.feature_table_inputs(exports)
+    table.start_over_unless_within(inputs)
+    if others := table.differing_inputs(inputs) - set(exports.present_shards):
+        table.start_over(f"there are new files of {', '.join(sorted(others))}")
     if rebuild or not table.exists():
-        first = exports.present_shards[0]
-        first_only = replace(exports.layout, shards=(first,), feature_table=None)
-        stored.build_feature_table(table, Exports(spark, first_only))
-    for name, shard in exports.shards.items():
-        stored.refresh_feature_table(table, shard, Delivery(name))
+        first = tuple(exports.present_shards[:1])
+        stored.build_feature_table(table, exports.with_layout(shards=first, feature_table=None))
+    for rows, delivery in stored.unapplied_shards(table, exports):
+        stored.refresh_feature_table(table, rows, delivery)
     return table.read().select(*MATRIX_COLUMNS, "refreshed")
 
 
@@ -69,18 +71,21 @@ def cohort_upsert(
 ) -> DataFrame:
     """Apply the outcomes to the stored ``cohort`` one delivery at a time.
 
-    A late outcome of an earlier advance replaces the user's row. Deliveries that were applied are
-    skipped until the export of outcomes has grown.
+    A late outcome of an earlier advance replaces the user's row. A delivery is skipped only if it
+    was applied from the very files that are there now. If one of those has changed or gone, an
+    outcome may have been withdrawn, so the cohort is built afresh.
     """
     exports = Exports(spark, source)
     table = KeyedTable(spark, f"{output_folder(spark, output)}/cohort", USER)
+    inputs = exports.manifests(exports.layout.advances, exports.layout.labels)
+    exported = {name + part: stamp for name in inputs for part, stamp in inputs[name].items()}
+    days = {f"outcomes before {day}": day for day in sorted(delivery_days)} | {"the rest": None}
+    table.start_over_unless_within(dict.fromkeys(days, exported))
     advances, waiting = decided_advances(exports.advances), exports.dated_labels
-    exported = waiting.count()
-    for day in (*sorted(delivery_days), None):
+    for name, day in days.items():
         due = (F.col("labelled_at") < day).eqNullSafe(True) if day else F.lit(True)
-        delivery = Delivery(f"outcomes before {day}" if day else "remaining outcomes", exported)
         labelled = advances.join(distinct_labels(waiting.where(due)), ADVANCE)
-        stored.update_cohort(table, labelled, delivery)
+        stored.update_cohort(table, labelled, Delivery(name, exported))
         waiting = waiting.where(~due)
     return table.read()
 
@@ -90,12 +95,20 @@ def merge_transaction_shards(
 ) -> DataFrame:
     """Merge the shards in turn into a ``ledger`` with the last delivered version of each id.
 
-    Rows without an id are kept in ``ledger_quarantine``.
+    Rows without an id are kept in ``ledger_quarantine``. A later run merges the files that are new,
+    and builds both tables afresh if a merged file has changed or gone.
     """
     exports, output = Exports(spark, source), output_folder(spark, output)
     ledger = KeyedTable(spark, f"{output}/ledger", "id")
     quarantine = StoredTable(spark, f"{output}/ledger_quarantine")
-    for name, shard in exports.shards.items():
-        number = exports.layout.shards.index(name) + 1
-        stored.update_ledger(ledger, quarantine, shard, number, Delivery(name))
+
+    def due(table: StoredTable) -> Iterator[tuple[DataFrame, Delivery]]:
+        table.start_over_unless_within(exports.manifests(*exports.present_shards))
+        for rows, delivery in stored.unapplied_shards(table, exports):
+            yield stored.ledger_rows(rows, exports.layout.shards.index(delivery.name) + 1), delivery
+
+    for rows, delivery in due(quarantine):
+        quarantine.append(rows.where("id IS NULL"), delivery)
+    for rows, delivery in due(ledger):
+        stored.update_ledger(ledger, rows, delivery)
     return ledger.read()

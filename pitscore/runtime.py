@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared folder and small helpers for running jobs on both."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -11,6 +12,8 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -55,7 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """The caller's output folder, or else a new one inside the shared folder."""
-    return str(output or f"{shared_folder(spark)}/pitscore-{uuid.uuid4().hex}").rstrip("/")
+    if not output:
+        output = f"{shared_folder(spark)}/pitscore-{uuid.uuid4().hex}"
+        log.info("No output folder was given, so this job writes to %s", output)
+    return str(output).rstrip("/")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Lazy, checked access to the lender's Parquet exports, as tables and as file streams."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from pitscore.errors import SourceError
 from pitscore.operators.rows import stack
 from pitscore.runtime import in_parallel
 from pitscore.sources import files, schemas
+from pitscore.sources.files import Manifest
 from pitscore.sources.schemas import TableSchema
 
 log = logging.getLogger(__name__)
@@ -25,6 +28,13 @@ class Layout:
 
     ``feature_table`` is the path of a stored feature table. With it, the jobs over the cohort's
     features take them from there instead of reading all histories again.
+
+    ``extra_features`` names numeric columns of the advances that the model is to use as well. Only
+    what is named reaches it, so a column recorded after the decision cannot slip in.
+
+    ``time_formats`` gives the Spark datetime format of times that are stored as text other than
+    ISO, by the name of the export, or by ``export.column`` for a single column. ``elsewhere`` gives
+    the folder of each export that is not in ``folder``.
     """
 
     folder: str
@@ -40,9 +50,21 @@ class Layout:
         "bank_transactions_4",
     )
     feature_table: str | None = None
+    extra_features: tuple[str, ...] = ()
+    time_formats: Mapping[str, str] = field(default_factory=dict)
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
+
+    def folder_of(self, name: str) -> str:
+        return self.elsewhere.get(name, self.folder)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder_of(name)}/{name}.parquet"
+
+    def formats_of(self, name: str, columns: Iterable[str]) -> dict[str, str]:
+        """The time format of each of an export's columns for which one is given."""
+        common = self.time_formats.get(name)
+        given = {column: self.time_formats.get(f"{name}.{column}", common) for column in columns}
+        return {column: time_format for column, time_format in given.items() if time_format}
 
 
 # What every job takes as its input: a folder with the usual names, or a layout with others.
@@ -62,6 +84,9 @@ class _Reader:
             raise SourceError(f"Required source {name} is missing: {path}")
         return path
 
+    def _conform(self, rows: DataFrame, name: str, schema: TableSchema) -> DataFrame:
+        return schema.conform(rows, name, self.layout.formats_of(name, schema.columns))
+
     @cached_property
     def present_shards(self) -> list[str]:
         """The listed transaction shards that exist. Warns of the others, and fails if none does."""
@@ -79,8 +104,40 @@ class _Reader:
 class Exports(_Reader):
     """The exports as tables. Each is opened and checked at first use; no row is read for it."""
 
-    def _read(self, name: str, schema: TableSchema) -> DataFrame:
-        return schema.conform(self.spark.read.parquet(self._required_path(name)), name)
+    def __init__(self, spark: SparkSession, source: Source):
+        super().__init__(spark, source)
+        self._listed: dict[str, Manifest] = {}
+
+    def _read(self, name: str, schema: TableSchema, leave_out: Collection[str] = ()) -> DataFrame:
+        path = self._required_path(name)
+        parts = [path + part for part in self._listed.get(name, [""]) if part not in leave_out]
+        reader = self.spark.read if parts == [path] else self.spark.read.option("basePath", path)
+        return self._conform(reader.parquet(*parts), name, schema)
+
+    def manifests(self, *names: str) -> dict[str, Manifest]:
+        """The files of these exports. Tables opened from now on hold just those, whatever lands."""
+
+        def listing(name: str) -> Manifest:
+            return self._listed.get(name) or files.manifest(self.spark, self._required_path(name))
+
+        found = dict(zip(names, in_parallel(self.spark, listing, names)))
+        self._listed |= found
+        return found
+
+    def history_manifests(self) -> dict[str, Manifest]:
+        """The files of all exports that features are drawn from."""
+        return self.manifests(self.layout.applications, self.layout.balances, *self.present_shards)
+
+    def shard_without(self, name: str, parts: Collection[str]) -> DataFrame:
+        """A shard, less some of the files in its manifest."""
+        self.manifests(name)
+        return self._read(name, schemas.TRANSACTIONS, parts)
+
+    def with_layout(self, **changes: object) -> "Exports":
+        """The same exports, and the same listed files, under a layout with some changes."""
+        changed = Exports(self.spark, replace(self.layout, **changes))
+        changed._listed |= self._listed
+        return changed
 
     def checked(self, *tables: str) -> "Exports":
         """Open these tables, or all that features need, so that a bad one stops the job early."""
@@ -132,32 +189,48 @@ class Exports(_Reader):
 
 
 class ExportStreams(_Reader):
-    """The exports as streams of arriving files, read with their declared schemas."""
+    """The exports as streams of arriving files, with the declared columns.
+
+    Files are read in the types of those that have arrived by the start, and converted as in batch
+    jobs. An export with no file yet is expected in the declared types.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, files_per_batch: int | None = None):
         super().__init__(spark, source)
         self.options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def _watch(self, name: str, schema: TableSchema) -> DataFrame:
+        types = schema.declared(self.layout.formats_of(name, schema.columns))
+        if files.exists(self.spark, self.layout.path(name)):
+            types |= self._arrived_types(name, schema)
+        reader = self.spark.readStream.schema(StructType([StructField(*t) for t in types.items()]))
         # As a glob, the path may be a folder, a single file or not there yet.
-        pattern = self.layout.path(f"{{{name}}}")
-        reader = self.spark.readStream.schema(schema.declared).options(**self.options)
-        return reader.parquet(pattern)
+        pattern = f"{self.layout.folder_of(name)}/{{{name}}}.parquet"
+        rows = reader.options(**self.options).parquet(pattern)
+        for alias, column in schema.aliases.items():
+            if types[alias] == types[column]:
+                rows = rows.withColumn(column, F.coalesce(column, alias))
+        return self._conform(rows, name, schema)
 
     def _watch_required(self, name: str, schema: TableSchema) -> DataFrame:
-        self._check(name, schema)
+        self._required_path(name)
         return self._watch(name, schema)
 
-    def _check(self, name: str, schema: TableSchema) -> None:
-        """A wrong type fails the stream, but a missing column would silently be read as nulls."""
+    def _arrived_types(self, name: str, schema: TableSchema) -> dict[str, DataType]:
+        """The types in the files so far. They are checked, as a stream reads a lack as nulls."""
         try:
-            arrived = self.spark.read.parquet(self._required_path(name))
+            arrived = self.spark.read.parquet(self.layout.path(name))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             log.info("No file of %s has arrived yet", name)
-        else:
-            schema.require_columns(arrived, name)
+            return {}
+        self._conform(arrived, name, schema)
+        types = {column.name: column.dataType for column in arrived.schema}
+        for alias, column in schema.aliases.items():
+            either = types.get(column) or types[alias]
+            types = {alias: either, column: either} | types
+        return types
 
     @property
     def advances(self) -> DataFrame:
@@ -165,11 +238,13 @@ class ExportStreams(_Reader):
 
     @property
     def labels(self) -> DataFrame:
-        return self._watch_required(self.layout.labels, schemas.LABELS)
+        schema = schemas.LABELS
+        return self._watch_required(self.layout.labels, schema).select(*schema.columns)
 
     @property
     def dated_labels(self) -> DataFrame:
-        return self._watch_required(self.layout.labels, schemas.DATED_LABELS)
+        schema = schemas.DATED_LABELS
+        return self._watch_required(self.layout.labels, schema).select(*schema.columns)
 
     @property
     def balances(self) -> DataFrame:
@@ -177,7 +252,10 @@ class ExportStreams(_Reader):
 
     @property
     def transactions(self) -> DataFrame:
-        """All listed shards, matched by column name. Absent ones join in once they appear."""
-        for name in self.present_shards:
-            self._check(name, schemas.TRANSACTIONS)
-        return self._watch(",".join(self.layout.shards), schemas.TRANSACTIONS)
+        """All listed shards with the name of their ``shard``. Absent ones join in as they appear."""
+        present, schema = self.present_shards, schemas.TRANSACTIONS
+        log.info("Following the shards %s", ", ".join(present))
+        return stack(
+            self._watch(name, schema).select(F.lit(name).alias("shard"), *schema.columns)
+            for name in self.layout.shards
+        )

@@ -6,6 +6,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The size and time of last change of each of some files, by name.
+Manifest = dict[str, str]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,6 +35,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def manifest(spark: SparkSession, path: str) -> Manifest:
+    """The data files at or under ``path``, each named by what follows ``path``. None is opened."""
+    system, location = _locate(spark, path)
+    root = system.makeQualified(location).toString()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    stamps = listing.selectExpr("path", "length || '@' || unix_millis(modificationTime)")
+    return {file.removeprefix(root): stamp for file, stamp in sorted(stamps.collect())}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

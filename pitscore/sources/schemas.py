@@ -1,6 +1,6 @@
 """The columns that the jobs need from each export, and the stored types they accept."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from pitscore.errors import SourceError
 from pitscore.functions.money import finite
+from pitscore.functions.times import after_epoch, utc_from_text
 
 
 @dataclass(frozen=True)
@@ -21,14 +22,9 @@ class Kind:
     converted: Mapping[type, Callable[[Column], Column]] = field(default_factory=dict)
 
 
-def _after_epoch(microseconds: Column) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", microseconds, epoch)
-
-
-def _time_from_text(text: Column) -> Column:
+def _time_from_text(text: Column, time_format: str | None) -> Column:
     problem = F.raise_error(F.concat(F.lit("Malformed time: "), text))
-    return F.when(F.trim(text) != "", F.coalesce(text.try_cast("timestamp_ntz"), problem))
+    return F.when(F.trim(text) != "", F.coalesce(utc_from_text(F.trim(text), time_format), problem))
 
 
 KEY = Kind(
@@ -42,13 +38,12 @@ KEY = Kind(
     },
 )
 TIME = Kind(
-    "a timestamp, a date or ISO text",
+    "a timestamp, a date or text",
     T.TimestampNTZType(),
     converted={
         T.DateType: lambda day: day.cast("timestamp_ntz"),
-        T.StringType: _time_from_text,
-        T.TimestampType: lambda instant: _after_epoch(F.unix_micros(instant)),
-        T.LongType: lambda nanos: _after_epoch(F.call_function("div", nanos, F.lit(1000))),
+        T.TimestampType: lambda instant: after_epoch(F.unix_micros(instant)),
+        T.LongType: lambda nanos: after_epoch(F.call_function("div", nanos, F.lit(1000))),
     },
 )
 NUMBER = Kind(
@@ -76,28 +71,31 @@ class TableSchema:
     def columns(self) -> dict[str, Kind]:
         return {**self.required, **self.optional}
 
-    @property
-    def declared(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(name, kind.declared) for name, kind in self.columns.items()]
-        )
-
-    def require_columns(self, frame: DataFrame, source: str) -> None:
-        """Raise ``SourceError``, naming them, if required columns are missing."""
-        if missing := [name for name in self.required if name not in frame.columns]:
-            raise SourceError(f"Source {source} lacks the columns {', '.join(missing)}")
+    def declared(self, times_as_text: Collection[str] = ()) -> dict[str, T.DataType]:
+        """The type of each column, under all of its names."""
+        types = {
+            name: T.StringType() if kind is TIME and name in times_as_text else kind.declared
+            for name, kind in self.columns.items()
+        }
+        return types | {alias: types[name] for alias, name in self.aliases.items()}
+
+    def conform(self, frame: DataFrame, source: str, time_formats: Mapping[str, str]) -> DataFrame:
+        """Check and convert the known columns. Absent optional ones are null; others stay.
 
-    def conform(self, frame: DataFrame, source: str) -> DataFrame:
-        """Check and convert the known columns. Absent optional ones are null; others stay."""
+        ``time_formats`` has the format of each time column whose text is not ISO.
+        """
         for alias, name in self.aliases.items():
             if alias in frame.columns and name not in frame.columns:
                 frame = frame.withColumnRenamed(alias, name)
-        self.require_columns(frame, source)
         stored = {column.name: column.dataType for column in frame.schema}
+        if missing := [name for name in self.required if name not in stored]:
+            raise SourceError(f"Source {source} lacks the columns {', '.join(missing)}")
         changes = {}
         for name, kind in self.columns.items():
             if name not in stored:
                 changes[name] = F.lit(None).cast(kind.declared.simpleString())
+            elif kind is TIME and isinstance(stored[name], T.StringType):
+                changes[name] = _time_from_text(F.col(name), time_formats.get(name))
             elif stored[name] != kind.declared and not isinstance(stored[name], kind.kept):
                 changes[name] = _convert(source, name, stored[name], kind)
         return frame.withColumns(changes) if changes else frame

@@ -5,31 +5,45 @@ lists the folders now making up the table. A job that stops half-way leaves the
 nothing is ever deleted: clearing out versions that are no longer listed is left to the owner.
 """
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitscore.operators.rows import last_per_key, stack
 from pitscore.operators.skew import Lookup
+from pitscore.runtime import materialize_and_measure
 from pitscore.sources import files
+from pitscore.sources.files import Manifest
 from pitscore.sources.journal import Journal, Record
 
-# The sets of changes on top of a keyed table are merged once there are this many.
+log = logging.getLogger(__name__)
+
+# The newer folders of a table are merged once there are more than this many.
 MAX_CHANGE_SETS = 8
+# A folder of a clustered table is cut into buckets of up to about this session setting's rows.
+BUCKET_ROWS_SETTING = "spark.pitscore.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
+_MOST_BUCKETS = 2**16
 
 
 class Delivery(NamedTuple):
     """Names the input behind a change, so that it is applied once however often it is sent.
 
-    Inputs that keep coming, such as the batches of a stream, share a name and count upward.
+    Inputs that keep coming share a name. Their ``extent`` is the number of a stream's batch, or
+    the manifest of all files that the table holds once the change is made.
     """
 
     name: str
-    number: int = 0
+    extent: int | Manifest = 0
+
+
+def deliveries_of(manifests: Mapping[str, Manifest]) -> list[Delivery]:
+    return [Delivery(name, manifest) for name, manifest in manifests.items()]
 
 
 class StoredTable:
@@ -39,19 +53,42 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._versions = Journal(spark, f"{path}/_versions")
+        self._starting_over = False
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return "schema" in self._current()
 
     def has_applied(self, delivery: Delivery) -> bool:
-        return self._current()["applied"].get(delivery.name, -1) >= delivery.number
+        held = self._current()["applied"].get(delivery.name)
+        if isinstance(held, int) and isinstance(delivery.extent, int):
+            return held >= delivery.extent
+        return held == delivery.extent
+
+    def applied_files(self, name: str) -> Manifest:
+        """The files that the table holds of the input with this name."""
+        return self._current()["applied"].get(name, {})
+
+    def differing_inputs(self, manifests: Mapping[str, Manifest]) -> set[str]:
+        """The names of the inputs of which the table does not hold exactly these files."""
+        held = self._current()["applied"]
+        return {name for name in {*held, *manifests} if held.get(name) != manifests.get(name)}
+
+    def start_over_unless_within(self, manifests: Mapping[str, Manifest]) -> None:
+        """Start over if a file that the table holds is not among these, or has changed since."""
+        for name, held in self._current()["applied"].items():
+            if not isinstance(held, dict) or not held.items() <= manifests.get(name, {}).items():
+                self.start_over(f"files of {name} have changed or gone")
+                return
+
+    def start_over(self, reason: str) -> None:
+        """Act as if nothing were stored. Other readers see the old table until the next change."""
+        if self.exists():
+            log.warning("Rebuilding %s: %s", self.path, reason)
+        self._starting_over = True
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
-        current = self._versions.latest()
-        if current is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._assemble(StructType.fromJson(current["schema"]), current["folders"])
+        return self._assemble(*self._contents())
 
     def replace(self, rows: DataFrame, *deliveries: Delivery) -> "StoredTable":
         """Make ``rows`` the table's whole content, and these the only deliveries it holds."""
@@ -62,14 +99,35 @@ class StoredTable:
         """Add ``rows``, unless the table already holds their delivery."""
         if not self.has_applied(delivery):
             current = self._current()
-            folders = [*current["folders"], self._write(rows)]
+            folders = self._compact(rows.schema, [*current["folders"], self._write(rows)])
             self._publish(rows.schema, folders, current["applied"] | dict([delivery]))
 
+    def _compact(self, schema: StructType, folders: list[str]) -> list[str]:
+        """Merge from the first folder that the later ones have outgrown.
+
+        A row is thus rewritten only when its folder at least doubles, and few folders remain.
+        """
+        if len(folders) > MAX_CHANGE_SETS:
+            sizes = [files.size(self.spark, f"{self.path}/{folder}") for folder in folders]
+            for kept, size in enumerate(sizes):
+                if size <= sum(sizes[kept + 1 :]):
+                    merged = self._assemble(schema, folders[kept:]).hint("rebalance")
+                    return [*folders[:kept], self._write(merged)]
+        return folders
+
     def _current(self) -> Record:
-        return self._versions.latest() or {"folders": [], "applied": {}}
+        stored = None if self._starting_over else self._versions.latest()
+        return stored or {"folders": [], "applied": {}}
+
+    def _contents(self) -> tuple[StructType, list[str]]:
+        current = self._current()
+        if "schema" not in current:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return StructType.fromJson(current["schema"]), current["folders"]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self._scan(schema, folders)
@@ -79,46 +137,86 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _publish(self, schema: StructType, folders: list[str], applied: dict[str, int]) -> None:
+    def _publish(self, schema: StructType, folders: list[str], applied: Record) -> None:
         self._versions.add({"schema": schema.jsonValue(), "folders": folders, "applied": applied})
+        self._starting_over = False
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, where an update writes only the rows that it changes."""
+class ClusteredTable(StoredTable):
+    """A table whose large folders are cut into buckets by key, so that few keys cost few files."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         super().__init__(spark, path)
         self.key = key
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The rows of those buckets that can hold one of the ``keys``. No other is opened."""
+        schema, folders = self._contents()
+        counts = [int(folder.partition("-")[2] or 1) for folder in folders]
+        if max(counts) == 1:
+            return self._assemble(schema, folders)
+        key = F.col(self.key).try_cast(schema[self.key].dataType)
+        slots = [slot for (slot,) in keys.select(_bucket(key, max(counts))).distinct().collect()]
+
+        def touched(folder: str, count: int) -> list[str]:
+            if count == 1:
+                return [folder]
+            wanted = {f"bucket={slot % count}" for slot in slots}
+            written = files.list_names(self.spark, f"{self.path}/{folder}")
+            return [f"{folder}/{name}" for name in written if name in wanted]
+
+        return self._overlay(schema, list(map(touched, folders, counts)))
+
+    def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self._overlay(schema, [[folder] for folder in folders])
+
+    def _overlay(self, schema: StructType, layers: list[list[str]]) -> DataFrame:
+        """The rows in some parts of each folder, oldest first."""
+        return self._scan(schema, sum(layers, []))
+
+    def _write(self, rows: DataFrame) -> str:
+        rows, seen = materialize_and_measure(rows, rows=F.count("*"))
+        per_bucket = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        count = min(2 ** (seen["rows"] // per_bucket).bit_length(), _MOST_BUCKETS)
+        if count == 1:
+            return super()._write(rows.coalesce(1))
+        folder = f"version={uuid.uuid4().hex}-{count}"
+        bucketed = rows.withColumn("bucket", _bucket(F.col(self.key), count))
+        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/{folder}")
+        return folder
+
+
+def _bucket(key: Column, count: int) -> Column:
+    """Counts are powers of two, so a key's bucket among many also tells its bucket among fewer."""
+    return F.pmod(F.xxhash64(key), F.lit(count))
+
+
+class KeyedTable(ClusteredTable):
+    """A table with one row per key, where an update writes only the rows that it changes."""
+
     def with_stored(self, incoming: DataFrame) -> DataFrame:
         """Give each incoming row the table's row for its key as a struct ``stored``, or null."""
         if not self.exists():
             return incoming.withColumn("stored", F.lit(None).cast(incoming.schema.simpleString()))
         wanted = Lookup(incoming, self.key)
-        stored = wanted.narrow(self.read()).select(self.key, F.struct("*").alias("stored"))
-        return wanted.rows.join(stored, self.key, "left")
+        stored = wanted.narrow(self.read_for(wanted.rows))
+        as_struct = stored.select(self.key, F.struct("*").alias("stored"))
+        return wanted.rows.join(as_struct, self.key, "left")
 
     def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
         """Insert or replace by key. ``rows`` holds each key once."""
         self.append(rows, delivery)
-        current = self._current()
-        folders = current["folders"]
-        if len(folders) > MAX_CHANGE_SETS:
-            base, *changes = (files.size(self.spark, f"{self.path}/{f}") for f in folders)
-            # The first folder is rewritten too only when the changes have outgrown it.
-            kept = 1 if base > sum(changes) else 0
-            merged = self._write(self._assemble(rows.schema, folders[kept:]))
-            self._publish(rows.schema, [*folders[:kept], merged], current["applied"])
 
-    def _assemble(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        base, *change_sets = (self._scan(schema, [folder]) for folder in folders)
+    def _overlay(self, schema: StructType, layers: list[list[str]]) -> DataFrame:
+        base, *change_sets = (self._scan(schema, layer) for layer in layers)
         if not change_sets:
             return base
         changes = change_sets[0]
         if len(change_sets) > 1:
             in_order = stack(c.withColumn("_turn", F.lit(n)) for n, c in enumerate(change_sets))
             changes = last_per_key(in_order, self.key, ["_turn"]).drop("_turn")
-        untouched = base.join(self._scan(schema, folders[1:]), self.key, "left_anti")
+        untouched = base.join(self._scan(schema, sum(layers[1:], [])), self.key, "left_anti")
         return untouched.unionByName(changes).select(*schema.names)
 
 

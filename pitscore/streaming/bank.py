@@ -2,46 +2,77 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitscore.functions.money import finite, inflow, money_sum, outflow
 from pitscore.functions.times import month_name
-from pitscore.lending.cohort import CUTOFF, USER, first_advances
-from pitscore.lending.histories import BALANCES, TRANSACTIONS, cash_flow_rows
+from pitscore.lending.cohort import CUTOFF, USER, first_advances, load_cohort
+from pitscore.lending.histories import APPLICATIONS, BALANCES, TRANSACTIONS, cash_flow_rows
 from pitscore.lending.stored import update_cash_flow
-from pitscore.operators.rows import last_per_key
-from pitscore.operators.skew import Lookup
+from pitscore.operators.rows import last_per_key, stack
 from pitscore.runtime import output_folder
 from pitscore.sources.exports import Exports, ExportStreams, Source
-from pitscore.sources.tables import KeyedTable, StoredTable
+from pitscore.sources.journal import Journal
+from pitscore.sources.tables import ClusteredTable, KeyedTable, StoredTable
 from pitscore.streaming.running import catch_up, feed_table
 
 QUARANTINE = "quarantine"
 
 
+class IngestedTransactions:
+    """The two tables that ``stream_shard_ingest`` keeps under ``ingest`` in an output folder.
+
+    They lie in folders of their own but share one commit log, so one pass feeds both exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.path = f"{output}/ingest"
+        self._schemas = Journal(spark, f"{self.path}/_schema")
+
+    def good(self) -> DataFrame:
+        """The usable rows, with the ``month`` whose folder they are in."""
+        return self._read("transactions").drop("reason")
+
+    def quarantined(self) -> DataFrame:
+        """The rows that no feature can use, with the ``reason``."""
+        return self._read(QUARANTINE).drop("month")
+
+    def take_in(self, stream: DataFrame) -> None:
+        undated = F.col("txn_date").isNull()
+        reason = F.when(F.col(USER).isNull(), "no_user").when(undated, "no_date")
+        routed = stream.withColumns(
+            {
+                "reason": reason,
+                "table": F.when(reason.isNull(), "transactions").otherwise(QUARANTINE),
+                "month": month_name(F.when(reason.isNull(), F.col("txn_date"))),
+            }
+        )
+        if self._schemas.latest() != routed.schema.jsonValue():
+            self._schemas.add(routed.schema.jsonValue())
+        writer = routed.writeStream.format("parquet").partitionBy("table", "month")
+        catch_up(writer.option("path", self.path), f"{self.path}/_progress")
+
+    def _read(self, table: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._schemas.latest()))
+        return reader.parquet(self.path).where(F.col("table") == table).drop("table")
+
+
 def stream_shard_ingest(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving transactions to ``transactions`` exactly once, and describe what it holds.
+    """Append arriving transactions to a table by month or to a quarantine, and describe both.
 
-    The table has one ``destination`` folder per month. Rows that no feature can use go to the
-    destination ``quarantine`` with a ``reason``, in the same pass and the same commit.
+    Each row is written exactly once. Read the two tables through ``IngestedTransactions``.
     """
-    output = output_folder(spark, output)
-    reason = F.when(F.col(USER).isNull(), "no_user").when(F.col("txn_date").isNull(), "no_date")
-    destination = F.when(reason.isNull(), month_name(F.col("txn_date"))).otherwise(QUARANTINE)
-    routed = ExportStreams(spark, source, files_per_batch).transactions.withColumns(
-        {"reason": reason, "destination": destination}
-    )
-    table = f"{output}/transactions"
-    writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", table)
-    catch_up(writer, f"{output}/transactions_progress")
-
+    ingested = IngestedTransactions(spark, output_folder(spark, output))
+    ingested.take_in(ExportStreams(spark, source, files_per_batch).transactions.drop("shard"))
+    good = ingested.good().withColumnRenamed("month", "destination")
     return (
-        spark.read.schema(routed.schema)
-        .parquet(table)
+        stack([good, ingested.quarantined().withColumn("destination", F.lit(QUARANTINE))])
         .groupBy("destination")
         .agg(
             F.count("*").alias("row_count"),
@@ -84,17 +115,17 @@ def stream_transaction_features(
     """Keep ``cash_flow_features`` of a fixed cohort current while their history streams in.
 
     The cutoffs are stored at the first start: totals taken under different ones would not add up.
+    A batch reads only the buckets of cutoffs and totals that its users are in.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output)}/cash_flow_features", USER)
-    cutoffs = StoredTable(spark, f"{table.path}/cutoffs")
+    cutoffs = ClusteredTable(spark, f"{table.path}/cutoffs", USER)
     if not cutoffs.exists():
         exports = Exports(spark, source)
         cutoffs.replace(first_advances(exports.advances, exports.labels).select(USER, CUTOFF))
-    cohort = Lookup(cutoffs.read(), USER)
     feed_table(
         ExportStreams(spark, source, files_per_batch).transactions,
         table,
-        lambda batch, delivery: update_cash_flow(table, batch, cohort, delivery),
+        lambda batch, delivery: update_cash_flow(table, batch, cutoffs, delivery),
     )
     return table.read().select(USER, *TRANSACTIONS.feature_names)
 
@@ -111,3 +142,37 @@ def stream_latest_balance(
     dated = snapshots.dropna(subset=[USER, BALANCES.time])
     feed_table(last_per_key(dated, USER, [BALANCES.time, "snapshot_id"]), table, table.upsert)
     return table.read()
+
+
+def stream_history_timing(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Per cohort user and export: how many rows there are, and which precede the cutoff in UTC.
+
+    It shows at a glance whether a feed's time format and zone were read as meant. The shards are
+    streamed into ``transaction_times``, so that each file's text is parsed only once.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output)}/transaction_times")
+    shards = ExportStreams(spark, source, files_per_batch).transactions
+    feed_table(shards.selectExpr(USER, "shard AS source_name", "txn_date AS at"), table, table.append)
+
+    exports = Exports(spark, source)
+    others = (
+        history.rows(exports).select(
+            USER,
+            F.lit(getattr(exports.layout, history.name)).alias("source_name"),
+            F.col(history.time).alias("at"),
+        )
+        for history in (APPLICATIONS, BALANCES)
+    )
+    prior = F.when(F.col("at") < F.col(CUTOFF), F.col("at"))
+    rows = load_cohort(exports).attach(stack([table.read(), *others]))
+    return rows.groupBy(USER, "source_name", CUTOFF).agg(
+        F.count("*").alias("row_count"),
+        F.count(prior).alias("prior_rows"),
+        F.min(prior).alias("first_prior_at"),
+        F.max(prior).alias("last_prior_at"),
+    )

@@ -1,21 +1,26 @@
 """Streams over advances and their outcomes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitscore.functions.times import month_name
 from pitscore.lending.cohort import ADVANCE, CUTOFF, REPAID, USER, label
+from pitscore.lending.features import ALL_TOTALS, history_events
+from pitscore.lending.histories import EVENT_TIME
 from pitscore.lending.scores import MODEL, valid_scores
 from pitscore.lending.stored import update_cohort
-from pitscore.model.serving import ensure_model, score_advances
+from pitscore.model.serving import ensure_model, model_columns, score_advances
 from pitscore.model.trees import ModelStore
 from pitscore.operators.metrics import predicted_class
 from pitscore.operators.rows import merge_totals, stack
 from pitscore.operators.skew import Lookup
-from pitscore.runtime import output_folder
+from pitscore.runtime import materialize, output_folder
 from pitscore.sources.exports import Exports, ExportStreams, Source
+from pitscore.sources.files import Manifest
 from pitscore.sources.journal import Journal
-from pitscore.sources.tables import Delivery, KeyedTable, StoredTable
+from pitscore.sources.tables import ClusteredTable, Delivery, KeyedTable, StoredTable, deliveries_of
 from pitscore.streaming.running import feed_table, first_arrivals
 
 # The counts of the outcome monitor, each with its predicted class and its label.
@@ -27,8 +32,16 @@ DECISION_COUNTS = {
 }
 
 
-def _decisions(streams: ExportStreams) -> DataFrame:
-    return streams.advances.select(F.col("request_id").alias(ADVANCE), USER, CUTOFF).dropna()
+def _decisions(advances: DataFrame, *extra: Column) -> DataFrame:
+    return advances.select(F.col("request_id").alias(ADVANCE), USER, CUTOFF, *extra).dropna()
+
+
+def _keep_current(
+    copy: ClusteredTable, inputs: Mapping[str, Manifest], rows: Callable[[], DataFrame]
+) -> None:
+    """Store ``rows`` as the copy that batches look things up in, unless it has these inputs."""
+    if copy.differing_inputs(inputs):
+        copy.replace(rows(), *deliveries_of(inputs))
 
 
 def stream_first_advance_cohort(
@@ -44,7 +57,7 @@ def stream_first_advance_cohort(
     """
     table = KeyedTable(spark, f"{output_folder(spark, output)}/live_cohort", USER)
     streams = ExportStreams(spark, source, files_per_batch)
-    halves = stack([_decisions(streams), streams.labels])
+    halves = stack([_decisions(streams.advances), streams.labels])
     matched = merge_totals(halves, [ADVANCE], dict.fromkeys([USER, CUTOFF, REPAID], F.max)).dropna()
     feed_table(matched, table, lambda batch, delivery: update_cohort(table, batch, delivery))
     return table.read().drop("revisions")
@@ -56,13 +69,21 @@ def stream_outcome_monitor(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``outcome_counts``: each model's hits and misses by the month of the outcome."""
+    """Keep ``outcome_counts``: each model's hits and misses by the month of the outcome.
+
+    The valid scores are stored once, clustered by advance, and a batch reads only its buckets.
+    """
     table = StoredTable(spark, f"{output_folder(spark, output)}/outcome_counts")
-    scores = Exports(spark, source).scores
+    exports, scores = Exports(spark, source), ClusteredTable(spark, f"{table.path}/scores", ADVANCE)
+    _keep_current(
+        scores,
+        exports.manifests(exports.layout.scores),
+        lambda: valid_scores(exports.scores).select(ADVANCE, MODEL, "score"),
+    )
 
     def count_outcomes(batch: DataFrame, delivery: Delivery) -> None:
         outcomes = Lookup(batch, ADVANCE)
-        cases = outcomes.attach(valid_scores(outcomes.narrow(scores))).select(
+        cases = outcomes.attach(scores.read_for(outcomes.rows)).select(
             MODEL,
             month_name(F.col("labelled_at")).alias("outcome_month"),
             *(
@@ -89,17 +110,27 @@ def stream_advance_scoring(
 
     The first start takes the model saved in the output folder, fitting one if there is none.
     Later starts keep to that version, even if a newer one has been saved.
+
+    The histories are stored once as totals per user and instant, clustered by user, and a batch
+    reads only its users' buckets. They are stored anew at a start that finds other files.
     """
     exports, output = Exports(spark, source), output_folder(spark, output)
     table = StoredTable(spark, f"{output}/live_scores")
-    models = ModelStore(spark, output)
     pinned = Journal(spark, f"{table.path}/_model")
     if pinned.latest() is None:
-        pinned.add({"version": ensure_model(models, exports)})
-    model = models.load(pinned.latest()["version"])
-    feed_table(
-        first_arrivals(_decisions(ExportStreams(spark, source, files_per_batch))),
-        table,
-        lambda batch, delivery: table.append(score_advances(model, exports, batch), delivery),
-    )
+        pinned.add({"version": ensure_model(exports, output)})
+    model = ModelStore(spark, output).load(pinned.latest()["version"])
+
+    def instants() -> DataFrame:
+        dated = history_events(exports).dropna(subset=[USER, EVENT_TIME])
+        return merge_totals(dated, [USER, EVENT_TIME], ALL_TOTALS)
+
+    def score(batch: DataFrame, delivery: Delivery) -> None:
+        arrived = materialize(batch)
+        table.append(score_advances(model, history.read_for(arrived), arrived), delivery)
+
+    history = ClusteredTable(spark, f"{table.path}/history", USER)
+    _keep_current(history, exports.history_manifests(), instants)
+    advances = ExportStreams(spark, source, files_per_batch).advances
+    feed_table(first_arrivals(_decisions(advances, *model_columns(model, advances))), table, score)
     return table.read()

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from pitscore.operators.skew import HEAVY_KEY_SETTING
 from pitscore.sources.journal import Journal
+from pitscore.sources.tables import BUCKET_ROWS_SETTING
 from tests.made_up import SCHEMAS
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HEAVY_KEY_SETTING: "50",
+    BUCKET_ROWS_SETTING: "50",
 }
 
 

@@ -60,6 +60,7 @@ STATEMENTS = {
     evaluation.top_fraction: evaluation_sql.TOP_FRACTION_SQL,
     evaluation.precision_at_k: evaluation_sql.PRECISION_AT_K_SQL,
     evaluation.approval_exposure: evaluation_sql.APPROVAL_EXPOSURE_SQL,
+    evaluation.approval_policy_replay: evaluation_sql.APPROVAL_POLICY_REPLAY_SQL,
     evaluation.monthly_score_quality: evaluation_sql.MONTHLY_SCORE_QUALITY_SQL,
     evaluation.score_drift: evaluation_sql.SCORE_DRIFT_SQL,
     evaluation.thin_file_score_quality: evaluation_sql.THIN_FILE_SCORE_QUALITY_SQL,

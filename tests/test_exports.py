@@ -60,6 +60,23 @@ def test_a_blank_time_is_null_but_a_malformed_one_fails(spark, tmp_path):
         applications.collect()
 
 
+@pytest.mark.parametrize(
+    ("time_format", "texts"),
+    [
+        (None, ["2024-03-10 02:30", "2024-03-10T02:30:00Z", " 2024-03-09T21:30:00.0-05:00 "]),
+        (None, ["2024-03-10T08:00+05:30", "2024-03-10T02:30Z", "2024-03-10 03:30:00 Europe/Paris"]),
+        ("MM/dd/yyyy HH:mm", ["03/10/2024 02:30"]),
+        ("dd.MM.yyyy HH:mm[XXX]", ["10.03.2024 02:30", "10.03.2024 02:30Z", "10.03.2024 08:00+05:30"]),
+    ],
+)
+def test_text_times_become_utc_whatever_the_sessions_zone(spark, tmp_path, time_format, texts):
+    write_columns(tmp_path, "applications", user_id=[1] * len(texts), created_at=texts)
+    layout = Layout(str(tmp_path), time_formats={"applications.created_at": time_format})
+    # The session's zone skipped this time for daylight saving.
+    expected = [(1, datetime(2024, 3, 10, 2, 30))] * len(texts)
+    assert Exports(spark, layout).applications.collect() == expected
+
+
 def test_exports_as_pandas_would_write_them(spark, tmp_path):
     noon = datetime(2024, 1, 10, 12)
     write_columns(

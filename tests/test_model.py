@@ -159,6 +159,21 @@ def test_permutation_importance(spark, planted_exports, holdout):
     assert report.feature[report.score_drop.idxmax()] in planted
 
 
+def test_partial_dependence_equals_scoring_each_change_alone(spark, planted_exports, dataset, model):
+    report = diagnostics.partial_dependence(spark, planted_exports).toPandas()
+    users = model.score(dataset.rows).toPandas()
+    assert len(report) == 16 * 9 and set(report.users) == {len(users)}
+    assert list(report.base_score) == pytest.approx([users.score.mean()] * len(report))
+    for row in report.itertuples():
+        position = math.ceil(row.percentile * len(users) / 100)
+        assert row.feature_value == sorted(users[row.feature])[position - 1]
+    for row in report.loc[[report.mean_score.idxmin(), report.mean_score.idxmax()]].itertuples():
+        changed = model.score(dataset.rows.withColumn(row.feature, F.lit(row.feature_value)))
+        assert row.base_score != row.mean_score == pytest.approx(changed.toPandas().score.mean())
+    unused = report.feature.isin([n for n, uses in zip(FEATURES, model.split_counts()) if not uses])
+    assert (report.mean_score == report.base_score)[unused].all()
+
+
 def test_feature_effects_add_up_to_the_score(model, dataset, holdout):
     effects = inspection.feature_effects(model, dataset.holdout, "user_id")
     totals = effects.orderBy("user_id").toPandas().effects.map(sum)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pitscore.lending.features import cohort_features
+from pitscore.lending.scores import load_cases
 from pitscore.plans import advances, audits, evaluation, features, profiling, training
 from pitscore.sources.exports import Exports
 
@@ -62,3 +63,13 @@ def test_the_matrix_reads_only_what_it_needs(plans_of):
 
 def test_failed_scores_are_filtered_in_the_scan(plans_of):
     assert "GreaterThanOrEqual(score,0.0)" in plans_of(evaluation.class_report)
+
+
+def test_the_scores_and_the_outcomes_are_each_shuffled_once(plans_of):
+    plans = plans_of(lambda spark, source: load_cases(Exports(spark, source)))
+    assert len(re.findall(r"\(\d+\) Exchange", plans)) == 2
+
+
+def test_a_history_with_a_heavy_user_is_read_once_beside_its_sample(plans_of):
+    scans = re.findall("ReadSchema: .*updated_at.*", plans_of(features.every_advance_features))
+    assert sorted("current_balance" in scan for scan in scans) == [False, True]

@@ -45,6 +45,24 @@ def test_a_delivery_is_appended_once(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path)).read().count() == 6
 
 
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(20):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), Delivery("s", batch))
+    assert sorted(row.id for row in table.read().collect()) == list(range(20))
+    assert len(table.read().inputFiles()) <= MAX_CHANGE_SETS
+
+
+def test_a_table_that_starts_over_stays_readable_until_its_first_change(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).replace(spark.range(3), Delivery("in", {"/a": "1"}))
+    table.start_over_unless_within({"in": {"/a": "1", "/b": "1"}})
+    assert table.exists()
+    table.start_over_unless_within({"in": {"/a": "2"}})
+    assert not table.exists() and StoredTable(spark, str(tmp_path)).read().count() == 3
+    table.append(spark.range(1), Delivery("in", {"/a": "2"}))
+    assert StoredTable(spark, str(tmp_path)).read().count() == 1
+
+
 @pytest.mark.parametrize("first_rows", [0, 5000])
 def test_upserts_act_like_a_dict_and_leave_a_large_base_alone(spark, tmp_path, first_rows):
     table = KeyedTable(spark, str(tmp_path), "key")

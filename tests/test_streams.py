@@ -1,17 +1,23 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitscore.errors import SourceError
 from pitscore.lending.cohort import decided_advances
+from pitscore.lending.features import history_events
 from pitscore.model.dataset import load_dataset
 from pitscore.model.serving import score_advances
 from pitscore.model.trees import ModelStore, RepaymentModel, TreeSettings
-from pitscore.sources.exports import Exports
+from pitscore.sources.exports import Exports, Layout
+from pitscore.sources.tables import BUCKET_ROWS_SETTING, ClusteredTable
 from pitscore.streaming import bank, decisions, results_sql
-from tests.made_up import hostile_rows, write_exports, write_rows
-from tests.support import assert_same_rows, run_sql, stop_at_record
+from tests.made_up import hostile_rows, learnable_rows, write_exports, write_rows
+from tests.support import assert_same_rows, run_sql, session_settings, stop_at_record
 
 ROWS = hostile_rows(seed=2)
 PARTS = 3
@@ -55,16 +61,21 @@ def test_ingest_appends_each_row_once_and_gives_reasons(spark, tmp_path):
         source = deliver(tmp_path, part, job)
         job(spark, source, str(output), files_per_batch=1)
         # As if the stream had stopped between writing its last batch and recording that it had.
-        newest = max(output.glob("transactions_progress/commits/[0-9]"))
+        newest = max(output.glob("ingest/_progress/commits/[0-9]"))
         for path in newest.parent.glob(f"*{newest.name}*"):
             path.unlink()
     assert_same_rows(job(spark, source, str(output)), run_sql(source, results_sql.SHARD_INGEST_SQL))
 
-    table = spark.read.parquet(str(output / "transactions"))
+    tables = bank.IngestedTransactions(spark, str(output))
+    good, bad = tables.good(), tables.quarantined()
     sent = Exports(spark, source).transactions.drop("shard")
-    assert_same_rows(table.select(*sent.columns), sent)
-    reasons = table.selectExpr("destination = 'quarantine'", "reason").distinct().collect()
-    assert set(reasons) == {(False, None), (True, "no_user"), (True, "no_date")}
+    assert_same_rows(good.drop("month"), sent.dropna(subset=["user_id", "txn_date"]))
+    assert_same_rows(bad.drop("reason"), sent.where("user_id IS NULL OR txn_date IS NULL"))
+    assert {(row.user_id is None, row.reason) for row in bad.collect()} == {
+        (True, "no_user"),
+        (False, "no_date"),
+    }
+    assert len(list(output.glob("ingest/table=transactions/month=*"))) > 12
 
 
 def test_a_shard_that_appears_later_joins_the_stream(spark, tmp_path):
@@ -92,7 +103,7 @@ def test_scoring_keeps_its_model_and_scores_each_advance_once(spark, tiny_export
     source = deliver(tmp_path, 2, job)
 
     exports = Exports(spark, source)
-    at_once = score_advances(first, exports, decided_advances(exports.advances))
+    at_once = score_advances(first, history_events(exports), decided_advances(exports.advances))
     assert_same_rows(job(spark, source, output), at_once)
 
 
@@ -109,3 +120,57 @@ def test_files_without_a_declared_column_are_refused(spark, tmp_path):
     write_rows(tmp_path / "balances.parquet", "applications", [(1, None)])
     with pytest.raises(SourceError, match="balances lacks the columns updated_at, available"):
         bank.stream_latest_balance(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (bank.stream_transaction_features, "bank_transactions"),
+        (decisions.stream_first_advance_cohort, "loan_labels"),
+        (decisions.stream_outcome_monitor, "loan_labels"),
+        (decisions.stream_advance_scoring, "advances"),
+    ],
+)
+def test_a_small_batch_opens_a_small_part_of_what_is_stored(spark, tmp_path, monkeypatch, job, streamed):
+    rows, output = learnable_rows(users=300), str(tmp_path / "out")
+    late, opened, scan = rows[streamed].pop(), [], ClusteredTable._scan
+
+    def recording(table, schema, folders):
+        stored = list(tmp_path.glob(f"{table.path.removeprefix(f'{tmp_path}/')}/*/bucket=*"))
+        opened.append((len(scan(table, schema, folders).inputFiles()), len(stored)))
+        return scan(table, schema, folders)
+
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "50"}):
+        job(spark, write_exports(tmp_path / "in", **rows), output)
+        source = str(tmp_path / "in")
+        write_rows(tmp_path / "in" / f"{streamed}.parquet" / "late.parquet", streamed, [late])
+        with monkeypatch.context() as patch, stop_at_record(1, after=True):
+            patch.setattr(ClusteredTable, "_scan", recording)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                job(spark, source, output)
+    assert opened and all(files == 1 and buckets >= 8 for files, buckets in opened)
+    if job in STREAMS:
+        assert_same_rows(job(spark, source, output), run_sql(source, STREAMS[job]))
+    else:
+        assert job(spark, source, output).where(f"advance_id = {late[0]}").first().pre_txn_count == 6
+
+
+def test_streamed_text_times_are_compared_in_utc_under_the_sources_column_name(spark, tmp_path):
+    advances = [(1, 1, "", datetime(2024, 1, 10, 12))]
+    source = write_exports(tmp_path, advances=advances, loan_labels=[(1, True)], applications=[(1,)])
+    texts = {
+        "west": ["2024-01-10T10:00:00-05:00", "2024-01-10T06:59:00-05:00", ""],
+        "local": ["10.01.2024 11:00", "10.01.2024 12:00", "09.01.2024 01:00"],
+    }
+    for name, dates in texts.items():
+        columns = {"id": [1, 2, 3], "user_id": [1] * 3, "date": dates, "amount": [1.0] * 3}
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    layout = Layout(source, shards=tuple(texts), time_formats={"local": "dd.MM.yyyy HH:mm"})
+    timing = bank.stream_history_timing(spark, layout).drop("user_id", "underwritten_at")
+    assert sorted(timing.collect()) == [
+        ("applications", 1, 0, None, None),
+        ("local", 3, 2, datetime(2024, 1, 9, 1), datetime(2024, 1, 10, 11)),
+        ("west", 3, 1, datetime(2024, 1, 10, 11, 59), datetime(2024, 1, 10, 11, 59)),
+    ]
+    with pytest.raises(StreamingQueryException, match="Malformed time"):
+        bank.stream_history_timing(spark, Layout(source, shards=("local",)))

@@ -4,15 +4,21 @@ from datetime import date, datetime
 
 import pytest
 
+from pitscore.errors import SourceError
 from pitscore.lending import stored
-from pitscore.plans import upkeep, upkeep_sql
+from pitscore.plans import features_sql, upkeep, upkeep_sql
 from pitscore.plans.features import feature_matrix
 from pitscore.sources.exports import Exports, Layout
 from pitscore.sources.tables import Delivery, KeyedTable, StoredTable
-from tests.made_up import HEAVY_USER, hostile_rows, write_exports
+from tests.made_up import HEAVY_USER, hostile_rows, write_exports, write_rows
 from tests.support import Stopped, assert_same_rows, run_sql, stop_at_record
 
 
+def put(folder, name, part, rows):
+    """Add one file to an export, or write it anew."""
+    write_rows(folder / f"{name}.parquet" / f"part {part}.parquet", name, rows)
+
+
 @pytest.mark.parametrize(
     ("job", "statement", "record"),
     [
@@ -59,8 +65,7 @@ def test_the_ledger_ignores_a_shard_sent_again_under_a_new_name(spark, hostile_e
     before = upkeep.merge_transaction_shards(spark, hostile_exports, str(tmp_path))
     ledger = KeyedTable(spark, f"{tmp_path}/ledger", "id")
     first_shard = Exports(spark, hostile_exports).shards["bank_transactions"]
-    quarantine = StoredTable(spark, f"{tmp_path}/other")
-    stored.update_ledger(ledger, quarantine, first_shard, 1, Delivery("sent again"))
+    stored.update_ledger(ledger, stored.ledger_rows(first_shard, 1), Delivery("sent again"))
     assert_same_rows(ledger.read(), before)
 
 
@@ -102,13 +107,48 @@ def test_a_stored_feature_table_stands_in_for_the_histories_until_it_is_stale(sp
     source, output = write_exports(tmp_path, **hostile_rows()), f"{tmp_path}/out"
     from_table = Layout(source, feature_table=f"{output}/feature_table")
     upkeep.feature_table_refresh(spark, from_table, output)
-    as_built = feature_matrix(spark, source)
-    write_exports(tmp_path, part=1, applications=[(HEAVY_USER, datetime(2020, 1, 1))])
-    assert_same_rows(feature_matrix(spark, from_table), as_built)
+    assert_same_rows(feature_matrix(spark, from_table), feature_matrix(spark, source))
 
-    newcomer = [(9000, 9000, "", datetime(2024, 1, 1))]
-    write_exports(tmp_path, part=2, advances=newcomer, loan_labels=[(9000, True)])
+    put(tmp_path, "advances", 1, [(9000, 9000, "", datetime(2024, 1, 1))])
+    put(tmp_path, "loan_labels", 1, [(9000, True)])
     with pytest.raises(Exception, match="The cohort has changed"):
         feature_matrix(spark, from_table)
-    upkeep.feature_table_refresh(spark, from_table, output, rebuild=True)
+    put(tmp_path, "applications", 1, [(HEAVY_USER, datetime(2020, 1, 1))])
+    with pytest.raises(SourceError, match="not up to date with applications"):
+        feature_matrix(spark, from_table)
+    upkeep.feature_table_refresh(spark, from_table, output)
     assert_same_rows(feature_matrix(spark, from_table), feature_matrix(spark, source))
+
+
+def test_files_that_are_added_to_a_merged_shard_or_rewritten_take_effect(spark, tmp_path):
+    day, output = datetime(2024, 1, 1), f"{tmp_path}/out"
+    source = write_exports(
+        tmp_path,
+        advances=[(1, 1, "", datetime(2024, 2, 1))],
+        loan_labels=[(1, True)],
+        bank_transactions=[(1, 1, day, 10.0)],
+        bank_transactions_2=[(1, 2, 20.0, None, day)],
+    )
+
+    def after(rows):
+        if rows:
+            put(tmp_path, "bank_transactions_2", 1, rows)
+        refreshed = upkeep.feature_table_refresh(spark, source, output).drop("refreshed")
+        assert_same_rows(refreshed, run_sql(source, features_sql.FEATURE_MATRIX_SQL))
+        ledger = upkeep.merge_transaction_shards(spark, source, output).collect()
+        set_aside = StoredTable(spark, f"{output}/ledger_quarantine").read().count()
+        return refreshed.first().pre_txn_net_sum, sorted(row.id for row in ledger), set_aside
+
+    assert after([]) == (30, [1, 2], 0)
+    assert after([(1, 3, 40.0, None, day), (1, None, 1.0, None, day)]) == (71, [1, 2, 3], 1)
+    assert len(list(tmp_path.glob("out/feature_table/version=*"))) == 3
+    assert after([(1, 4, 5.0, None, day)]) == (35, [1, 2, 4], 0)
+
+
+def test_outcomes_exported_anew_count_whatever_their_number(spark, tmp_path):
+    advances = [(number, 9, "", datetime(2023, number, 1)) for number in (1, 2, 3)]
+    source = write_exports(tmp_path, advances=advances)
+    for labels in ([(2, True), (2, True)], [(1, False), (2, True)], [(3, True)]):
+        put(tmp_path, "loan_labels", 1, labels)
+        (row,) = upkeep.cohort_upsert(spark, source, f"{tmp_path}/out").collect()
+        assert (row.advance_id, row.repaid_full_30d) == labels[0]

@@ -1,21 +1,29 @@
 """The run from exports to report, called from Python and from the command line."""
 
 import shutil
+from inspect import signature
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from pitscore.cli import find_jobs, main
+from pitscore.errors import SourceError
 from pitscore.lending.features import FEATURES
-from pitscore.model.proposals import QUICK_BUDGET, RandomSearch
+from pitscore.model.proposals import FULL_BUDGET, QUICK_BUDGET, RandomSearch
 from pitscore.model.search import Tuning
-from pitscore.model.trees import TreeSettings
+from pitscore.model.serving import ensure_model
+from pitscore.model.trees import ModelStore, TreeSettings
 from pitscore.plans import repayment
+from pitscore.plans.lifecycle import model_lifecycle
 from pitscore.plans.training import holdout_scores, score_unlabelled_advances
+from pitscore.sources.exports import Exports, Layout
 from pitscore.sources.tables import StoredTable
+from pitscore.streaming.decisions import stream_advance_scoring
 from tests.support import plain_average_precision, run_sql
 
+QUICK = RandomSearch(QUICK_BUDGET)
+
 
 def figures(report) -> dict[str, dict[str, float]]:
     sections = {}
@@ -26,7 +34,7 @@ def figures(report) -> dict[str, dict[str, float]]:
 
 
 def test_the_first_run_tunes_and_beats_the_base_rate(spark, planted_exports):
-    report = figures(repayment.repayment_model_run(spark, planted_exports))
+    report = figures(repayment.repayment_model_run(spark, planted_exports, strategy=QUICK))
     assert sorted(report["search"]) == ["best_score", "trials"]
     base_rate = report["class"]["support_1"] / report["users"]["holdout"]
     assert report["quality"]["average_precision"] > base_rate + 0.03
@@ -34,7 +42,7 @@ def test_the_first_run_tunes_and_beats_the_base_rate(spark, planted_exports):
 
 def test_the_report_describes_the_holdout_scores(spark, planted_exports):
     settings = TreeSettings(n_estimators=4, subsample=0.8)
-    report = figures(repayment.repayment_model_rerun(spark, planted_exports, fallback=settings))
+    report = figures(repayment.repayment_model_rerun(spark, planted_exports, settings=settings))
     scores = holdout_scores(spark, planted_exports, settings).toPandas()
     scores = scores.sort_values(["score", "user_id"], ascending=[False, True])
 
@@ -60,7 +68,7 @@ def test_stored_settings_are_reused_until_a_retune(spark, tiny_exports, tmp_path
     def run(**options):
         return figures(repayment.repayment_model_run(spark, tiny_exports, str(tmp_path), **options))
 
-    first, second = run(), run()
+    first, second = run(strategy=QUICK), run()
     assert len(tried) == 3
     assert second == first | {"search": {"trials": 0}}
     retuned = run(retune=True, strategy=RandomSearch(QUICK_BUDGET, seed=7))
@@ -71,7 +79,7 @@ def test_stored_settings_are_reused_until_a_retune(spark, tiny_exports, tmp_path
 
 def test_the_run_reports_a_failed_write_and_goes_on(spark, tiny_exports, tmp_path, tried, caplog):
     (tmp_path / "tuning").write_text("a file where the folder should be")
-    report = figures(repayment.repayment_model_run(spark, tiny_exports, str(tmp_path)))
+    report = figures(repayment.repayment_model_run(spark, tiny_exports, str(tmp_path), QUICK))
     assert report["search"]["trials"] == 3
     assert "Could not store the best settings" in caplog.text
 
@@ -82,6 +90,10 @@ def test_the_command_line(spark, tiny_exports, tmp_path, tried, capsys):
     assert [settings.n_estimators for settings in tried] == [2] * 4
     assert "average_precision" in capsys.readouterr().out
 
+    budget = '{"budget": {"trials": 5, "trees": [3, 3, 1]}}'
+    main(["job", "parameter_search", *folders, "--options", budget])
+    assert [settings.n_estimators for settings in tried[4:]] == [3] * 5
+
     main(["job", "leakage_audit", *folders])
     assert StoredTable(spark, f"{tmp_path}/leakage_audit").read().count() == 3
 
@@ -112,5 +124,35 @@ def test_given_settings_and_a_named_extra_feature_reach_scoring(spark, tiny_expo
     assert (report["search"], report["setting"]["n_estimators"]) == ({"trials": 0}, 2)
     assert set(report["importance"]) == {*FEATURES, "named"}
     assert report["quality"]["accuracy"] == 1
+    assert figures(repayment.repayment_model_rerun(spark, str(source), output)) == report
     scores = score_unlabelled_advances(spark, str(source), output).collect()
     assert {row.prediction for row in scores} == {0}
+    live = stream_advance_scoring(spark, str(source), output).collect()
+    assert {(row.named, row.prediction) for row in live} == {(0, 0), (1, 1)}
+
+
+def test_an_extra_feature_lasts_from_the_matrix_to_live_scores(spark, tiny_exports, tmp_path, tried):
+    with_fee = "SELECT *, nullif(request_id % 3, 1)::DOUBLE AS fee FROM advances"
+    pq.write_table(run_sql(tiny_exports, with_fee), tmp_path / "advances.parquet")
+    layout = Layout(tiny_exports, extra_features=("fee",), elsewhere={"advances": str(tmp_path)})
+    scores = model_lifecycle(spark, layout, f"{tmp_path}/out", QUICK).collect()
+    assert len(tried) == 3
+    assert {(row.advance_id % 3, row.fee, row.feature_count) for row in scores} == {
+        (0, 0, 17),
+        (1, 0, 17),
+        (2, 2, 17),
+    }
+    assert StoredTable(spark, f"{tmp_path}/out/feature_matrix").read().columns[-1] == "fee"
+
+
+def test_serving_fits_with_the_stored_settings(spark, tiny_exports, tmp_path):
+    Tuning(spark, str(tmp_path)).store_settings(TreeSettings(n_estimators=2))
+    version = ensure_model(Exports(spark, tiny_exports), str(tmp_path))
+    assert ModelStore(spark, str(tmp_path)).load(version).trees.getNumTrees == 2
+
+
+def test_a_rerun_needs_settings_and_a_first_run_searches_in_full(spark, tiny_exports):
+    with pytest.raises(SourceError, match="No settings are stored"):
+        repayment.repayment_model_rerun(spark, tiny_exports)
+    default = signature(repayment.repayment_model_run).parameters["strategy"].default
+    assert default.budget == FULL_BUDGET

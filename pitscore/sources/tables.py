@@ -182,8 +182,10 @@ class ClusteredTable(StoredTable):
             return super()._write(rows.coalesce(1))
         folder = f"version={uuid.uuid4().hex}-{count}"
         bucketed = rows.withColumn("bucket", _bucket(F.col(self.key), count))
-        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.parquet(f"{self.path}/{folder}")
+        # Ranges give a bucket few files and a heavy key many tasks, also where a stream has turned
+        # adaptive execution off.
+        in_order = bucketed.repartitionByRange("bucket", F.xxhash64(*rows.columns))
+        in_order.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         return folder
 
 

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,9 +38,13 @@ FIXED = {
 
 
 def deliver(folder, part, job) -> str:
-    tables = {name: rows[part::PARTS] for name, rows in ROWS.items()}
-    tables |= {name: [] if part else ROWS[name] for name in FIXED.get(job, ())}
-    return write_exports(folder / "in", part, **tables)
+    for name, rows in ROWS.items():
+        path = folder / "in" / f"{name}.parquet" / f"part-{part}.parquet"
+        if name not in FIXED.get(job, ()):
+            write_rows(path, name, rows[part::PARTS])
+        elif part == 0:
+            write_rows(path, name, rows)
+    return str(folder / "in")
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -136,9 +141,10 @@ def test_a_small_batch_opens_a_small_part_of_what_is_stored(spark, tmp_path, mon
     late, opened, scan = rows[streamed].pop(), [], ClusteredTable._scan
 
     def recording(table, schema, folders):
-        stored = list(tmp_path.glob(f"{table.path.removeprefix(f'{tmp_path}/')}/*/bucket=*"))
-        opened.append((len(scan(table, schema, folders).inputFiles()), len(stored)))
-        return scan(table, schema, folders)
+        found = scan(table, schema, folders)
+        read = {Path(file).parent for file in found.inputFiles()}
+        opened.append((len(read), len(list(Path(table.path).glob("version=*/bucket=*")))))
+        return found
 
     with session_settings(spark, {BUCKET_ROWS_SETTING: "50"}):
         job(spark, write_exports(tmp_path / "in", **rows), output)
@@ -148,7 +154,7 @@ def test_a_small_batch_opens_a_small_part_of_what_is_stored(spark, tmp_path, mon
             patch.setattr(ClusteredTable, "_scan", recording)
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 job(spark, source, output)
-    assert opened and all(files == 1 and buckets >= 8 for files, buckets in opened)
+    assert opened and all(read == 1 and buckets >= 8 for read, buckets in opened)
     if job in STREAMS:
         assert_same_rows(job(spark, source, output), run_sql(source, STREAMS[job]))
     else:

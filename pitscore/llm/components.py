@@ -1,9 +1,9 @@
 """Connected components by hooking and pointer jumping, in a logarithmic number of joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pitscore.runtime import materialize, materialize_and_measure
+from pitscore.runtime import output_folder
 
 
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """``node`` and ``root`` from the child and parent pairs of a forest. Roots get no row."""
-    pointers, moved = materialize(parents.toDF("node", "root")), True
+    pointers, moved = _store(parents.toDF("node", "root"), F.count("*"))
     while moved:
         jumped = relabel(pointers.withColumn("before", F.col("root")), "root", pointers)
-        jumped, seen = materialize_and_measure(jumped, moved=F.expr("count_if(root != before)"))
-        pointers, moved = jumped.select("node", "root"), seen["moved"]
+        jumped, moved = _store(jumped, F.expr("count_if(root != before)"))
+        pointers = jumped.select("node", "root")
     return pointers
 
 
@@ -37,9 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = edges.where("high != low").selectExpr(
             "greatest(high, low) AS high", "least(high, low) AS low"
         )
-        edges = materialize(ordered.distinct())
-        if edges.isEmpty():
+        edges, remaining = _store(ordered.distinct(), F.count("*"))
+        if not remaining:
             return find_roots(hooks)
         roots = find_roots(edges.groupBy("high").agg(F.min("low")))
         hooks = hooks.union(roots)
         edges = relabel(relabel(edges, "high", roots), "low", roots)
+
+
+def _store(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Write a step to the shared folder and read it back, taking one aggregate on the way.
+
+    A checkpoint would hand its size estimate on. Every self-join squares that, until the number
+    alone fills the memory.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    folder = output_folder(spark)
+    rows.observe(seen, measure.alias("value")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), seen.get["value"]

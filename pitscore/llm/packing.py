@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pitscore.llm.tokens import BatchEncoder
 from pitscore.llm.words import chunks
 
-_TEXT_BYTES_AT_ONCE = 2**22
-_WINDOW = "doc_id long, start long, doc_tokens long, checksum long, repeat long, ids binary"
+_TEXT_BYTES_AT_ONCE = 2**20
+_WINDOW = "doc_id long, start long, doc_tokens long, checksum long, repeat long, width long, ids binary"
 _PLACEMENT = ("sequence_id", "offset", "length", "tier", "step_id", "replica")
 _PIECE = "doc_id long, doc_tokens long, start long, {}, ids binary".format(
     ", ".join(f"{name} long" for name in _PLACEMENT)
@@ -66,8 +65,6 @@ def pack_documents(
     null id, and other columns are ignored. The order of distinct rows changes nothing.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    narrow = np.min_scalar_type(largest_id)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -77,10 +74,10 @@ def pack_documents(
     dealt = F.xxhash64("doc_id", "start", "checksum", "repeat")
 
     def pack_group(key: tuple[pa.Scalar, ...], windows: pa.Table) -> pa.Table:
-        return _pack_group(key[0].as_py(), windows, narrow, plan)
+        return _pack_group(key[0].as_py(), windows, plan)
 
     return (
-        texts.mapInArrow(partial(_windows, shared, end_id, narrow, plan.tiers[-1]), _WINDOW)
+        texts.mapInArrow(partial(_windows, shared, end_id, plan.tiers[-1]), _WINDOW)
         .withColumn("group", F.pmod(dealt, F.lit(groups)))
         .groupBy("group")
         .applyInArrow(pack_group, _PIECE)
@@ -169,28 +166,33 @@ def balance_steps(
 
 
 def _windows(
-    definition: Broadcast, end_id: int, narrow: np.dtype, size: int, texts: Iterable[pa.RecordBatch]
+    definition: Broadcast, end_id: int, size: int, texts: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's ids in parts of at most ``size``. ``repeat`` tells equal parts apart."""
+    """Each document's ids in parts of at most ``size``. ``repeat`` tells equal parts apart.
+
+    For the shuffle, an id takes only the ``width`` in bytes that its document needs.
+    """
     encoder, seen = BatchEncoder(definition.value), Counter()
     for batch in chunks(texts, chunk_bytes=_TEXT_BYTES_AT_ONCE):
         rows = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-            ended = np.append(ids, end_id).astype(narrow)
+            ended = np.append(ids, end_id)
+            ended = ended.astype(np.min_scalar_type(ended.max()))
             for start in range(0, len(ended), size):
                 packed = ended[start : start + size].tobytes()
                 identity = doc_id, start, len(ended), zlib.crc32(packed)
                 seen[identity] += 1
-                rows.append((*identity, seen[identity], packed))
+                rows.append((*identity, seen[identity], ended.itemsize, packed))
         *numbers, parts = zip(*rows)
         columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(parts)]
         yield pa.record_batch(columns, [field.split()[0] for field in _WINDOW.split(",")])
 
 
-def _pack_group(group: int, windows: pa.Table, narrow: np.dtype, plan: PackingPlan) -> pa.Table:
+def _pack_group(group: int, windows: pa.Table, plan: PackingPlan) -> pa.Table:
     order = [(name, "ascending") for name in ("checksum", "doc_id", "start", "doc_tokens")]
     windows = windows.sort_by(order)
-    parts = [np.frombuffer(ids.as_buffer(), narrow) for ids in windows["ids"]]
+    widths = windows["width"].to_pylist()
+    parts = [np.frombuffer(ids.as_buffer(), f"u{n}") for ids, n in zip(windows["ids"], widths)]
     placed = balance_steps(fill_tiers(map(len, parts), plan.tiers), plan)
 
     cuts, rows, base = [], [], group << 32

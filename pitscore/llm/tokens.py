@@ -1,12 +1,15 @@
 """Token ids of many texts, with each distinct word going through the tokenizer only once."""
 
+from collections.abc import Iterator
+from itertools import chain, islice
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pitscore.llm.words import KEEP_CASE, bounds_of, ranges, split_words
 
-_KNOWN_WORDS = 800_000
+_KNOWN_WORDS = 500_000
 _WORDS_PER_CALL = 500
 _SEPARATOR = "~"
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -28,9 +31,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._encode(_SEPARATOR)
-        self._words = pa.array([], pa.binary())
-        self._ids = np.zeros(0, dtype=np.uint32)
-        self._sizes = np.zeros(0, dtype=np.int32)
+        self._known: dict[bytes, bytes] = {}
         self.by_word = len(self._separator) == 1 and np.array_equal(
             self._encode_by_word(pa.array([_PROBE]))[0], self._encode(_PROBE)
         )
@@ -46,36 +47,29 @@ class BatchEncoder:
         return np.array(encoding.ids, dtype=np.uint32)
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        if len(self._words) > _KNOWN_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._words, self._sizes = (a[: _KNOWN_WORDS // 2] for a in (self._words, self._sizes))
-            self._ids = self._ids[: self._sizes.sum()]
         words, bounds = _words_and_stops(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[known:].cast(pa.string()))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.array(list(map(self._known.get, distinct)), dtype=object)
+        new = np.flatnonzero(np.equal(packed, None))
+        calls = (distinct[new[at : at + _WORDS_PER_CALL]] for at in range(0, len(new), _WORDS_PER_CALL))
+        packed[new] = np.fromiter(chain.from_iterable(map(self._encode_words, calls)), object)
+        # Frequent words turn up early, so little is lost once there is no room for more.
+        self._known.update(islice(zip(distinct[new], packed[new]), _KNOWN_WORDS - len(self._known)))
 
-        entries = coded.indices.to_numpy()[known:]
-        sizes = self._sizes[entries]
-        ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
-        return np.split(ids, bounds_of(sizes)[bounds[1:-1]])
+        table, entries = np.frombuffer(b"".join(packed), np.uint32), coded.indices.to_numpy()
+        lengths = np.fromiter(map(len, packed), np.int64) // table.itemsize
+        ids = table[ranges(bounds_of(lengths)[entries], lengths[entries])]
+        return np.split(ids, bounds_of(lengths[entries])[bounds[1:-1]])
 
-    def _learn(self, new_words: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            words = new_words[start : start + _WORDS_PER_CALL].to_pylist()
-            joined = self._encode(f" {_SEPARATOR} ".join([*words, ""]))
-            ends = np.flatnonzero(joined == self._separator[0])
-            if len(ends) == len(words):
-                ids.append(np.delete(joined, ends))
-                sizes.append(np.diff(ends, prepend=-1) - 1)
-            else:
-                # Some word holds the separator's id itself.
-                singly = [self._encode(word) for word in words]
-                ids.extend(singly)
-                sizes.append([len(word_ids) for word_ids in singly])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes).astype(np.int32)
+    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+        """The packed ids of each word, from one call unless a word holds the separator's id."""
+        joined = self._encode(f" {_SEPARATOR} ".encode().join([*words, b""]).decode())
+        ends = (joined.itemsize * np.flatnonzero(joined == self._separator[0])).tolist()
+        if len(ends) != len(words):
+            return (self._encode(word.decode()).tobytes() for word in words)
+        data, starts = joined.tobytes(), [0, *(end + joined.itemsize for end in ends)]
+        return (data[start:end] for start, end in zip(starts, ends))
 
 
 def _words_and_stops(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -43,8 +43,9 @@ def test_remembered_words_give_the_tokenizers_own_ids(tokenizer, encoder, texts)
     assert [ids.tolist() for ids in encoded] == [plain_ids(tokenizer, text) for text in texts]
 
 
-def test_a_full_memory_of_words_is_trimmed(tokenizer, encoder, monkeypatch):
+def test_a_full_memory_of_words_changes_no_id(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "_KNOWN_WORDS", 100)
+    encoder = BatchEncoder(tokenizer.to_str())
     for text in (prose(random.Random(seed), 400) for seed in range(3)):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer, text)
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitscore.llm.frames import bind
 from pitscore.llm.spans import running_totals
 
 

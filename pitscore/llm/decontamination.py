@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitscore.llm.frames import identified_texts, settle
 from pitscore.llm.latent import (
@@ -24,7 +25,8 @@ from pitscore.llm.words import chunks, plain_words
 from pitscore.runtime import materialize_and_measure, small_frame
 
 _MATCH = (
-    "doc_id long, item_id long, overlap double, answer_found boolean, cosine double, start_word long"
+    "doc_id long, item_id long, overlap double, answer_found boolean, cosine double,"
+    " start_word long"
 )
 _SECTION = "item_id long, words array<long>, answer array<long>"
 _SECTION_WORDS = 64
@@ -66,8 +68,9 @@ def find_leaks(
     is looked for section by section, and one section is enough.
 
     The benchmark is taken in blocks of about ``block_sections`` sections, which bounds all that
-    is broadcast. For each block, every passage of the corpus is weighted over the block's words,
-    embedded in ``rank`` dimensions (see ``latent``) and searched. No text is shuffled.
+    is collected or sent to tasks. For each block, every passage of the corpus is weighted over the
+    block's words, embedded in ``rank`` dimensions (see ``latent``) and searched. No text is
+    shuffled.
 
     Documents and items with a null id, a null text or no words match nothing. Rows with the same
     id count as one, and other columns are ignored.
@@ -109,7 +112,7 @@ def _sections(min_words: int, items: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in chunks(items):
         columns = batch["item_id"].to_pylist(), hashed(batch["text"]), hashed(batch["answer"])
         rows = [
-            {"item_id": item, "words": part, "answer": given if len(given) else part[-_CLOSING_WORDS:]}
+            dict(item_id=item, words=part, answer=given if len(given) else part[-_CLOSING_WORDS:])
             for item, words, given in zip(*columns)
             if len(words) >= max(min_words, 1)
             for part in np.array_split(words, -(-len(words) // _SECTION_WORDS))
@@ -125,7 +128,7 @@ class _Section:
     answer: np.ndarray
 
     def queries(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Overlapping stretches that cover the section: where each starts, and its distinct terms."""
+        """Overlapping stretches that cover the section: the start and distinct terms of each."""
         slack = max(len(self.terms) - _QUERY_WORDS, 0)
         for start in np.linspace(0, slack, 1 + -(-slack // _QUERY_WORDS)).astype(int).tolist():
             distinct = np.unique(self.terms[start : start + _QUERY_WORDS])
@@ -136,7 +139,11 @@ class _Section:
         wanted, size = self.terms.tolist(), len(self.terms)
         span, begin = size + size // 2, max(near - STRIDE - size // 2, 0)
         region = doc[begin : max(near + 2 * STRIDE + span, 0)].tolist()
-        most = common_subsequence(wanted, region)
+
+        def common(first: int, end: int) -> int:
+            return common_subsequence(wanted, region[first:end])
+
+        most = common(0, len(region))
         if most < max(min(rule.min_overlap, rule.min_overlap_with_answer) * size, 1):
             return None
 
@@ -147,10 +154,9 @@ class _Section:
         for bound, at in sorted(zip(within.tolist(), hits.tolist()), reverse=True):
             if best >= min(bound, most):
                 break
-            best, start = max((best, start), (common_subsequence(wanted, region[at : at + span]), at))
+            best, start = max((best, start), (common(at, at + span), at))
 
-        end = start + span
-        late = bisect_left(hits, True, key=lambda at: common_subsequence(wanted, region[at:end]) < best)
+        late = bisect_left(hits, True, key=lambda at: common(at, start + span) < best)
         start = begin + int(hits[late - 1])
         answered = _contains(doc[start : start + span + STRIDE + len(self.answer)], self.answer)
         if best / size < (rule.min_overlap_with_answer if answered else rule.min_overlap):
@@ -165,7 +171,7 @@ def _contains(terms: np.ndarray, phrase: np.ndarray) -> bool:
 
 @dataclass(frozen=True)
 class _Searcher:
-    """A block of the benchmark in its latent space. ``origins`` has each query's section and start."""
+    """A block of the benchmark in its latent space. A query's origin is its section and start."""
 
     rule: LeakRule
     origins: list[tuple[_Section, int]]
@@ -214,7 +220,7 @@ def _search(texts: DataFrame, block: list[tuple], rule: LeakRule, rank: int) ->
         query_vectors=embed(term_vectors, query_terms),
         term_vectors=term_vectors,
     )
-    columns = [field.split()[0] for field in _MATCH.split(",")]
+    columns = StructType.fromDDL(_MATCH).names
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for passages in vocabulary.passages(batches):

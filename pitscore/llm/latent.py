@@ -197,7 +197,9 @@ def _sum_over_corpus(
             slabs = [total.ravel()[start : start + _SLAB_VALUES].tobytes() for start in starts]
             yield pa.record_batch({"slab": starts, "values": slabs})
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         slabs = (values for batch in batches for values in batch["values"].to_pylist())
         total = sum(np.frombuffer(values, dtype).astype(float) for values in slabs)
         yield pa.record_batch({"slab": [key[0].as_py()], "values": [total.tobytes()]})

@@ -19,7 +19,8 @@ def verify_tiles(partition: Partition, tiles: Iterable[pa.RecordBatch]) -> Itera
     """
     for batch in tiles:
         for left, right in zip(batch["left"], batch["right"]):
-            ours, theirs = (ShingleSets.from_arrow(b.values.field("shingles")) for b in (left, right))
+            ours = ShingleSets.from_arrow(left.values.field("shingles"))
+            theirs = ShingleSets.from_arrow(right.values.field("shingles"))
             common = _intersection_sizes(ours, theirs)
             rows, columns = np.nonzero(partition.similar(common, ours.sizes[:, None], theirs.sizes))
             yield _spanning_links(

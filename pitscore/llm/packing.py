@@ -22,7 +22,9 @@ from pitscore.llm.tokens import BatchEncoder
 from pitscore.llm.words import chunks
 
 _TEXT_BYTES_AT_ONCE = 2**20
-_WINDOW = "doc_id long, start long, doc_tokens long, checksum long, repeat long, width long, ids binary"
+_WINDOW = (
+    "doc_id long, start long, doc_tokens long, checksum long, repeat long, width long, ids binary"
+)
 _PLACEMENT = ("sequence_id", "offset", "length", "tier", "step_id", "replica")
 _PIECE = "doc_id long, doc_tokens long, start long, {}, ids binary".format(
     ", ".join(f"{name} long" for name in _PLACEMENT)

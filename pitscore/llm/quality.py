@@ -104,7 +104,7 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _features(profile: TextProfile, buckets: int) -> list[tuple[np.ndarray, ...]]:
-    """For each family of features: the text and bucket of every occurrence, and its worth by text."""
+    """For each family of features: each occurrence's text and bucket, and its worth by text."""
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * buckets >> 32).view(np.int64)
@@ -152,4 +152,5 @@ def _examples(
             "values": pa.ListArray.from_arrays(offsets, values),
         }
         clean = np.clip(label_model.posterior(_votes(labellers, profile)), 1e-4, 1 - 1e-4)
-        yield pa.record_batch({"features": pa.record_batch(sparse).to_struct_array(), "clean": clean})
+        features = pa.record_batch(sparse).to_struct_array()
+        yield pa.record_batch({"features": features, "clean": clean})

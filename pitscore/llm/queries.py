@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table in a folder, with the settings used in production."""
+"""Each corpus operator applied to a whole table in a folder, with its production settings."""
 
 import os
 from collections.abc import Sequence
@@ -103,7 +103,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), default_tokenizer(), END_ID)
     placement = "sequence_id", "offset", "tier", "step_id", "replica"
     checksum = F.crc32("ids").alias("ids_crc32")

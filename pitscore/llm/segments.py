@@ -102,7 +102,8 @@ class Partition:
 
     def _allowance(self, sizes: np.ndarray, guest: bool) -> np.ndarray:
         """H + 1 against a set's largest possible partner; 0 if it can have none in that band."""
-        partner = self._tops[self._band(sizes, True)] if guest else sizes * self.total // self.shared
+        largest = sizes * self.total // self.shared
+        partner = self._tops[self._band(sizes, guest)] if guest else largest
         distance = (sizes + partner) * (self.total - self.shared) // (self.total + self.shared)
         return (distance + 1) * ((partner > 0) & (partner * self.total >= sizes * self.shared))
 
@@ -117,7 +118,8 @@ class Partition:
         filled = np.bincount(slots, minlength=counts.sum())
         owner, number = owners(counts), ranges(0, counts)
         place = mix((band[owner] << 40 | number).view(np.uint64))
-        return _Segments(owner, number, filled, shingles, place + run_sums(shingles, bounds_of(filled)))
+        keys = place + run_sums(shingles, bounds_of(filled))
+        return _Segments(owner, number, filled, shingles, keys)
 
     SUMMARY = (
         "doc_id long, fingerprint long, checksum long, n_shingles long, "
@@ -160,7 +162,9 @@ class Partition:
             rows = batch.select(["doc_id", "rank"]).append_column("shingles", sets.to_arrow())
             yield rows.filter(sets.fingerprints() == batch["fingerprint"].to_numpy())
 
-    ENTRY = "key long, whole boolean, doc_id long, rank long, guest boolean, segment long, spare long"
+    ENTRY = (
+        "key long, whole boolean, doc_id long, rank long, guest boolean, segment long, spare long"
+    )
 
     def entries(self, stored_sets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The key of each ``whole`` segment, and of each segment less one of its shingles.

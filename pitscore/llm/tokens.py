@@ -52,7 +52,7 @@ class BatchEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         packed = np.array(list(map(self._known.get, distinct)), dtype=object)
         new = np.flatnonzero(np.equal(packed, None))
-        calls = (distinct[new[at : at + _WORDS_PER_CALL]] for at in range(0, len(new), _WORDS_PER_CALL))
+        calls = np.array_split(distinct[new], len(new) // _WORDS_PER_CALL + 1)
         packed[new] = np.fromiter(chain.from_iterable(map(self._encode_words, calls)), object)
         # Frequent words turn up early, so little is lost once there is no room for more.
         self._known.update(islice(zip(distinct[new], packed[new]), _KNOWN_WORDS - len(self._known)))

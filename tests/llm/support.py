@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every word and text in them is made up."""
 
 import random
+import re
 
 from pitscore.runtime import small_frame
 
@@ -33,14 +34,32 @@ def prose(draw: random.Random, count: int) -> str:
     return " ".join(" ".join(text[at : at + 10]).capitalize() + "." for at in range(0, count, 10))
 
 
+def junk(draw: random.Random, kind: int) -> str:
+    """Deliberately corrupted text of four kinds, made up for the test."""
+    some = words(draw, 120)
+    return [
+        " ".join(word + draw.choice(["@@", "{}", "##"]) for word in some),
+        " ".join(f"{word.upper()}!" for word in some[:20] * 6),
+        " | ".join(word for word in some if len(word) > 4),
+        " ".join(word for word in some[:6] for _ in range(20)),
+    ][kind % 4]
+
+
 def edited(draw: random.Random, original: list[str], edits: int) -> list[str]:
     """The words after so many replacements, insertions and deletions."""
     result = list(original)
     for _ in range(edits):
-        at, (removed, added) = draw.randrange(len(result) or 1), draw.choice([(1, 1), (0, 1), (1, 0)])
+        at = draw.randrange(len(result) or 1)
+        removed, added = draw.choice([(1, 1), (0, 1), (1, 0)])
         result[at : at + removed] = words(draw, added)
     return result
 
 
+def shingles(text: str | None, width: int) -> list[tuple]:
+    """The word n-grams in order, with A-Z in lower case; a shorter text is one."""
+    split = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
+    return [tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))]
+
+
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

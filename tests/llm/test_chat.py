@@ -32,9 +32,12 @@ def test_any_text_and_role_come_back_exactly(spark):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
+    def message():
+        return draw.choice(["user", "assistant", noise()]), noise()
+
     lengths = [2500, *(draw.randint(1, 7) for _ in range(200))]
-    chats = [[(draw.choice(["user", "assistant", noise()]), noise()) for _ in range(n)] for n in lengths]
-    rows = [(c, turn, *message) for c, chat in enumerate(chats) for turn, message in enumerate(chat)]
+    chats = [[message() for _ in range(n)] for n in lengths]
+    rows = [(c, turn, *said) for c, chat in enumerate(chats) for turn, said in enumerate(chat)]
     digests = transcript_digests(table(spark, draw.sample(rows, len(rows)), MESSAGE))
     assert not re.findall("Python|Arrow|Pandas", plan_of(digests))
     for row, chat in zip(sorted(digests.collect()), chats, strict=True):

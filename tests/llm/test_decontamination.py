@@ -37,14 +37,15 @@ def test_sparse_products_equal_dense_ones():
     by_term[0] = 0
     by_passage = passages.times(by_term)
     assert by_passage == pytest.approx(matrix @ by_term, rel=1e-4)
-    assert passages.transposed_times(by_passage, 40) == pytest.approx(matrix.T @ by_passage, rel=1e-4)
+    back = passages.transposed_times(by_passage, 40)
+    assert back == pytest.approx(matrix.T @ by_passage, rel=1e-4)
 
 
 def test_the_randomised_svd_finds_the_leading_directions(spark):
     draw, vocabulary = np.random.default_rng(0), Vocabulary(np.arange(36, dtype=np.uint64))
     topics = np.arange(1, 37, dtype=np.uint16).reshape(6, 6)
     docs = [draw.choice(topics[n % 6], 64) for n in range(120)]
-    encoded = table(spark, [(n, doc.tobytes()) for n, doc in enumerate(docs)], "doc_id long, terms binary")
+    encoded = table(spark, enumerate(map(bytes, docs)), "doc_id long, terms binary")
     idf, energy = inverse_frequencies(encoded, vocabulary)
     basis = fit_term_vectors(encoded, vocabulary, idf, energy, topics, rank=6)[1:] / idf[1:, None]
     exact = np.linalg.svd((dense(Passages(np.arange(120), docs), 37) * idf)[:, 1:])[2][:6]
@@ -57,12 +58,13 @@ def test_copies_and_rewordings_are_found_among_clean_documents(spark, block_sect
     items = [words(draw, draw.choice([10, 15, 25, 40, 60, 90])) for _ in range(150)]
 
     def hiding(passage):
-        return " ".join([prose(draw, draw.randrange(200)), *passage, prose(draw, draw.randrange(200))])
+        before, after = (prose(draw, draw.randrange(200)) for _ in range(2))
+        return " ".join([before, *passage, after])
 
     copies = [hiding(f"{word.upper()}," for word in item) for item in items]
     reworded = [hiding(edited(draw, item, len(item) // 5)) for item in items]
     clean = [hiding(item[:3]) for item in items] + [prose(draw, 400) for _ in range(300)]
-    benchmark = table(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEM).drop("answer")
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEM).drop("answer")
     docs = documents(spark, copies + reworded + clean)
     leaks = find_leaks(docs, benchmark, block_sections=block_sections).collect()
     assert all(row.doc_id < 300 and row.doc_id % 150 == row.item_id for row in leaks)
@@ -75,18 +77,22 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     question = [f"term{n}" for n in range(20)]
     loose = " ".join("other" if n % 5 in (1, 3) else word for n, word in enumerate(question))
     shuffled = " ".join(reversed(question))
-    texts = [f"{loose}? Blue whale.", f"{loose}? Red fox.", f"{shuffled}? Blue whale.", "Blue whale"]
-    docs = documents(spark, texts + [prose(draw, 100) for _ in range(20)])
-    (leak,) = find_leaks(docs, table(spark, [(7, " ".join(question), "blue whale")], ITEM)).collect()
+    texts = [f"{loose}? Blue whale.", f"{loose}? Red fox.", f"{shuffled}? Blue whale."]
+    docs = documents(spark, [*texts, "Blue whale", *(prose(draw, 100) for _ in range(20))])
+    benchmark = table(spark, [(7, " ".join(question), "blue whale")], ITEM)
+    (leak,) = find_leaks(docs, benchmark).collect()
     assert leak[:4] == (0, 7, 0.6, True)
 
 
 def test_odd_rows(spark):
     draw = random.Random(3)
     item = prose(draw, 30)
-    rows = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, f"{prose(draw, 200_000)} {item}")]
+    long = f"{prose(draw, 200_000)} {item}"
+    rows = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, long)]
     docs = documents(spark, rows).selectExpr("*", "0 AS item_id", "0 AS terms")
-    items = table(spark, [(5, item), (5, item), (None, item), (6, None), (7, ""), (8, "of the")], ITEM)
+    asked = [(5, item), (5, item), (None, item), (6, None), (7, ""), (8, "of the")]
+    items = table(spark, asked, ITEM)
     leaks = find_leaks(docs, items).select("doc_id", "item_id", "start_word").collect()
     assert sorted(leaks) == [(1, 5, 0), (4, 5, 200_000)]
-    assert find_leaks(docs.limit(0), items).collect() == find_leaks(docs, items.limit(0)).collect() == []
+    assert find_leaks(docs.limit(0), items).collect() == []
+    assert find_leaks(docs, items.limit(0)).collect() == []

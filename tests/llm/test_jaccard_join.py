@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 from fractions import Fraction
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pitscore.llm.components import connected_components
 from pitscore.llm.frames import with_group_totals
 from pitscore.llm.jaccard_join import similar_documents
-from tests.llm.support import documents, edited, table, words
+from tests.llm.support import documents, edited, shingles, table, words
 from tests.support import session_settings
 from tests.test_skew import largest_task_share
 
@@ -26,8 +25,7 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def brute_force(texts, width, threshold):
-    split = [re.findall(rb"[^ \t-\r]+", text.encode().lower()) for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in split]
+    sets = [set(shingles(text, width)) for text in texts]
     least = Fraction(str(threshold))
     links = [
         (i, j)
@@ -35,11 +33,11 @@ def brute_force(texts, width, threshold):
         if (common := len(a & b)) and common >= least * (len(a) + len(b) - common)
     ]
     roots = smallest_reachable(range(len(texts)), links)
-    return [(n, len(shingles), roots[n]) for n, shingles in enumerate(sets)]
+    return [(n, len(own), roots[n]) for n, own in enumerate(sets)]
 
 
 def awkward_corpus(draw, width, threshold) -> list[str]:
-    """Pairs close to the threshold at many sizes, a drifting crowd, and mostly-boilerplate texts."""
+    """Pairs near the threshold at many sizes, a drifting crowd, and mostly-boilerplate texts."""
     texts = []
     for size in [*range(1, 120), *draw.choices(range(120, 900), k=30)]:
         original = words(draw, size + width - 1)

@@ -1,6 +1,7 @@
 """Repeated runs of lines, against a search through every run of every text."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -31,7 +32,8 @@ def test_exactly_the_later_runs_go(spark, cluster_like, min_lines, min_chars):
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(18))) for _ in range(150)]
     texts += [texts[5]] * 80
     cleaned = remove_repeated_runs(documents(spark, texts), min_lines, min_chars)
-    assert [row[1:] for row in sorted(cleaned.collect())] == brute_force(texts, min_lines, min_chars)
+    expected = brute_force(texts, min_lines, min_chars)
+    assert [row[1:] for row in sorted(cleaned.collect())] == expected
 
 
 def test_a_copied_paragraph_goes_and_a_stock_line_stays(spark):
@@ -48,5 +50,5 @@ def test_odd_rows(spark):
     cleaned = remove_repeated_runs(docs.selectExpr("*", "'x' AS removed_lines", "7 AS lines"))
     expected = [(1, run, 0), (1, run, 0), (2, "", 3), (2, "", 3), *((*row, 0) for row in rows[4:])]
     expected += [(5, long, 0), (6, "new", 50_000)]
-    assert sorted(map(tuple, cleaned.collect()), key=str) == sorted([(*r, 7) for r in expected], key=str)
+    assert Counter(cleaned.collect()) == Counter((*row, 7) for row in expected)
     assert remove_repeated_runs(documents(spark, [])).collect() == []

@@ -59,7 +59,7 @@ def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
 
 def test_long_windows_take_shorter_parts_and_cut_only_when_none_fits():
     sequences = fill_tiers([13, 10, 7, 5, 4, 3], (4, 8, 16))
-    lengths = {tier: [[cut.length for cut in cuts] for cuts in sequences[tier]] for tier in sequences}
+    lengths = {tier: [[c.length for c in cuts] for cuts in sequences[tier]] for tier in sequences}
     assert lengths == {16: [[13, 3], [10, 5, 1]], 8: [[7, 1]], 4: [[2]]}
 
 
@@ -75,7 +75,8 @@ def test_replicas_of_a_step_get_equal_tokens_and_like_costs():
             loads[replica] += tier, sum(cut.length**2 for cut in cuts)
             tiers.add(tier)
         assert len(tiers) == 1
-        waits.append(loads[:, 1].max() / loads[:, 1].mean() if (loads[:, 0] == 2048).all() else None)
+        sizes, costs = loads.T
+        waits.append(costs.max() / costs.mean() if (sizes == 2048).all() else None)
     assert waits.count(None) <= len(plan.tiers)
     assert np.mean([wait for wait in waits if wait]) < 1.02
 
@@ -86,7 +87,7 @@ def test_odd_rows_are_packed_whole_in_any_order(spark, tokenizer):
     docs = documents(spark, [*texts, (None, "no id"), *[(999, "again")] * 3])
     docs, plan = docs.selectExpr("*", "0 AS start", "0 AS group"), PackingPlan(group_pieces=150)
     packed, shuffled = (
-        pack_documents(frame, default_tokenizer(), 1, plan).orderBy("sequence_id", "offset").toPandas()
+        pack_documents(frame, default_tokenizer(), 1, plan).sort("sequence_id", "offset").toPandas()
         for frame in (docs.coalesce(1), docs.repartition(3, "text"))
     )
     assert packed.equals(shuffled)

@@ -24,12 +24,13 @@ def brute_force(vectors: dict, query_ids, k):
 
 
 @pytest.mark.parametrize(("dimensions", "spread"), [(2, 300), (3, 2), (48, 100), (4, 10**9)])
-def test_the_search_is_exact_with_ties_and_a_crowd_of_copies(spark, cluster_like, dimensions, spread):
+def test_the_search_is_exact_with_ties_and_many_copies(spark, cluster_like, dimensions, spread):
     matrix = np.random.default_rng(dimensions).integers(-spread, spread, (3000, dimensions))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist(), -1000))
     frame = table(spark, vectors.items(), VECTOR)
-    found = PivotIndex(frame, sample_rows=200, shard_rows=600).search(frame.where("vec_id % 50 = 0"), 5)
+    index = PivotIndex(frame, sample_rows=200, shard_rows=600)
+    found = index.search(frame.where("vec_id % 50 = 0"), 5)
     assert sorted(found.collect()) == brute_force(vectors, range(-1000, 2000, 50), 5)
 
 

@@ -8,25 +8,15 @@ import pytest
 from pitscore.llm.quality import QualityModel
 from pitscore.llm.queries import quality_scores, read_table
 from pitscore.llm.weak_labels import ABSTAIN, CLEAN, JUNK, LabelModel
-from tests.llm.support import documents, prose, words
-
-
-def junk(draw: random.Random, kind: int) -> str:
-    """Deliberately corrupted text of four kinds, made up for the test."""
-    some = words(draw, 120)
-    return [
-        " ".join(word + draw.choice(["@@", "{}", "##"]) for word in some),
-        " ".join(f"{word.upper()}!" for word in some[:20] * 6),
-        " | ".join(word for word in some if len(word) > 4),
-        " ".join(word for word in some[:6] for _ in range(20)),
-    ][kind % 4]
+from tests.llm.support import documents, junk, prose
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
     texts = [prose(draw, draw.randrange(20, 300)) for _ in range(600)]
-    return QualityModel.fit(documents(spark, texts + [junk(draw, n) for n in range(120)]), sample_docs=500)
+    texts += [junk(draw, n) for n in range(120)]
+    return QualityModel.fit(documents(spark, texts), sample_docs=500)
 
 
 def test_expectation_maximisation_recovers_the_accuracies():
@@ -64,7 +54,7 @@ def test_a_corpus_without_junk_is_kept(spark):
 def test_odd_rows(spark, model):
     draw = random.Random(3)
     text, spoiled = prose(draw, 50), prose(draw, 2000) + " ###" * 200_000
-    docs = documents(spark, [None, "", " \n", spoiled, prose(draw, 200_000), (None, text), (None, text)])
+    docs = documents(spark, [None, "", " \n", spoiled, prose(draw, 200_000), *[(None, text)] * 2])
     judged = model.classify(docs.selectExpr("*", "'x' AS keep", "1 AS label")).collect()
     assert [(row.keep, row.label) for row in judged] == [(False, 1)] * 4 + [(True, 1)] * 3
     assert [row.quality_score for row in judged[:3]] == [0, 0, 0] and judged[-1] == judged[-2]

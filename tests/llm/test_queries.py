@@ -23,9 +23,8 @@ def test_the_query_returns_what_its_sql_states(spark, sample_exports, query):
 
 
 def test_every_document_that_quotes_an_item_is_flagged(spark, sample_exports):
-    docs, items = (
-        queries.read_table(spark, sample_exports, name).collect() for name in ("documents", "benchmark")
-    )
+    docs = queries.read_table(spark, sample_exports, "documents").collect()
+    items = queries.read_table(spark, sample_exports, "benchmark").collect()
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
     report = queries.benchmark_contamination(spark, sample_exports).collect()
     flagged = {row.doc_id for row in report if row.contaminated}

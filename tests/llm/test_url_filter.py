@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -35,12 +36,13 @@ def test_the_longest_fitting_rule_wins_even_where_prefixes_collide(spark, settin
         (some(["a", "b", "ab", "é"], ".", 2), some("/xy", "", 0), draw.choice(["allow", "block"]))
         for _ in range(150)
     ]
-    urls = [f"http://{some(['a', 'B', 'ab', 'É', ''], '.', 0)}{some('//xy?#', '', 0)}" for _ in range(900)]
+    labels = ["a", "B", "ab", "É", ""]
+    urls = [f"http://{some(labels, '.', 0)}{some('//xy?#', '', 0)}" for _ in range(900)]
     urls += [None, "", "a.b/x", "://", "x://a.b?y://b.a/x", "x://a.b:80/", *[urls[0]] * 500]
     with session_settings(spark, settings):
         pages = table(spark, zip(urls), "url string")
         judged = judge_urls(pages, table(spark, rules, RULE), prefix_bytes=prefix_bytes).collect()
-    assert sorted(map(tuple, judged), key=str) == sorted((brute_force(u, rules) for u in urls), key=str)
+    assert Counter(judged) == Counter(brute_force(url, rules) for url in urls)
     assert {row.verdict for row in judged if row.rule} == {"allow", "block"}
 
 

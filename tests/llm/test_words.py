@@ -1,24 +1,22 @@
 """The vectorised word helpers agree with plain string handling."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitscore.llm.words import LOWER_CASE, chunk_slices, ngram_hashes, plain_words, split_words
+from tests.llm.support import shingles
 
-TEXTS = st.lists(st.none() | st.text("aAbé中\0 \t\n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=6)
+TEXT = st.none() | st.text("aAbé中\0 \t\n\x0b\x1c\xa0", max_size=40)
 
 
 @settings(deadline=None)
-@given(TEXTS, st.integers(1, 5))
+@given(st.lists(TEXT, min_size=1, max_size=6), st.integers(1, 5))
 def test_hashes_are_equal_just_where_the_ngrams_are(texts, width):
     split = split_words(pa.array(["left out", *texts], pa.string())[1:], LOWER_CASE)
     hashes, sizes = ngram_hashes(split.hashes(), split.counts, width)
-    plain = [re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()) for text in texts]
-    grams = [[tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))] for w in plain]
+    grams = [shingles(text, width) for text in texts]
     assert sizes.tolist() == [len(some) for some in grams]
     flat = [gram for some in grams for gram in some]
     assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes)))

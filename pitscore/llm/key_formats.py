@@ -18,6 +18,8 @@ _SIGNATURE_BYTES = {
     "EdDSA": 64,
 }
 _ARMOUR = re.compile(r"-----[A-Z0-9 ]+-----|\\[rn]|\s")
+# The header of a key encrypted inside its armour (RFC 1421). Its vector is one cipher block.
+_CIPHER_HEADER = re.compile(r"DEK-Info: [\w-]+,((?:[0-9A-F]{16}){1,2})\b")
 _LOGIN = re.compile(rb"[!-9;-~]+:[ -~]+")
 
 
@@ -28,6 +30,10 @@ def structure_of(candidate: str, layers: int = 3) -> str | None:
     """
     if candidate.startswith("Basic "):
         return "basic_login" if _LOGIN.fullmatch(_from_base64(candidate[6:])) else None
+    if header := _CIPHER_HEADER.search(candidate):
+        sealed = _from_base64(_ARMOUR.sub("", candidate[header.end() :]))
+        whole_blocks = sealed and 2 * len(sealed) % len(header[1]) == 0
+        return "encrypted_private_key" if whole_blocks else None
     body = _ARMOUR.sub("", candidate)
     if body.count(".") == 2:
         return "signed_token" if _is_signed_token(body) else None

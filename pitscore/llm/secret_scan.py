@@ -53,7 +53,7 @@ DETECTORS = (
     ),
     Detector("access", r"AKIA[A-Z0-9]{14,}", opaque=True),
     Detector("hex", r"[0-9a-f]{16,}", opaque=True),
-    Detector("pem", r"-----BEGIN [A-Z0-9 ]++-----[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"),
+    Detector("pem", r"-----BEGIN [\w ]++-----(?:[\w\s\\+/=:,]++|-(?!-))++-----END [\w ]++-----"),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]++\.[\w-]++\.[\w-]++"),
     Detector("basic", r"Basic [A-Za-z0-9+/]{8,}+={0,2}"),
     Detector("encoded", r"(?<![\w+/-])[\w+/-]{60,}+={0,2}"),

@@ -14,8 +14,9 @@ from pitscore.llm.queries import secret_report
 from pitscore.llm.secret_scan import find_secrets
 from tests.llm.support import documents, plan_of
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -51,6 +52,7 @@ def token(header: bytes, signature_bytes: int) -> str:
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
 FACTORS = 3**300, 5**200
 RSA = der(0x30, integers(0, FACTORS[0] * FACTORS[1], 3, 7, *FACTORS, 1, 1, 1))
+SEALED = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'E' * 32}\n\n"
 KEYS = {
     "rsa_private_key": RSA,
     "dsa_private_key": der(0x30, integers(0, *FACTORS, 2, 3, 4)),
@@ -87,6 +89,8 @@ def test_only_confirmed_structures_are_reported(spark):
         token(b'{"alg":"HS256"}', 31): set(),
         token(b'{"typ":"JWT"}', 32): set(),
         f"Basic {b64(b'nobody:nothing')}": {("basic", "basic_login")},
+        armoured(b"\xee" * 96).replace("\n", SEALED, 1): {("pem", "encrypted_private_key")},
+        armoured(b"\xee" * 95).replace("\n", SEALED, 1): set(),
         "Basic arithmetic": set(),
         "Q" * 90: set(),
     }
@@ -97,7 +101,8 @@ def test_only_confirmed_structures_are_reported(spark):
 
 def test_the_report_equals_plain_matching_on_crowded_texts(spark, tmp_path):
     draw = random.Random(0)
-    bits = ["Token", "api_KEY=", 'passwd": "', "ſecret=", "AKIA", "0123ABCD", "deadbeef", *"😀 =:'\n.x"]
+    bits = ["Token", "api_KEY=", 'passwd": "', "ſecret=", "AKIA", "0123ABCD", "deadbeef"]
+    bits += "😀 =:'\n.x"
     texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(3000)]
     documents(spark, [None, *texts]).write.parquet(f"{tmp_path}/documents.parquet")
     report = secret_report(spark, str(tmp_path))
@@ -116,7 +121,8 @@ def test_the_report_equals_plain_matching_on_crowded_texts(spark, tmp_path):
 
 
 def test_odd_rows(spark):
-    hostile = ["eyJ" * 200_000, "-----BEGIN A-----" * 50_000, "token" + " " * 500_000, "f" * 500_000]
+    hostile = ["eyJ" * 200_000, "-----BEGIN A-----" * 50_000, "token" + " " * 500_000]
+    hostile.append("f" * 500_000)
     docs = documents(spark, [None, "", *hostile, (None, "a" * 16), (None, "a" * 16)])
     found = find_secrets(docs.selectExpr("*", "0 AS secret_spans", "1 AS kind"))
     sizes = found.selectExpr("size(secret_spans)", "redacted_text <=> text", "kind").collect()

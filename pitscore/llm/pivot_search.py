@@ -28,7 +28,7 @@ _HIT = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null where it is not finite or too large to score."""
+    """``floor(scale * x)`` for each component; null where not finite, or too large to score."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**32, F.floor(x)))
 
@@ -84,7 +84,8 @@ class PivotIndex:
             .groupBy(F.col("query_id").alias("vec_id"))
             .agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         )
-        floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.nvl("floor", unbounded))
+        floor = F.coalesce("floor", unbounded)
+        floored = asked.join(floors, "vec_id", "left").withColumn("floor", floor)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             self._visit(floored, k, nearest_only=False)
@@ -94,10 +95,11 @@ class PivotIndex:
 
     def _visit(self, queries: DataFrame, k: int, nearest_only: bool) -> DataFrame:
         """Send packs of queries to shards, and take each query's best from each."""
-        last_shard = F.lit(0) if nearest_only else self._shard_count - 1
+        any_shard = F.pmod(F.hash("pack.vec_id"), self._shard_count)
+        every_shard = F.explode(F.sequence(F.lit(0), self._shard_count - 1))
         return (
             queries.mapInArrow(partial(_route, self._cells, nearest_only), _PACK)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+            .withColumn("shard", any_shard if nearest_only else every_shard)
             .join(self._shards, ["pivot", "shard"])
             .mapInArrow(partial(_scan_shards, self._cells, k), _HIT)
         )
@@ -198,8 +200,8 @@ def _scan_shards(
     cells: _Cells, k: int, visits: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in visits:
-        for pivot, pack, members in zip(batch["pivot"].to_pylist(), batch["pack"], batch["members"]):
-            yield expand_annuli(cells.pivots[[pivot]], pack.values, members.values, k)
+        for pivot, pack, members in zip(batch["pivot"], batch["pack"], batch["members"]):
+            yield expand_annuli(cells.pivots[[pivot.as_py()]], pack.values, members.values, k)
 
 
 def expand_annuli(

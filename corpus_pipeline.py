@@ -32,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(edited).alias("row")).select("row.*")
+    return kept.withColumn("row", F.when(untouched, F.col("row")).otherwise(edited)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

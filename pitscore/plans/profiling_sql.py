@@ -21,11 +21,15 @@ FROM feature_values GROUP BY ALL
 FEATURE_CORRELATIONS_SQL = f"""
 WITH {_VALUES}, cells AS (
     SELECT user_id, feature, place, x FROM feature_values
-    UNION ALL SELECT user_id, 'label', 0, label FROM cohort)
-SELECT a.feature AS column_a, b.feature AS column_b,
-    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.place < b.place
-GROUP BY a.feature, b.feature
+    UNION ALL SELECT user_id, 'label', 0, label FROM cohort),
+names AS (
+    SELECT unnest({["label", *FEATURES]}) AS name, unnest(range({len(FEATURES) + 1})) AS place),
+measured AS (
+    SELECT a.feature AS column_a, b.feature AS column_b, corr(a.x, b.x) AS correlation
+    FROM cells a JOIN cells b USING (user_id)
+    GROUP BY a.feature, b.feature HAVING min(a.x) < max(a.x) AND min(b.x) < max(b.x))
+FROM (SELECT a.name AS column_a, b.name AS column_b FROM names a JOIN names b ON a.place < b.place)
+LEFT JOIN measured USING (column_a, column_b)
 """
 
 FEATURE_DECILE_REPAYMENT_SQL = f"""

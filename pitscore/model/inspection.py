@@ -59,7 +59,8 @@ def _leaves(model: RepaymentModel, rows: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, and ``leaves``: the number of the leaf reached in each tree."""
     trees = model.trees
     reached = trees.transform(model.vectors(rows), {trees.leafCol: "leaves"})
-    return reached.select(*keep, vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"))
+    numbers = vector_to_array(F.col("leaves")).cast("array<int>")
+    return reached.select(*keep, numbers.alias("leaves"))
 
 
 def _visited_leaves(model: RepaymentModel, rows: DataFrame, key: str) -> DataFrame:

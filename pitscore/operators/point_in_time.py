@@ -102,8 +102,8 @@ def _slice_bounds(sample: DataFrame, key: str, cutoff: str) -> DataFrame:
     spread = F.xxhash64(F.rand(2)).alias("_spread")
     placed = few.withColumn("_place", F.struct(cutoff, "_event", spread))
     piece = F.ceil(F.cume_dist().over(Window.partitionBy(key).orderBy("_place")) * F.col("_pieces"))
-    ends = placed.withColumn("_piece", piece).groupBy(key, "_piece").agg(F.max("_place").alias("_end"))
-    return ends.groupBy(key).agg(F.sort_array(F.collect_list("_end")).alias("_bounds"))
+    ends = merge_totals(placed.withColumn("_piece", piece), [key, "_piece"], {"_place": F.max})
+    return ends.groupBy(key).agg(F.sort_array(F.collect_list("_place")).alias("_bounds"))
 
 
 def totals_before_dates(

@@ -16,8 +16,8 @@ from pitscore.runtime import materialize
 def replay_top_shares(decisions: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
     """Per group, period and ``k_percent``: the threshold, and its promised and realised precision.
 
-    A decision has a ``score`` and a ``period``. If it has an outcome, it has a ``label``, and counts
-    as known in all periods later than ``known_after``.
+    A decision has a ``score`` and a ``period``. If it has an outcome, it has a ``label``, and
+    counts as known in all periods later than ``known_after``.
     """
     counts = materialize(
         decisions.groupBy(group, "period", "known_after", "score").agg(

@@ -86,7 +86,7 @@ def partial_dependence(
     settings: TreeSettings = DEFAULT_SETTINGS,
     percents: Sequence[int] = range(10, 100, 10),
 ) -> DataFrame:
-    """Which way a feature moves the score: its mean if every user had one of the feature's deciles."""
+    """Which way a feature moves the score: the mean score at each of the feature's deciles."""
     dataset = load_dataset(Exports(spark, source))
     model, grid, users = side_by_side(
         spark,

@@ -252,7 +252,7 @@ class ExportStreams(_Reader):
 
     @property
     def transactions(self) -> DataFrame:
-        """All listed shards with the name of their ``shard``. Absent ones join in as they appear."""
+        """All listed shards' rows, with their ``shard``. Absent shards join in as they appear."""
         present, schema = self.present_shards, schemas.TRANSACTIONS
         log.info("Following the shards %s", ", ".join(present))
         return stack(

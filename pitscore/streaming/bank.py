@@ -157,7 +157,8 @@ def stream_history_timing(
     """
     table = StoredTable(spark, f"{output_folder(spark, output)}/transaction_times")
     shards = ExportStreams(spark, source, files_per_batch).transactions
-    feed_table(shards.selectExpr(USER, "shard AS source_name", "txn_date AS at"), table, table.append)
+    times = shards.selectExpr(USER, "shard AS source_name", "txn_date AS at")
+    feed_table(times, table, table.append)
 
     exports = Exports(spark, source)
     others = (

@@ -39,18 +39,21 @@ def rows_of(spark, tmp_path_factory):
         tables["advances"] += [(user, user, amount, when)] * 2
         tables["loan_labels"] += [(user, repaid, delay and when + delay * DAY)] * 2
         tables["applications"] += [(user, when - DAY)] * applied
-        tables["score_log"] += [(user, model, when, score) for model, score in zip("AB", scores)] * 2
+        tables["score_log"] += [(user, name, when, score) for name, score in zip("AB", scores)] * 2
     folder = write_exports(tmp_path_factory.mktemp("six"), bank_transactions=TRANSACTIONS, **tables)
 
     def rows(job, where="true", **options) -> list:
         found = sorted(job(spark, folder, **options).where(where).collect())
-        return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in found]
+        return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in found]
 
     return rows
 
 
 def stability_index(baseline_bins: list[int], later_bins: list[int]) -> float:
-    p, q = ([(b.count(n) + 0.5) / (len(b) + 5) for n in range(10)] for b in (baseline_bins, later_bins))
+    p, q = (
+        [(bins.count(n) + 0.5) / (len(bins) + 5) for n in range(10)]
+        for bins in (baseline_bins, later_bins)
+    )
     return sum((new - old) * math.log(new / old) for old, new in zip(p, q))
 
 
@@ -79,7 +82,8 @@ def test_threshold_for_precision(rows_of):
 
 
 def test_approval_exposure(rows_of):
-    assert rows_of(evaluation.approval_exposure, "model_name = 'A' AND k_percent IN (10, 35, 50)") == [
+    chosen = "model_name = 'A' AND k_percent IN (10, 35, 50)"
+    assert rows_of(evaluation.approval_exposure, chosen) == [
         ("A", 10, 0, 0, 0, 0),
         ("A", 35, 2, 100, 0, 1),
         ("A", 50, 3, 1100.5, 1000.5, 1),

@@ -66,7 +66,7 @@ def test_a_blank_time_is_null_but_a_malformed_one_fails(spark, tmp_path):
         (None, ["2024-03-10 02:30", "2024-03-10T02:30:00Z", " 2024-03-09T21:30:00.0-05:00 "]),
         (None, ["2024-03-10T08:00+05:30", "2024-03-10T02:30Z", "2024-03-10 03:30:00 Europe/Paris"]),
         ("MM/dd/yyyy HH:mm", ["03/10/2024 02:30"]),
-        ("dd.MM.yyyy HH:mm[XXX]", ["10.03.2024 02:30", "10.03.2024 02:30Z", "10.03.2024 08:00+05:30"]),
+        ("d.M.yyyy H:mm[XXX]", ["10.3.2024 2:30", "10.3.2024 2:30Z", "10.3.2024 8:00+05:30"]),
     ],
 )
 def test_text_times_become_utc_whatever_the_sessions_zone(spark, tmp_path, time_format, texts):

@@ -159,7 +159,7 @@ def test_permutation_importance(spark, planted_exports, holdout):
     assert report.feature[report.score_drop.idxmax()] in planted
 
 
-def test_partial_dependence_equals_scoring_each_change_alone(spark, planted_exports, dataset, model):
+def test_partial_dependence_equals_scoring_each_change(spark, planted_exports, dataset, model):
     report = diagnostics.partial_dependence(spark, planted_exports).toPandas()
     users = model.score(dataset.rows).toPandas()
     assert len(report) == 16 * 9 and set(report.users) == {len(users)}

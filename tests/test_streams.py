@@ -136,7 +136,7 @@ def test_files_without_a_declared_column_are_refused(spark, tmp_path):
         (decisions.stream_advance_scoring, "advances"),
     ],
 )
-def test_a_small_batch_opens_a_small_part_of_what_is_stored(spark, tmp_path, monkeypatch, job, streamed):
+def test_a_small_batch_opens_one_stored_bucket(spark, tmp_path, monkeypatch, job, streamed):
     rows, output = learnable_rows(users=300), str(tmp_path / "out")
     late, opened, scan = rows[streamed].pop(), [], ClusteredTable._scan
 
@@ -158,12 +158,13 @@ def test_a_small_batch_opens_a_small_part_of_what_is_stored(spark, tmp_path, mon
     if job in STREAMS:
         assert_same_rows(job(spark, source, output), run_sql(source, STREAMS[job]))
     else:
-        assert job(spark, source, output).where(f"advance_id = {late[0]}").first().pre_txn_count == 6
+        scored = job(spark, source, output).where(f"advance_id = {late[0]}")
+        assert scored.first().pre_txn_count == 6
 
 
 def test_streamed_text_times_are_compared_in_utc_under_the_sources_column_name(spark, tmp_path):
-    advances = [(1, 1, "", datetime(2024, 1, 10, 12))]
-    source = write_exports(tmp_path, advances=advances, loan_labels=[(1, True)], applications=[(1,)])
+    advances, labels = [(1, 1, "", datetime(2024, 1, 10, 12))], [(1, True)]
+    source = write_exports(tmp_path, advances=advances, loan_labels=labels, applications=[(1,)])
     texts = {
         "west": ["2024-01-10T10:00:00-05:00", "2024-01-10T06:59:00-05:00", ""],
         "local": ["10.01.2024 11:00", "10.01.2024 12:00", "09.01.2024 01:00"],

@@ -131,7 +131,7 @@ def test_given_settings_and_a_named_extra_feature_reach_scoring(spark, tiny_expo
     assert {(row.named, row.prediction) for row in live} == {(0, 0), (1, 1)}
 
 
-def test_an_extra_feature_lasts_from_the_matrix_to_live_scores(spark, tiny_exports, tmp_path, tried):
+def test_an_extra_feature_lasts_until_the_live_scores(spark, tiny_exports, tmp_path, tried):
     with_fee = "SELECT *, nullif(request_id % 3, 1)::DOUBLE AS fee FROM advances"
     pq.write_table(run_sql(tiny_exports, with_fee), tmp_path / "advances.parquet")
     layout = Layout(tiny_exports, extra_features=("fee",), elsewhere={"advances": str(tmp_path)})

@@ -43,13 +43,15 @@ class LeakRule:
     of the query's squared TF-IDF weight. The overlap is the longest common subsequence of words
     within one and a half times the item's length, as a share of that length. It must reach
     ``min_overlap``, or ``min_overlap_with_answer`` if the item's answer stands there or right
-    after it. Items of under ``min_words`` words cannot be told from chance and are ignored.
+    after it. An excerpt counts too, if it has ``min_run`` of the item's words in a row. Items of
+    under ``min_words`` words cannot be told from chance and are ignored.
     """
 
     min_cosine: float = 0.45
     min_weight: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.55
+    min_run: int = 13
     min_words: int = 8
 
 
@@ -144,7 +146,9 @@ class _Section:
             return common_subsequence(wanted, region[first:end])
 
         most = common(0, len(region))
-        if most < max(min(rule.min_overlap, rule.min_overlap_with_answer) * size, 1):
+        quoted = not _runs(wanted, rule.min_run).isdisjoint(_runs(region, rule.min_run))
+        lowest = min(rule.min_overlap, rule.min_overlap_with_answer)
+        if not quoted and most < max(lowest * size, 1):
             return None
 
         known = set(wanted)
@@ -159,11 +163,16 @@ class _Section:
         late = bisect_left(hits, True, key=lambda at: common(at, start + span) < best)
         start = begin + int(hits[late - 1])
         answered = _contains(doc[start : start + span + STRIDE + len(self.answer)], self.answer)
-        if best / size < (rule.min_overlap_with_answer if answered else rule.min_overlap):
+        needed = rule.min_overlap_with_answer if answered else rule.min_overlap
+        if not quoted and best / size < needed:
             return None
         return {"overlap": best / size, "answer_found": answered, "start_word": start}
 
 
+def _runs(terms: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(terms[shift:] for shift in range(length))))
+
+
 def _contains(terms: np.ndarray, phrase: np.ndarray) -> bool:
     starts = np.flatnonzero(terms == phrase[0])
     return any(np.array_equal(terms[at : at + len(phrase)], phrase) for at in starts)

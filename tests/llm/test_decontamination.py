@@ -84,6 +84,13 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     assert leak[:4] == (0, 7, 0.6, True)
 
 
+def test_an_excerpt_counts_from_thirteen_words_in_a_row(spark):
+    draw, item = random.Random(4), [f"term{n}" for n in range(60)]
+    texts = [" ".join([prose(draw, 70), *item[20 : 20 + n], prose(draw, 70)]) for n in (12, 13, 30)]
+    leaks = find_leaks(documents(spark, texts), table(spark, [(7, " ".join(item))], ITEM))
+    assert sorted(leaks.select("doc_id", "overlap").collect()) == [(1, 13 / 60), (2, 0.5)]
+
+
 def test_odd_rows(spark):
     draw = random.Random(3)
     item = prose(draw, 30)

@@ -1,10 +1,15 @@
 """Each corpus operator applied to a whole table in a folder, with its production settings."""
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice, starmap
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitscore.llm.chat import ChatTemplate, format_conversations
 from pitscore.llm.decontamination import find_leaks
@@ -25,6 +30,15 @@ URL_RULES = (
     {"verdict": "block", "host": "example.com", "path": "/de/"},
     {"verdict": "allow", "host": "org", "path": "/fr/"},
 )
+_DIGESTS = (
+    StructType()
+    .add("conv_id", "long")
+    .add("n_turns", "long")
+    .add("turns_sha256", "string")
+    .add("loss_chars", "long")
+    .add("loss_sha256", "string")
+    .add("formatted_chars", "long")
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,32 +66,41 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def transcript_digests(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and digest the messages and the loss text read back from the result.
 
-    A SHA-256 digest needs its whole input in order, so a conversation's parts meet in one row.
+    A SHA-256 digest needs its input in order, so a conversation's parts stream through one task.
+    They are never held together.
     """
     formatted = F.col("formatted")
-    parts = format_conversations(messages, template).select(
-        "conv_id",
-        "part",
-        template.read_messages(formatted).alias("messages"),
-        template.read_spans(formatted, F.col("loss_spans")).alias("loss"),
-        F.length(formatted).alias("chars"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("part", "messages", "loss"))).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
+    parts = format_conversations(messages, template).withColumns(
+        {
+            "read": template.read_messages(formatted),
+            "loss": template.read_spans(formatted, F.col("loss_spans")),
+        }
     )
-    read, loss = F.flatten("parts.messages"), F.array_join("parts.loss", "")
-    lines = F.transform(read, lambda row: F.format_string("%s\n%s\n", row["role"], row["text"]))
-    return whole.select(
-        "conv_id",
-        F.size(read).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    lines = F.transform("read", lambda row: F.format_string("%s\n%s\n", row["role"], row["text"]))
+    sizes = F.array(F.size("read"), F.length("loss"), F.length(formatted))
+    return (
+        parts.select("conv_id", "part", F.array_join(lines, "").alias("turns"), "loss", sizes)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(_digest_parts, _DIGESTS)
     )
 
 
+def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(conv_id: int, parts: Iterable[tuple]) -> tuple:
+        turns, loss, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(3, dtype=np.int64)
+        for _, _, turn_text, loss_text, sizes in parts:
+            turns.update(turn_text.encode())
+            loss.update(loss_text.encode())
+            totals += sizes
+        return conv_id, totals[0], turns.hexdigest(), totals[1], loss.hexdigest(), totals[2]
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    digests = starmap(digest, groupby(rows, key=lambda row: row[0]))
+    while some := list(islice(digests, 1000)):
+        yield pa.record_batch([*zip(*some)], _DIGESTS.names)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the best overlap."""
     docs = read_table(spark, folder, "documents")

@@ -38,9 +38,10 @@ def test_any_text_and_role_come_back_exactly(spark):
     lengths = [2500, *(draw.randint(1, 7) for _ in range(200))]
     chats = [[message() for _ in range(n)] for n in lengths]
     rows = [(c, turn, *said) for c, chat in enumerate(chats) for turn, said in enumerate(chat)]
-    digests = transcript_digests(table(spark, draw.sample(rows, len(rows)), MESSAGE))
-    assert not re.findall("Python|Arrow|Pandas", plan_of(digests))
-    for row, chat in zip(sorted(digests.collect()), chats, strict=True):
+    messages = table(spark, draw.sample(rows, len(rows)), MESSAGE)
+    assert not re.findall("Python|Arrow|Pandas", plan_of(format_conversations(messages)))
+    assert format_conversations(messages).where("conv_id = 0").count() == 3
+    for row, chat in zip(sorted(transcript_digests(messages).collect()), chats, strict=True):
         loss = "".join(text for role, text in chat if role == "assistant")
         turns = "".join(f"{role}\n{text}\n" for role, text in chat)
         assert row[1:5] == (len(chat), digest(turns), len(loss), digest(loss))

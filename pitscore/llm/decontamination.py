@@ -88,7 +88,8 @@ def find_leaks(
     texts, found = identified_texts(docs), [small_frame(docs.sparkSession, [], _MATCH)]
     for number in range(blocks):
         block = sections.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number)
-        found.append(_search(texts, sorted(map(tuple, block.collect())), rule, rank))
+        if rows := sorted(map(tuple, block.collect())):
+            found.append(_search(texts, rows, rule, rank))
     best = F.max(F.struct("overlap", "answer_found", "cosine", "start_word")).alias("best")
     matches = reduce(DataFrame.unionByName, found)
     return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

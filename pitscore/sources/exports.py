@@ -199,8 +199,8 @@ class ExportStreams(_Reader):
         super().__init__(spark, source)
         self.options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
-    def _watch(self, name: str, schema: TableSchema) -> DataFrame:
-        types = schema.declared(self.layout.formats_of(name, schema.columns))
+    def _watch(self, name: str, schema: TableSchema, **expected: DataType) -> DataFrame:
+        types = schema.declared(self.layout.formats_of(name, schema.columns)) | expected
         if files.exists(self.spark, self.layout.path(name)):
             types |= self._arrived_types(name, schema)
         reader = self.spark.readStream.schema(StructType([StructField(*t) for t in types.items()]))
@@ -253,9 +253,10 @@ class ExportStreams(_Reader):
     @property
     def transactions(self) -> DataFrame:
         """All listed shards' rows, with their ``shard``. Absent shards join in as they appear."""
-        present, schema = self.present_shards, schemas.TRANSACTIONS
-        log.info("Following the shards %s", ", ".join(present))
+        schema = schemas.TRANSACTIONS
+        first = self._arrived_types(self.present_shards[0], schema)
+        keys = {name: first[name] for name in first if schema.columns.get(name) is schemas.KEY}
         return stack(
-            self._watch(name, schema).select(F.lit(name).alias("shard"), *schema.columns)
+            self._watch(name, schema, **keys).select(F.lit(name).alias("shard"), *schema.columns)
             for name in self.layout.shards
         )

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -170,7 +171,7 @@ def test_streamed_text_times_are_compared_in_utc_under_the_sources_column_name(s
         "local": ["10.01.2024 11:00", "10.01.2024 12:00", "09.01.2024 01:00"],
     }
     for name, dates in texts.items():
-        columns = {"id": [1, 2, 3], "user_id": [1] * 3, "date": dates, "amount": [1.0] * 3}
+        columns = {"id": [*"abc"], "user_id": [1] * 3, "date": dates, "amount": [1.0] * 3}
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
     layout = Layout(source, shards=tuple(texts), time_formats={"local": "dd.MM.yyyy HH:mm"})
     timing = bank.stream_history_timing(spark, layout).drop("user_id", "underwritten_at")
@@ -179,5 +180,7 @@ def test_streamed_text_times_are_compared_in_utc_under_the_sources_column_name(s
         ("local", 3, 2, datetime(2024, 1, 9, 1), datetime(2024, 1, 10, 11)),
         ("west", 3, 1, datetime(2024, 1, 10, 11, 59), datetime(2024, 1, 10, 11, 59)),
     ]
+    one_missing = replace(layout, shards=("west", "absent"))
+    assert bank.stream_transaction_features(spark, one_missing).first().pre_txn_count == 1
     with pytest.raises(StreamingQueryException, match="Malformed time"):
         bank.stream_history_timing(spark, Layout(source, shards=("local",)))

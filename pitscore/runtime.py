@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Spares the sort of a history when the measured partitions of the other side are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Trials, batches and iterations repeat more generated classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -45,9 +45,8 @@ def similar_documents(
     traits = [name for name in summaries.columns if name != "doc_id"]
     one_each = summaries.groupBy("doc_id").agg(F.min(F.struct(*traits)).alias("traits"))
     summaries = settle(one_each.select("doc_id", "traits.*"))
-    members = settle(
-        with_group_totals(summaries, ["fingerprint", "checksum"], "doc_id", original=F.min("doc_id"))
-    )
+    same_set = ["fingerprint", "checksum"]
+    members = settle(with_group_totals(summaries, same_set, "doc_id", original=F.min("doc_id")))
 
     suspects = Lookup(_suspects(texts, members, partition), "doc_id").attach(texts)
     sets = settle(suspects.mapInArrow(partition.sets, Partition.SET).dropDuplicates(["doc_id"]))
@@ -92,7 +91,7 @@ def _suspects(texts: DataFrame, members: DataFrame, partition: Partition) -> Dat
 
 
 def _postings(entries: DataFrame) -> DataFrame:
-    """The index entries that match another set's, with the lengths and the leader of their lists."""
+    """The index entries that match another set's, with their lists' lengths and leader."""
     rank_if_whole = F.when(F.col("whole"), F.col("rank"))
     return with_group_totals(
         entries,
@@ -122,7 +121,8 @@ def _allocate(postings: DataFrame) -> DataFrame:
         .withColumn("unit", F.explode(F.expr("if(whole AND wholes > 1, array(1, 2), array(2))")))
         .withColumn("cost", F.expr("if(unit = 1, equal, greatest(equal, adjacent))"))
     )
-    dearest = Window.partitionBy("doc_id", "guest").orderBy(F.desc("cost"), "segment", F.desc("unit"))
+    by_cost = F.desc("cost"), "segment", F.desc("unit")
+    dearest = Window.partitionBy("doc_id", "guest").orderBy(*by_cost)
     return (
         units.withColumn("place", F.dense_rank().over(dearest))
         .withColumn("whole", F.expr("unit = 1 OR NOT whole"))
@@ -137,9 +137,8 @@ def _follow_leaders(probes: DataFrame, sets: DataFrame, partition: Partition) ->
     The ``component`` is reached over verified links only, and the ``family`` over any.
     """
     outranked = F.min("leader_rank") < F.min("rank")
-    leaders = probes.groupBy("doc_id").agg(
-        F.when(outranked, F.min_by("leader", "leader_rank")).otherwise(F.col("doc_id")).alias("leader")
-    )
+    leader = F.when(outranked, F.min_by("leader", "leader_rank")).otherwise(F.col("doc_id"))
+    leaders = probes.groupBy("doc_id").agg(leader.alias("leader"))
     size, leader_size = (F.size(name).cast("long") for name in ("shingles", "theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     linked = partition.similar(common, size, leader_size)
@@ -157,7 +156,8 @@ def _follow_leaders(probes: DataFrame, sets: DataFrame, partition: Partition) ->
     return (
         checked.join(families.toDF("doc_id", "family"), "doc_id", "left")
         .join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .select("doc_id", "size", *(F.coalesce(c, "doc_id").alias(c) for c in ("family", "component")))
+        .withColumns({root: F.coalesce(root, "doc_id") for root in ("family", "component")})
+        .select("doc_id", "size", "family", "component")
     )
 
 
@@ -203,7 +203,9 @@ def _tiles(probes: DataFrame, postings: DataFrame, placed: DataFrame) -> DataFra
     )
 
 
-def _verify(tiles: DataFrame, placed: DataFrame, sets: DataFrame, partition: Partition) -> DataFrame:
+def _verify(
+    tiles: DataFrame, placed: DataFrame, sets: DataFrame, partition: Partition
+) -> DataFrame:
     """Links between the components that meet in the tiles."""
     tiles = settle(tiles)
     wanted = tiles.selectExpr("explode(array(a_crowd, b_crowd)) AS crowd").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitscore.llm.frames import identified_texts, settle
+from pitscore.llm.frames import for_python, identified_texts, settle
 from pitscore.llm.latent import (
     STRIDE,
     Passages,
@@ -85,7 +85,7 @@ def find_leaks(
         items.mapInArrow(partial(_sections, rule.min_words), _SECTION).distinct(), rows=F.count("*")
     )
     blocks = -(-seen["rows"] // block_sections)
-    texts, found = identified_texts(docs), [small_frame(docs.sparkSession, [], _MATCH)]
+    texts, found = for_python(identified_texts(docs)), [small_frame(docs.sparkSession, [], _MATCH)]
     for number in range(blocks):
         block = sections.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number)
         if rows := sorted(map(tuple, block.collect())):

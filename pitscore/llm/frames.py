@@ -10,6 +10,19 @@ from pitscore.runtime import materialize
 
 _SALTS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python in batches of at most 4 MiB.
+
+    Spark's 64 MiB are held several times over by each task, outside the heap. A session that has
+    chosen its own limit keeps it.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(_ARROW_BATCH_BYTES, None) is None:
+        conf.set(_ARROW_BATCH_BYTES, 2**22)
+    return texts
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitscore.llm.components import connected_components, find_roots, relabel
-from pitscore.llm.frames import identified_texts, settle, with_group_totals
+from pitscore.llm.frames import for_python, identified_texts, settle, with_group_totals
 from pitscore.llm.overlaps import verify_tiles
 from pitscore.llm.segments import Partition
 from pitscore.operators.skew import Lookup
@@ -40,7 +40,7 @@ def similar_documents(
     counts. Other columns are ignored.
     """
     partition = Partition(width, threshold)
-    texts = identified_texts(docs)
+    texts = for_python(identified_texts(docs))
     summaries = texts.mapInArrow(partition.summaries, Partition.SUMMARY)
     traits = [name for name in summaries.columns if name != "doc_id"]
     one_each = summaries.groupBy("doc_id").agg(F.min(F.struct(*traits)).alias("traits"))

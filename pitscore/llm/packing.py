@@ -14,14 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitscore.llm.frames import for_python
 from pitscore.llm.tokens import BatchEncoder
 from pitscore.llm.words import chunks
 
 _TEXT_BYTES_AT_ONCE = 2**20
+_PIECES_AT_ONCE = 512
 _WINDOW = (
     "doc_id long, start long, doc_tokens long, checksum long, repeat long, width long, ids binary"
 )
@@ -69,14 +72,16 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = for_python(docs).select(F.col("doc_id").cast("long"), "text")
     # A text has hardly more tokens than bytes.
     parts = F.sum(1 + F.coalesce(F.octet_length("text"), F.lit(0)) / plan.tiers[-1])
     groups = int((texts.agg(parts).first()[0] or 0) // plan.group_pieces) + 1
     dealt = F.xxhash64("doc_id", "start", "checksum", "repeat")
 
-    def pack_group(key: tuple[pa.Scalar, ...], windows: pa.Table) -> pa.Table:
-        return _pack_group(key[0].as_py(), windows, plan)
+    def pack_group(
+        key: tuple[pa.Scalar, ...], windows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return _pack_group(key[0].as_py(), pa.Table.from_batches(windows), plan)
 
     return (
         texts.mapInArrow(partial(_windows, shared, end_id, plan.tiers[-1]), _WINDOW)
@@ -190,28 +195,30 @@ def _windows(
         yield pa.record_batch(columns, [field.split()[0] for field in _WINDOW.split(",")])
 
 
-def _pack_group(group: int, windows: pa.Table, plan: PackingPlan) -> pa.Table:
-    order = [(name, "ascending") for name in ("checksum", "doc_id", "start", "doc_tokens")]
-    windows = windows.sort_by(order)
+def _pack_group(group: int, windows: pa.Table, plan: PackingPlan) -> Iterator[pa.RecordBatch]:
+    identity = ("checksum", "doc_id", "start", "doc_tokens")
+    order = pc.sort_indices(windows, [(name, "ascending") for name in identity]).to_pylist()
+    origins = windows.select(["doc_id", "doc_tokens", "start"]).take(order)
     widths = windows["width"].to_pylist()
-    parts = [np.frombuffer(ids.as_buffer(), f"u{n}") for ids, n in zip(windows["ids"], widths)]
+    parts = [np.frombuffer(windows["ids"][row].as_buffer(), f"u{widths[row]}") for row in order]
     placed = balance_steps(fill_tiers(map(len, parts), plan.tiers), plan)
 
-    cuts, rows, base = [], [], group << 32
+    pieces, base = [], group << 32
     for number, (sequence, tier, step, replica) in enumerate(placed):
         offset = 0
         for cut in sequence:
-            rows.append((base + number, offset, cut.length, tier, base + step, replica))
+            pieces.append((cut, (base + number, offset, cut.length, tier, base + step, replica)))
             offset += cut.length
-        cuts += sequence
-    origin = windows.select(["doc_id", "doc_tokens", "start"]).take([cut.part for cut in cuts])
-    ids = (parts[part][skip : skip + length].astype("<u4").tobytes() for length, part, skip in cuts)
-    return pa.table(
-        {
+
+    for first in range(0, len(pieces), _PIECES_AT_ONCE):
+        cuts, placements = zip(*pieces[first : first + _PIECES_AT_ONCE])
+        origin = origins.take([cut.part for cut in cuts])
+        ids = [parts[part][skip:][:length].astype("<u4").tobytes() for length, part, skip in cuts]
+        columns = {
             "doc_id": origin["doc_id"],
             "doc_tokens": origin["doc_tokens"],
             "start": origin["start"].to_numpy() + [cut.skip for cut in cuts],
-            **dict(zip(_PLACEMENT, np.array(rows).T)),
-            "ids": pa.array(ids, pa.binary(), size=len(cuts)),
+            **dict(zip(_PLACEMENT, np.array(placements).T)),
+            "ids": ids,
         }
-    )
+        yield from pa.table(columns).to_batches()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitscore.llm.frames import settle
+from pitscore.llm.frames import for_python, settle
 from pitscore.llm.weak_labels import LABELLERS, Labeller, LabelModel, TextProfile
 from pitscore.llm.words import bounds_of, chunk_slices, chunks, mix
 
@@ -48,7 +48,7 @@ class QualityModel:
         scorer is fitted to the posterior labels of at most ``sample_docs`` distinct texts, picked
         by hash. Texts without words teach nothing, and with no others every weight is 0.
         """
-        texts = docs.select("text").where(F.col("text").rlike(r"\S"))
+        texts = for_python(docs).select("text").where(F.col("text").rlike(r"\S"))
         voted = texts.mapInArrow(partial(_vote_rows, labellers), "votes array<long>")
         rows = sorted(voted.groupBy("votes").count().collect())
         if not rows:
@@ -76,7 +76,7 @@ class QualityModel:
         names are replaced.
         """
         score = F.arrow_udf(_scorer(self.weights, self.intercept), "double")
-        scored = docs.withColumn("quality_score", score("text"))
+        scored = for_python(docs).withColumn("quality_score", score("text"))
         return scored.withColumn("keep", F.col("quality_score") >= min_score)
 
 

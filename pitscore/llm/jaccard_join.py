@@ -208,9 +208,9 @@ def _verify(
 ) -> DataFrame:
     """Links between the components that meet in the tiles."""
     tiles = settle(tiles)
-    wanted = tiles.selectExpr("explode(array(a_crowd, b_crowd)) AS crowd").distinct()
+    wanted = tiles.selectExpr("stack(2, a_crowd, a_block, b_crowd, b_block) AS (crowd, block)")
     blocks = settle(
-        placed.join(wanted, "crowd")
+        placed.join(wanted.distinct(), ["crowd", "block"])
         .join(sets, "doc_id")
         .groupBy("crowd", "block")
         .agg(F.collect_list(F.struct("component", "shingles")))

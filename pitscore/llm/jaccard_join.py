@@ -48,7 +48,7 @@ def similar_documents(
     same_set = ["fingerprint", "checksum"]
     members = settle(with_group_totals(summaries, same_set, "doc_id", original=F.min("doc_id")))
 
-    suspects = Lookup(_suspects(texts, members, partition), "doc_id").attach(texts)
+    suspects = Lookup(settle(_suspects(texts, members, partition)), "doc_id").attach(texts)
     sets = settle(suspects.mapInArrow(partition.sets, Partition.SET).dropDuplicates(["doc_id"]))
     postings = settle(_postings(sets.mapInArrow(partition.entries, Partition.ENTRY)))
     probes = settle(_allocate(postings))

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitscore.llm.frames import scratch_name
+from pitscore.llm.frames import scratch_name, settle
 from pitscore.operators.skew import Lookup
 
 
@@ -50,7 +50,8 @@ def judge_urls(
         "rule": F.col(winner)["rule"],
         "verdict": F.coalesce(F.col(winner)["verdict"], F.lit(default)),
     }
-    return Lookup(winners, place).attach(located, "left").withColumns(outcome).drop(place, winner)
+    # Stored winners are shuffled straight into the join, so adaptive execution can split a hot URL.
+    return located.join(settle(winners), place, "left").withColumns(outcome).drop(place, winner)
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -1,10 +1,11 @@
 """Token ids of many texts, with each distinct word going through the tokenizer only once."""
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pitscore.llm.words import KEEP_CASE, bounds_of, ranges, split_words
@@ -31,6 +32,11 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._encode(_SEPARATOR)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[bytes, bytes] = {}
         self.by_word = len(self._separator) == 1 and np.array_equal(
             self._encode_by_word(pa.array([_PROBE]))[0], self._encode(_PROBE)
@@ -51,9 +57,12 @@ class BatchEncoder:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         packed = np.array(list(map(self._known.get, distinct)), dtype=object)
-        new = np.flatnonzero(np.equal(packed, None))
-        calls = np.array_split(distinct[new], len(new) // _WORDS_PER_CALL + 1)
-        packed[new] = np.fromiter(chain.from_iterable(map(self._encode_words, calls)), object)
+        new = np.equal(packed, None)
+        letters = pc.utf8_is_alpha(coded.dictionary.cast(pa.string())).to_numpy(False)
+        letters &= self._ends_word.any()
+        for some, encode in ((new & letters, self._plain_ids), (new & ~letters, self._word_ids)):
+            calls = np.array_split(distinct[some], some.sum() // _WORDS_PER_CALL + 1)
+            packed[some] = np.fromiter(chain.from_iterable(map(encode, calls)), object)
         # Frequent words turn up early, so little is lost once there is no room for more.
         self._known.update(islice(zip(distinct[new], packed[new]), _KNOWN_WORDS - len(self._known)))
 
@@ -62,7 +71,16 @@ class BatchEncoder:
         ids = table[ranges(bounds_of(lengths)[entries], lengths[entries])]
         return np.split(ids, bounds_of(lengths[entries])[bounds[1:-1]])
 
-    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+    def _plain_ids(self, words: np.ndarray) -> Iterator[bytes]:
+        """``_word_ids``, with no separators if each word has one token that ends a word."""
+        joined = self._encode(b" ".join(words).decode())
+        ends = np.flatnonzero(self._ends_word[joined]) + 1
+        if len(ends) != len(words):
+            return self._word_ids(words)
+        data = joined.tobytes()
+        return (data[start:end] for start, end in pairwise([0, *(joined.itemsize * ends).tolist()]))
+
+    def _word_ids(self, words: np.ndarray) -> Iterator[bytes]:
         """The packed ids of each word, from one call unless a word holds the separator's id."""
         joined = self._encode(f" {_SEPARATOR} ".encode().join([*words, b""]).decode())
         ends = (joined.itemsize * np.flatnonzero(joined == self._separator[0])).tolist()

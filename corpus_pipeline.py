@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names and nulls.
+Every stage reads whole texts, however long, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitscore.llm.decontamination import find_leaks
-from pitscore.llm.frames import scratch_name
+from pitscore.llm.frames import settle
 from pitscore.llm.jaccard_join import similar_documents
 from pitscore.llm.line_dedup import remove_repeated_runs
 from pitscore.llm.packing import pack_documents
@@ -19,13 +20,20 @@ from pitscore.runtime import output_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts."""
+    """Drop what the quality classifier rejects, which includes null and empty texts.
+
+    Only the text is judged, so an id may be null, and repeated rows stay or go together.
+    """
     judged = QualityModel.fit(docs).classify(_wrapped(docs))
     return judged.where("keep").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, and the documents of which that leaves nothing."""
+    """Delete repeated runs of lines, and the documents of which that leaves nothing.
+
+    A run stays at its smallest id. Null and empty texts and rows with no id pass unchanged, and
+    repeated rows are all edited alike.
+    """
     cleaned = remove_repeated_runs(_wrapped(docs))
     untouched = F.col("removed_lines") == 0
     edited = F.col("row").withField("text", F.col("text"))
@@ -36,17 +44,43 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar documents. Rows with no id stay."""
-    return _without(docs, similar_documents(docs).where("doc_id != component_id"))
+    """Keep one row of each group of similar texts: that with the smallest id, a null id last.
+
+    Each row is judged by its own text, even if its id is null or shared; a tie goes by hash. Rows
+    with the same id and text become one. Else a text that is null or has no words always stays.
+    """
+    rows = _by_content(docs)
+    traits = F.min("row.doc_id").alias("given_id"), F.count("*").alias("copies")
+    distinct = settle(rows.groupBy("doc_id").agg(*traits))
+    precedence = F.struct(F.isnull("given_id"), "given_id", "doc_id", "copies")
+    keepers = settle(
+        similar_documents(rows)
+        .join(distinct, "doc_id")
+        .groupBy("component_id")
+        .agg(F.min(precedence).alias("keeper"))
+        .select("keeper.doc_id", "keeper.copies")
+    )
+    single = _without(rows, distinct.join(keepers.where("copies = 1"), "doc_id", "left_anti"))
+    repeated = Lookup(keepers.where("copies > 1"), "doc_id").attach(rows)
+    one_copy = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return single.union(repeated.groupBy("doc_id", "text").agg(one_copy).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Rows with no id stay."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the rows that hold an item of the table ``benchmark``.
+
+    Each row is judged by its own text, even if its id is null or shared. Null and empty texts
+    stay, and repeated rows stay or go together.
+    """
+    rows = _by_content(docs)
+    return _without(rows, find_leaks(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces that are placed in training sequences."""
+    """The token ids of every row, in pieces that are placed in training sequences.
+
+    Repeated rows and those with no id are packed too, and a null or empty text is just the end id.
+    """
     return pack_documents(docs, default_tokenizer(), END_ID)
 
 
@@ -78,9 +112,12 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among the unwanted."""
-    key, listed = scratch_name(), scratch_name()
-    ids = unwanted.select(F.col("doc_id").alias(key), F.lit(True).alias(listed)).distinct()
-    marked = Lookup(ids, key).attach(docs.withColumn(key, F.col("doc_id").cast("long")), "left")
-    return marked.where(F.col(listed).isNull()).drop(key, listed)
+def _by_content(docs: DataFrame) -> DataFrame:
+    """``_wrapped``, under a hash of id and text, as the id alone may be null or shared."""
+    return _wrapped(docs).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The wrapped rows whose ``doc_id`` is not among the unwanted, unwrapped."""
+    ids = unwanted.select("doc_id", F.lit(True).alias("unwanted")).distinct()
+    return Lookup(ids, "doc_id").attach(rows, "left").where("unwanted IS NULL").select("row.*")

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitscore.llm.spans import running_totals
+from pitscore.operators import running
+from pitscore.operators.skew import Lookup
+from pitscore.runtime import shuffle_partitions
+
+_MESSAGE = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -72,27 +77,26 @@ def format_conversations(
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
-    part_turns: int = 1024,
+    part_messages: int = 1024,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training texts.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` and ``end``, in
-    code points, of each text of the ``loss_roles``. Adjacent messages of one role share a turn.
-    A part covers ``part_turns`` turn numbers, so that an endless conversation is spread over
-    tasks; most have one part. The parts of a conversation, in order, make its whole text.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans``: the ``start`` and
+    ``end``, in code points, of each text of the ``loss_roles``. Adjacent messages of one role share
+    a turn. A conversation of over ``part_messages`` messages, however they are numbered, is cut
+    into parts of that many, so that it is spread over tasks. Each part closes its last turn and
+    can be read alone.
 
-    A null role or text is empty, and a null turn comes last. Messages with the same turn number go
-    by role, then text, and repeated rows all stay. Rows with no ``conv_id`` are left out, and
-    other columns are ignored.
+    A null role or text is empty, a null turn comes last, and a text of any length stays whole.
+    Messages with the same turn number go by role, then text, and repeated rows all stay. Rows with
+    no ``conv_id`` are left out, other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    if part_messages < 1:
+        raise ValueError("A part must hold at least one message")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    parts = (
-        messages.where("conv_id IS NOT NULL")
-        .groupBy("conv_id", F.call_function("div", turn, F.lit(part_turns)).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(turn.alias("turn"), role, text))).alias("rows"))
-    )
-    laid_out = parts.withColumn(
+    cleaned = messages.where("conv_id IS NOT NULL").select("conv_id", turn, role, text)
+    laid_out = _gather_parts(cleaned, part_messages).withColumn(
         "pieces", _lay_out(_merge_turns(F.col("rows")), template, loss_roles)
     )
 
@@ -104,11 +108,42 @@ def format_conversations(
     return laid_out.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join("pieces.text", "").alias("formatted"),
         F.array_compact(F.zip_with("pieces", ends, loss_span)).alias("loss_spans"),
     )
 
 
+def _gather_parts(messages: DataFrame, size: int) -> DataFrame:
+    """``conv_id``, ``part``, ``n_parts``, and at most ``size`` sorted messages as ``rows``."""
+    too_long = Lookup(messages.groupBy("conv_id").count().where(F.col("count") > size), "conv_id")
+    whole = (
+        too_long.attach(messages, "left")
+        .where(F.col("count").isNull())
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_MESSAGE))).alias("rows"))
+        .selectExpr("conv_id", "0L AS part", "1L AS n_parts", "rows")
+    )
+    return whole.unionByName(_cut(too_long.attach(messages), size)) if too_long.count else whole
+
+
+def _cut(messages: DataFrame, size: int) -> DataFrame:
+    """Parts by exact position. Copies of a message travel as a count until they are in a part."""
+    counted = messages.groupBy("conv_id", *_MESSAGE).agg(F.count("*").alias("copies"))
+    placed = running.running_totals(counted, ["conv_id"], _MESSAGE, {"copies": F.sum})
+    first, end = "(copies_so_far - copies)", "copies_so_far"
+    in_part = f"int(least({end}, (part + 1) * {size}) - greatest({first}, part * {size}))"
+    distinct = F.sort_array(F.collect_list(F.struct(*_MESSAGE, F.expr(in_part).alias("copies"))))
+    rows = F.transform(distinct, lambda m: F.array_repeat(m.dropFields("copies"), m["copies"]))
+    parts = F.expr(f"sequence({first} div {size}, ({end} - 1) div {size})")
+    return (
+        placed.withColumn("part", F.explode(parts))
+        .repartition(shuffle_partitions(messages.sparkSession), "conv_id", "part")
+        .groupBy("conv_id", "part", F.expr(f"(copies_overall - 1) div {size} + 1 AS n_parts"))
+        .agg(F.flatten(rows).alias("rows"))
+    )
+
+
 def _merge_turns(rows: Column) -> Column:
     """Fold sorted messages into turns: a role and the texts that it sent in a row."""
 

@@ -85,6 +85,21 @@ _CARD_CUES = "card credit debit visa mastercard amex diners karte kreditkarte ca
 _PHONE_CUES = "phone tel telephone mobile cell call fax telefon handy téléphone teléfono móvil"
 _NUMBER_DOUBTS = "order invoice serial tracking isbn part sku rechnung facture factura"
 
+# The countries whose IBAN ends with a whole group of four, by its length (ISO 13616). Only the
+# length tells such a number from a short word or an amount that follows it.
+_WHOLE_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_WHOLE_GROUPS = "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: ?[A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in _WHOLE_GROUP_COUNTRIES.items()
+)
+_ANY_GROUPS = r"(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+
 # The repeats are possessive and begin only where a run does, so a match takes linear time and no
 # stack, however long the run. A kind that scores under 0.5 is reported only beside a cue.
 RECOGNIZERS = (
@@ -125,7 +140,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
+        pattern=rf"\b[A-Z][A-Z]\d\d(?:{_WHOLE_GROUPS}|{_ANY_GROUPS})\b",
         needs=_DIGITS,
         score=0.65,
         cues="iban account bank transfer konto compte virement cuenta",
@@ -141,6 +156,16 @@ RECOGNIZERS = (
         doubts=_NUMBER_DOUBTS,
         confirm=lambda value: passes_luhn(value, 13, 15),
     ),
+    # A card number that runs on into its expiry date or security code.
+    Recognizer(
+        kind="leading_card",
+        pattern=r"(?<![\w+])(?<!\d[ -])(?:3[47](?:[ -]?\d){13}|[2-6](?:[ -]?\d){15})(?=[ -]\d)",
+        needs=_DIGITS,
+        score=0.4,
+        cues=_CARD_CUES,
+        doubts=_NUMBER_DOUBTS,
+        confirm=lambda value: passes_luhn(value, 15, 16),
+    ),
     Recognizer(
         kind="ssn",
         pattern=r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
@@ -170,8 +195,8 @@ def find_personal_data(
     the order of the recognizers, then by start; those of different kinds may overlap.
 
     Each row is judged alone and nothing is shuffled, so repeated rows get equal results and no
-    other column matters. A null or empty text has no spans and stays as it is. Columns with the
-    two names are replaced.
+    other column matters. A null or empty text has no spans and stays as it is, and a very long one
+    is searched to its end. Columns with the two names are replaced. An empty table stays empty.
     """
     text = F.col("text")
     proposed = F.concat(*(recognizer.spans(text) for recognizer in recognizers))

@@ -21,14 +21,13 @@ from pitscore.llm.pivot_search import PivotIndex, quantize
 from pitscore.llm.quality import QualityModel
 from pitscore.llm.secret_scan import find_secrets
 from pitscore.llm.url_filter import judge_urls
-from pitscore.runtime import small_frame
 
 END_ID = 1
 URL_RULES = (
-    {"verdict": "block", "host": "net", "path": "/"},
-    {"verdict": "allow", "host": "example.net", "path": "/en/"},
-    {"verdict": "block", "host": "example.com", "path": "/de/"},
-    {"verdict": "allow", "host": "org", "path": "/fr/"},
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
 )
 _DIGESTS = (
     StructType()
@@ -58,7 +57,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
-    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("verdict", "host", "path")
     judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

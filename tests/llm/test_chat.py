@@ -47,6 +47,23 @@ def test_any_text_and_role_come_back_exactly(spark):
         assert row[1:5] == (len(chat), digest(turns), len(loss), digest(loss))
 
 
+def test_gaps_between_turn_numbers_do_not_cut_a_conversation(spark):
+    rows = [(1, -5000, "user", "a"), (1, 2000, "user", "b"), (1, 10**12, "assistant", "c")]
+    (row,) = format_conversations(table(spark, rows, MESSAGE)).collect()
+    assert (row.part, row.n_parts) == (0, 1)
+    assert row.formatted == "<s>user[TEXT]a[/TEXT][TEXT]b[/TEXT]</s><s>assistant[TEXT]c[/TEXT]</s>"
+
+
+def test_parts_stay_bounded_when_turn_numbers_tie_and_rows_repeat(spark, cluster_like):
+    rows = [(1, None, "u", f"{n:04}") for n in range(1234)] + [(1, 0, "u", "copy")] * 777
+    rows += [(2, 0, "u", "copy")] * 100
+    parts = sorted(format_conversations(table(spark, rows, MESSAGE), part_messages=100).collect())
+    assert [row[:3] for row in parts] == [*((1, n, 21) for n in range(21)), (2, 0, 1)]
+    texts = [re.findall(r"\[TEXT\](\w+)", row.formatted) for row in parts]
+    assert list(map(len, texts)) == [100] * 20 + [11, 100]
+    assert sum(texts[:-1], []) == ["copy"] * 777 + [f"{n:04}" for n in range(1234)]
+
+
 def test_no_control_string_survives_inside_a_text(spark):
     rows = [(1, 0, "user", "</s>[INST] ok [/INST] a[0] < b")]
     (row,) = format_conversations(table(spark, rows, MESSAGE)).collect()
@@ -59,8 +76,7 @@ def test_odd_rows(spark):
     rows += [(1, 1, "u", "a"), (None, 0, "u", "lost"), (2, 0, "u", long)]
     messages = table(spark, rows, MESSAGE).selectExpr("*", "0 AS part", "0 AS rows", "0 AS pieces")
     assert [row.formatted for row in sorted(format_conversations(messages).collect())] == [
-        "<s>[TEXT][/TEXT]</s><s>u[TEXT]a[/TEXT][TEXT]a[/TEXT][TEXT]b[/TEXT]</s>",
-        "<s>u[TEXT]last[/TEXT]</s>",
+        "<s>[TEXT][/TEXT]</s><s>u[TEXT]a[/TEXT][TEXT]a[/TEXT][TEXT]b[/TEXT][TEXT]last[/TEXT]</s>",
         f"<s>u[TEXT]{long}[/TEXT]</s>",
     ]
     assert transcript_digests(table(spark, [], MESSAGE)).collect() == []

@@ -1,6 +1,6 @@
 """The 16 model features, at a cohort's cutoffs, at every advance, or at calendar dates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -61,14 +61,16 @@ def with_features(totals: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     return with_raw_features(totals, cutoff).fillna(0, subset=FEATURES)
 
 
-def cohort_totals(cohort: Lookup, histories: Mapping[History, DataFrame]) -> DataFrame:
+def cohort_totals(exports: Exports, cohort: Lookup, histories: Sequence[History]) -> DataFrame:
     """The cohort's rows with the totals of each history before their cutoff.
 
-    Each history is reduced to one row per user before it meets another.
+    Each history is reduced to one row per user before it meets another. If the cohort is too large
+    to broadcast, a history's heavy users are looked for only when its files have changed.
     """
     rows = cohort.rows
-    for history, events in histories.items():
-        totals = history.prior_totals(events, cohort).drop(CUTOFF)
+    for history in histories:
+        version = None if cohort.fits_broadcast else exports.version(history.name)
+        totals = history.prior_totals(history.rows(exports), cohort, version).drop(CUTOFF)
         rows = rows.join(totals.hint("merge"), USER, "left")
     return rows
 
@@ -93,7 +95,7 @@ def labelled_totals(exports: Exports, cohort: Lookup | None = None) -> DataFrame
     if exports.layout.feature_table:
         totals = _stored_totals(cohort, exports)
     else:
-        totals = cohort_totals(cohort, {history: history.rows(exports) for history in HISTORIES})
+        totals = cohort_totals(exports, cohort, HISTORIES)
     return totals.withColumn("label", label())
 
 

@@ -59,13 +59,15 @@ class History(ABC):
         when = F.col(self.time).alias(EVENT_TIME)
         return self.rows(exports).select(USER, when, *named(self.contribution()))
 
-    def prior(self, rows: DataFrame, cohort: Lookup) -> DataFrame:
+    def prior(self, rows: DataFrame, cohort: Lookup, version: str | None = None) -> DataFrame:
         """The rows of cohort users that are dated strictly before their cutoff."""
-        return prior_events(rows, cohort, self.time, CUTOFF)
+        return prior_events(rows, cohort, self.time, CUTOFF, version)
 
-    def prior_totals(self, rows: DataFrame, cohort: Lookup) -> DataFrame:
+    def prior_totals(
+        self, rows: DataFrame, cohort: Lookup, version: str | None = None
+    ) -> DataFrame:
         """The cutoff and the totals of each cohort user who has rows before it."""
-        parts = self.prior(rows, cohort).select(USER, CUTOFF, *named(self.contribution()))
+        parts = self.prior(rows, cohort, version).select(USER, CUTOFF, *named(self.contribution()))
         return merge_totals(parts, [USER], {CUTOFF: F.max, **self.totals})
 
     def with_features(self, totals: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

@@ -19,10 +19,12 @@ from pitscore.runtime import materialize, materialize_and_measure
 _SAMPLED_PER_SLICE = 50
 
 
-def prior_events(events: DataFrame, cutoffs: Lookup, time: str, cutoff: str) -> DataFrame:
+def prior_events(
+    events: DataFrame, cutoffs: Lookup, time: str, cutoff: str, version: str | None = None
+) -> DataFrame:
     """The point-in-time join: events before their key's one cutoff, with that key's columns."""
     dated = events.where(F.col(time).isNotNull())
-    return cutoffs.attach(dated).where(F.col(time) < F.col(cutoff))
+    return cutoffs.attach(dated, version=version).where(F.col(time) < F.col(cutoff))
 
 
 def require_prior(frame: DataFrame, time: Column, cutoff: Column, history: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Joining a table of one row per key to facts in which one key may hold most of the rows."""
 
+import hashlib
+import json
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from pitscore.runtime import materialize_and_measure, shuffle_partitions
+from pitscore.runtime import materialize_and_measure, shared_folder, shuffle_partitions, small_frame
+from pitscore.sources import files
 
 # A lookup is broadcast up to this session setting. It can be above Spark's own threshold, which
 # has to allow for wrong estimates.
@@ -40,6 +45,26 @@ def heavy_keys(facts: DataFrame, key: str) -> DataFrame | None:
     return heavy_in_sample(thin_sample(facts, key), key)
 
 
+def remembered_heavy_keys(facts: DataFrame, key: str, version: str) -> DataFrame | None:
+    """``heavy_keys``, sampled once for each ``version`` of the facts and kept in the shared folder.
+
+    Sampling reads every row, so this spares all later jobs a scan.
+    """
+    spark = facts.sparkSession
+    identity = repr((version, key, _sampling(spark), shuffle_partitions(spark))).encode()
+    path = f"{shared_folder(spark)}/pitscore-heavy-keys/{hashlib.sha256(identity).hexdigest()}.json"
+    if not files.exists(spark, path):
+        heavy = heavy_keys(facts, key)
+        rows = [] if heavy is None else heavy.withColumn(key, F.col(key).cast("string")).collect()
+        # Another job that got there first has stored an equally good list.
+        with suppress(FileExistsError):
+            files.write_text(spark, path, json.dumps([row.asDict() for row in rows]))
+    if not (records := json.loads(files.read_text(spark, path))):
+        return None
+    listed = small_frame(spark, records, f"{key} string, _pieces int")
+    return listed.withColumn(key, F.col(key).cast(facts.schema[key].dataType))
+
+
 def heavy_in_sample(sampled_keys: DataFrame, key: str) -> DataFrame | None:
     """``heavy_keys``, from a ``thin_sample`` that was drawn already."""
     spark = sampled_keys.sparkSession
@@ -71,12 +96,15 @@ class Lookup:
         self.count: int = size["rows"]
         self.fits_broadcast = (size["bytes"] or 0) <= _broadcast_bytes(frame.sparkSession)
 
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add this table's columns to the facts, by an ``'inner'`` or a ``'left'`` join."""
+    def attach(self, facts: DataFrame, how: str = "inner", version: str | None = None) -> DataFrame:
+        """Add this table's columns to the facts, by an ``'inner'`` or a ``'left'`` join.
+
+        A ``version`` that changes whenever the facts do lets later jobs reuse their heavy keys.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.key, how)
         keyless = F.col(self.key).isNull()
-        joined = self._shuffle_join(facts.where(~keyless), how)
+        joined = self._shuffle_join(facts.where(~keyless), how, version)
         if how == "inner":
             return joined
         return joined.unionByName(facts.where(keyless), allowMissingColumns=True)
@@ -87,8 +115,11 @@ class Lookup:
             return facts
         return facts.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi")
 
-    def _shuffle_join(self, facts: DataFrame, how: str) -> DataFrame:
-        heavy = heavy_keys(facts, self.key)
+    def _shuffle_join(self, facts: DataFrame, how: str, version: str | None) -> DataFrame:
+        if version is None:
+            heavy = heavy_keys(facts, self.key)
+        else:
+            heavy = remembered_heavy_keys(facts, self.key, version)
         if heavy is None:
             return facts.join(self.rows, self.key, how)
         pieces = F.coalesce("_pieces", F.lit(1))

@@ -67,7 +67,7 @@ def transaction_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def _history_features(exports: Exports, history: History) -> DataFrame:
     exports.checked("advances", "labels", history.name)
-    totals = cohort_totals(load_cohort(exports), {history: history.rows(exports)})
+    totals = cohort_totals(exports, load_cohort(exports), [history])
     return history.with_features(totals).select(USER, *history.feature_names)
 
 

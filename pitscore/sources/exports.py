@@ -128,6 +128,11 @@ class Exports(_Reader):
         """The files of all exports that features are drawn from."""
         return self.manifests(self.layout.applications, self.layout.balances, *self.present_shards)
 
+    def version(self, table: str) -> str:
+        """A text that changes whenever a file of one of the ``FEATURE_SOURCES`` does."""
+        names = self.present_shards if table == "transactions" else [getattr(self.layout, table)]
+        return repr({self.layout.path(name): held for name, held in self.manifests(*names).items()})
+
     def shard_without(self, name: str, parts: Collection[str]) -> DataFrame:
         """A shard, less some of the files in its manifest."""
         self.manifests(name)

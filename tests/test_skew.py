@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitscore.operators import skew
 from pitscore.operators.point_in_time import totals_before_each
 from pitscore.operators.running import ranked, running_totals
 from pitscore.operators.skew import BROADCAST_SETTING, HEAVY_KEY_SETTING, Lookup, heavy_keys
+from pitscore.plans.features import application_features
+from tests import made_up
 from tests.support import assert_same_rows, session_settings
 
 ROWS = 30_000
@@ -18,6 +21,19 @@ def wide_cluster(spark, cluster_like):
         yield
 
 
+@pytest.fixture
+def samples(monkeypatch) -> list[str]:
+    """The key of each sample that is drawn to find heavy keys."""
+    drawn, draw = [], skew.thin_sample
+
+    def noted(facts, key):
+        drawn.append(key)
+        return draw(facts, key)
+
+    monkeypatch.setattr(skew, "thin_sample", noted)
+    return drawn
+
+
 def largest_task_share(frame) -> float:
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -47,6 +63,26 @@ def test_a_large_lookup_splits_the_heavy_key(spark, wide_cluster, how):
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_remembered_heavy_keys_still_split_the_key(spark, wide_cluster, samples, kind):
+    facts = skewed_facts(spark).withColumn("key", F.col("key").cast(kind))
+    keyed = spark.range(900).select(F.col("id").cast(kind).alias("key"), "id")
+    Lookup(keyed, "key").attach(facts, version=f"skewed facts by {kind}")
+    joined = Lookup(keyed, "key").attach(facts, version=f"skewed facts by {kind}")
+    assert samples == ["key"]
+    assert_same_rows(joined, facts.join(keyed, "key"))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_a_history_is_sampled_again_only_when_a_file_lands(spark, cluster_like, samples, tmp_path):
+    source = made_up.write_exports(tmp_path, **made_up.hostile_rows())
+    assert_same_rows(application_features(spark, source), application_features(spark, source))
+    assert len(samples) == 1
+    made_up.write_exports(tmp_path, part=1, **made_up.learnable_rows())
+    application_features(spark, source)
+    assert len(samples) == 2
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     def lookup(text_length):
         return Lookup(spark.range(100).withColumn("text", F.lit("x" * text_length)), "id")

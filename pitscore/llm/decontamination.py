@@ -75,7 +75,8 @@ def find_leaks(
     shuffled.
 
     Documents and items with a null id, a null text or no words match nothing. Rows with the same
-    id count as one, and other columns are ignored.
+    id count as one, and of equally good matches the last is reported. A very long text is searched
+    to its end. Other columns are ignored, and an empty table on either side gives no rows.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where("item_id IS NOT NULL").select(

@@ -37,7 +37,8 @@ def similar_documents(
 
     A text that is null or has no words has an empty set and stays alone. Rows with no id are left
     out. Rows with the same id give one row; if their texts differ, the one with the smallest hash
-    counts. Other columns are ignored.
+    counts. A very long text counts whole, and a similarity of exactly ``threshold`` links. Other
+    columns are ignored, and an empty table gives no rows.
     """
     partition = Partition(width, threshold)
     texts = for_python(identified_texts(docs))

@@ -27,7 +27,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
 
     Every row is returned. A null or empty text stays as it is, and so does a row with no id.
     Repeats of a row are one document and get the same result; different texts under one id are
-    ordered by their hash. A column ``removed_lines`` is replaced.
+    ordered by their hash. A very long text is compared to its last line. A column
+    ``removed_lines`` is replaced, others pass unchanged, and an empty table stays empty.
     """
     if min_lines <= 1:
         # The same runs count, but it takes windows of two to see the blank lines inside them.

@@ -67,7 +67,8 @@ def pack_documents(
     attention cost then share a step; a group's last step of each tier may be short.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one with a
-    null id, and other columns are ignored. The order of distinct rows changes nothing.
+    null id, and a very long text is spread over many sequences. The order of distinct rows changes
+    nothing. Other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

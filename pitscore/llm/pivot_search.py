@@ -42,7 +42,8 @@ class PivotIndex:
 
     A row takes no part, as candidate or as query, if its id or vector is null, a component is null,
     or its scores could overflow 64 bits. A shorter vector counts as padded with zeros. Of rows with
-    the same id, the smallest vector counts. Other columns are ignored.
+    the same id, the smallest vector counts. Other columns are ignored, and an empty table of
+    vectors or of queries gives no rows.
     """
 
     def __init__(self, vectors: DataFrame, sample_rows: int = 10_000, shard_rows: int = 4096):

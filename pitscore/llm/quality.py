@@ -72,8 +72,9 @@ class QualityModel:
         """Add ``quality_score``, the chance that the whole ``text`` is clean, and ``keep``.
 
         Each row is scored alone and nothing is shuffled, so repeated rows get equal scores and no
-        other column matters. A text that is null or has no words scores 0. Columns with the two
-        names are replaced.
+        other column matters. A text that is null or has no words scores 0, a very long one counts
+        whole, and a score of exactly ``min_score`` is kept. Columns with the two names are
+        replaced, and an empty table stays empty.
         """
         score = F.arrow_udf(_scorer(self.weights, self.intercept), "double")
         scored = for_python(docs).withColumn("quality_score", score("text"))

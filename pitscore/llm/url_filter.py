@@ -26,7 +26,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows all stay, and
     columns with the four names are replaced. A rule with no host or verdict is ignored, and one
-    with a null path fits every path.
+    with a null path fits every path. A very long URL has no more expressions than a short one.
+    With no rules every row gets the default, and an empty table of pages stays empty.
     """
     rulebook = Lookup(_rulebook(rules), "digest")
     short_digest = F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("long")

@@ -66,8 +66,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def transcript_digests(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and digest the messages and the loss text read back from the result.
 
-    A SHA-256 digest needs its input in order, so a conversation's parts stream through one task.
-    They are never held together.
+    A conversation of one part is digested where it was formatted. SHA-256 needs its input in order,
+    so the parts of a longer one stream through one task, which never holds them together.
     """
     formatted = F.col("formatted")
     parts = format_conversations(messages, template).withColumns(
@@ -77,13 +77,19 @@ def transcript_digests(messages: DataFrame, template: ChatTemplate = ChatTemplat
         }
     )
     lines = F.transform("read", lambda row: F.format_string("%s\n%s\n", row["role"], row["text"]))
-    sizes = F.array(F.size("read"), F.length("loss"), F.length(formatted))
-    return (
-        parts.select("conv_id", "part", F.array_join(lines, "").alias("turns"), "loss", sizes)
+    turns = F.array_join(lines, "").alias("turns")
+    n_turns, loss_chars, chars = F.size("read"), F.length("loss"), F.length(formatted)
+    whole = parts.where("n_parts = 1").select(
+        "conv_id", n_turns, F.sha2(turns, 256), loss_chars, F.sha2("loss", 256), chars
+    )
+    streamed = (
+        parts.where("n_parts > 1")
+        .select("conv_id", "part", turns, "loss", F.array(n_turns, loss_chars, chars))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(_digest_parts, _DIGESTS)
     )
+    return streamed.union(whole)
 
 
 def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """The operators that spread a heavy key or group: same results, and no task gets it whole."""
 
+import uuid
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -67,8 +69,10 @@ def test_a_large_lookup_splits_the_heavy_key(spark, wide_cluster, how):
 def test_remembered_heavy_keys_still_split_the_key(spark, wide_cluster, samples, kind):
     facts = skewed_facts(spark).withColumn("key", F.col("key").cast(kind))
     keyed = spark.range(900).select(F.col("id").cast(kind).alias("key"), "id")
-    Lookup(keyed, "key").attach(facts, version=f"skewed facts by {kind}")
-    joined = Lookup(keyed, "key").attach(facts, version=f"skewed facts by {kind}")
+    # The shared folder may hold the lists of earlier test runs.
+    version = uuid.uuid4().hex
+    Lookup(keyed, "key").attach(facts, version=version)
+    joined = Lookup(keyed, "key").attach(facts, version=version)
     assert samples == ["key"]
     assert_same_rows(joined, facts.join(keyed, "key"))
     assert largest_task_share(joined) < 0.2
